@@ -335,3 +335,47 @@ DUPLICATE_POINT_COUNTS_SQL = _LABELED_SQL + """
 SELECT file_name, sum(n)::BIGINT AS n_points, count(*) AS n_distinct_coordinates, max(n) AS n_max_repeat
 FROM (SELECT file_name, features, count(*) AS n FROM points GROUP BY ALL) GROUP BY file_name
 """
+
+_VECTOR_SQL = r"""
+WITH split AS (
+  SELECT file_name, line_no, line,
+         string_split(regexp_replace(line, '[ \t\r]+$', ''), ' ') AS fs
+  FROM vector_lines
+), typed AS (
+  SELECT file_name, line_no, line, len(fs) AS width,
+         list_transform(fs, lambda x: CASE WHEN regexp_full_match(x, '__DECIMAL__') THEN TRY_CAST(x AS DOUBLE) END) AS features
+  FROM split
+), wf AS (
+  SELECT *, list_bool_and(list_transform(features, lambda v: coalesce(isfinite(v), false))) AS ok FROM typed
+), dims AS (
+  SELECT file_name, width AS dim FROM (
+    SELECT file_name, width, row_number() OVER (PARTITION BY file_name ORDER BY count(*) DESC, width) AS r
+    FROM wf WHERE ok GROUP BY file_name, width) WHERE r = 1
+), classified AS (
+  SELECT wf.*, dim, CASE WHEN NOT ok THEN 'malformed' WHEN width <> dim THEN 'dimension' END AS reason
+  FROM wf LEFT JOIN dims USING (file_name)
+), vpoints AS (
+  SELECT file_name, line_no, features FROM classified WHERE reason IS NULL
+)
+""".replace("__DECIMAL__", _DECIMAL)
+
+PARSE_VECTOR_LINES_SQL = _VECTOR_SQL + "SELECT * FROM vpoints"
+VECTOR_LINE_REJECTS_SQL = (
+    _VECTOR_SQL + "SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL"
+)
+POINT_FILE_PROFILE_SQL = _VECTOR_SQL + """
+, coords AS (
+  SELECT file_name, generate_subscripts(features, 1) AS i, unnest(features) AS x FROM vpoints
+), per_dim AS (
+  SELECT file_name, i, min(x) AS lo, max(x) AS hi, avg(x) AS mu FROM coords GROUP BY ALL
+), prof AS (
+  SELECT file_name, list(lo ORDER BY i) AS min_coord, list(hi ORDER BY i) AS max_coord,
+         list(mu ORDER BY i) AS mean_coord FROM per_dim GROUP BY file_name
+), counts AS (
+  SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_points,
+         CAST(max(dim) AS INTEGER) AS dim
+  FROM classified GROUP BY file_name
+)
+SELECT c.file_name, c.n_lines, c.n_points, c.dim, p.min_coord, p.max_coord, p.mean_coord
+FROM counts c LEFT JOIN prof p USING (file_name)
+"""
