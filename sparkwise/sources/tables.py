@@ -63,12 +63,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_review_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Load wide reviews from a header CSV with quoted fields and ``""`` escapes.
 
     Fields may hold commas, quotes and newlines, so the reader runs in
     multi-line mode with ``"`` as both quote and escape character.
-    ``ingested_at`` is read as an ISO timestamp.
+    ``ingested_at`` is read as an ISO timestamp.  ``null_value`` is the text
+    that stands for a missing value (an empty field by default; files written
+    by ``write_review_csv`` with a marker keep empty strings apart from nulls).
     """
     return spark.read.csv(
         path,
@@ -78,15 +80,17 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
         escape='"',
         multiLine=True,
         mode="FAILFAST",
+        nullValue=null_value,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     )
 
 
-def write_review_csv(df: DataFrame, path: str) -> None:
+def write_review_csv(df: DataFrame, path: str, null_value: str = "") -> None:
     """Write wide reviews as a header CSV in the layout ``read_review_csv`` reads."""
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", null_value)
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
