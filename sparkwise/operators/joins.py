@@ -11,7 +11,7 @@ Two situations recur in these jobs:
   key may own a large share of all rows (a heavy user, a hot product).
   ``skew_split_join`` finds the keys that own at least ``hot_share`` of the
   rows - there can be at most ``1 / hot_share`` of them, so that set has a
-  proven size bound - and joins their rows against a broadcast copy, leaving
+  proven size bound - and attaches their stats through a broadcast, leaving
   only the long tail for the shuffle join.
 """
 
@@ -20,15 +20,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkwise.session import shared_dir
+from sparkwise.session import work_path
 
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a table in the shared scratch folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the input a single
+    time (an RDD checkpoint recomputes an uncached input to write it), and the
+    written table survives the loss of any executor.
+    """
+    path = work_path(df.sparkSession, "scratch", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_broadcast(
@@ -52,25 +58,40 @@ def skew_split_join(
     weight_col: str,
     hot_share: float = 0.001,
 ) -> DataFrame:
-    """Inner-join ``rows`` with per-key ``stats``, broadcasting the hot keys.
+    """Attach per-key ``stats`` to every row of ``rows`` without a hot partition.
 
     ``stats`` has one row per key and a ``weight_col`` counting the rows of
     ``rows`` with that key.  Keys whose weight is at least ``hot_share`` of the
-    total are at most ``1 / hot_share`` in number; their rows are joined with a
-    broadcast of those stats and never enter a shuffle.  The other rows take a
-    regular shuffle join, where no partition can be dominated by one key.
+    total (a scalar subquery, so no driver round trip) are at most
+    ``1 / hot_share`` in number; their stats are broadcast and attached to
+    their rows map-side.  All other rows take one shuffle join with the stats.
+    In that join a hot row's key is replaced by null plus a hash of the row,
+    so hot rows match nothing there and spread evenly over the partitions
+    instead of landing in one.  The rows are scanned once.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    stats = materialize(stats)
-    total = stats.agg(F.sum(weight_col)).first()[0] or 0
-    threshold = max(1, int(total * hot_share))
-    hot = stats.where(F.col(weight_col) >= F.lit(threshold))
-    cold = stats.where(F.col(weight_col) < F.lit(threshold))
-    marker = "__hot_key"
-    hot_keys = hot.select(*keys).withColumn(marker, F.lit(True))
-    tagged = rows.join(F.broadcast(hot_keys), keys, "left")
-    hot_rows = tagged.where(F.col(marker).isNotNull()).drop(marker)
-    cold_rows = tagged.where(F.col(marker).isNull()).drop(marker)
-    hot_joined = hot_rows.join(F.broadcast(hot), keys, "inner")
-    cold_joined = cold_rows.join(cold, keys, "inner")
-    return hot_joined.unionByName(cold_joined)
+    stat_cols = [c for c in stats.columns if c not in keys]
+    total = stats.select(F.sum(weight_col)).scalar()
+    hot = stats.where(F.col(weight_col) >= total * F.lit(hot_share))
+    hot_side = F.broadcast(
+        hot.select(
+            *keys,
+            *[F.col(c).alias(f"__hot_{c}") for c in stat_cols],
+            F.lit(True).alias("__is_hot"),
+        )
+    )
+    tagged = rows.join(hot_side, keys, "left")
+    is_hot = F.col("__is_hot").isNotNull()
+    route = [F.when(is_hot, F.lit(None)).otherwise(F.col(k)).alias(f"__key_{k}") for k in keys]
+    salt = F.when(is_hot, F.xxhash64(*[F.col(c) for c in rows.columns])).otherwise(F.lit(0).cast("long"))
+    tagged = tagged.select("*", *route, salt.alias("__salt"))
+    cold_side = stats.select(
+        *[F.col(k).alias(f"__key_{k}") for k in keys],
+        F.lit(0).cast("long").alias("__salt"),
+        *[F.col(c).alias(f"__cold_{c}") for c in stat_cols],
+    )
+    joined = tagged.join(cold_side, [f"__key_{k}" for k in keys] + ["__salt"], "left")
+    return joined.select(
+        *rows.columns,
+        *[F.coalesce(F.col(f"__hot_{c}"), F.col(f"__cold_{c}")).alias(c) for c in stat_cols],
+    )
