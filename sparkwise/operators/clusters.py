@@ -28,27 +28,33 @@ from sparkwise.operators.joins import bounded_broadcast
 
 FILE = "file_name"
 MAX_BROADCAST_CLUSTERS = 200_000
+# Columns that identify one clustering: the file, plus k when several
+# clusterings of the same file are scored together.
+Group = tuple[str, ...] | list[str]
+DEFAULT_GROUP: Group = (FILE,)
 
 
-def cluster_sizes(points: DataFrame) -> DataFrame:
+def cluster_sizes(points: DataFrame, group: Group = DEFAULT_GROUP) -> DataFrame:
     """Points per (file, cluster): ``file_name, cluster, n``."""
-    return points.groupBy(FILE, "cluster").agg(F.count(F.lit(1)).alias("n"))
+    return points.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _with_uniform(points: DataFrame, seed: int) -> DataFrame:
     return points.withColumn("_u", hash_uniform(seed, F.col(FILE), F.col("line_no")))
 
 
-def sample_per_cluster(points: DataFrame, t: float | Column, seed: int = 42) -> DataFrame:
+def sample_per_cluster(
+    points: DataFrame, t: float | Column, seed: int = 42, group: Group = DEFAULT_GROUP
+) -> DataFrame:
     """Keep point p of cluster j when ``u(p) < min(t / n_j, 1)``.
 
     ``u`` is the seeded hash uniform of ``(file_name, line_no)``, so the sample
     does not depend on partitioning.  ``t`` may be a column (a per-file
     target).  Returns the input columns plus ``_u``.
     """
-    sizes, _ = bounded_broadcast(cluster_sizes(points), MAX_BROADCAST_CLUSTERS)
+    sizes, _ = bounded_broadcast(cluster_sizes(points, group), MAX_BROADCAST_CLUSTERS)
     target = t if isinstance(t, Column) else F.lit(float(t))
-    joined = _with_uniform(points, seed).join(sizes, [FILE, "cluster"], "inner")
+    joined = _with_uniform(points, seed).join(sizes, [*group, "cluster"], "inner")
     keep = F.col("_u") < F.least(target / F.col("n"), F.lit(1.0))
     return joined.where(keep).drop("n")
 
@@ -70,36 +76,35 @@ def per_file_cap(points: DataFrame, m: int) -> DataFrame:
 
 
 def sample_per_cluster_capped(
-    points: DataFrame, m: int, seed: int = 42, t: int | None = None
+    points: DataFrame, m: int, seed: int = 42, t: int | Column | None = None, group: Group = DEFAULT_GROUP
 ) -> DataFrame:
     """Poisson sample with ``t = m // k`` per file, cut to the ``t`` smallest ``(u, line_no)``.
 
-    With ``t`` given it is used for every file instead.  The cut ranks only the
-    sampled points, whose expected count per cluster is at most ``t``.
+    With ``t`` given (a number or a column) it is used instead.  The cut ranks
+    only the sampled points, whose expected count per cluster is at most ``t``.
     """
     if t is None:
         caps, _ = bounded_broadcast(per_file_cap(points, m), MAX_BROADCAST_CLUSTERS)
         staged = points.join(caps, FILE, "inner")
-        target = F.col("_t")
     else:
-        staged = points.withColumn("_t", F.lit(int(t)))
-        target = F.col("_t")
-    sampled = sample_per_cluster(staged, target, seed)
-    w = Window.partitionBy(FILE, "cluster").orderBy("_u", "line_no")
+        staged = points.withColumn("_t", t if isinstance(t, Column) else F.lit(int(t)))
+    target = F.col("_t")
+    sampled = sample_per_cluster(staged, target, seed, group)
+    w = Window.partitionBy(*group, "cluster").orderBy("_u", "line_no")
     return sampled.withColumn("_rank", F.row_number().over(w)).where(
         F.col("_rank") <= F.col("_t")
     ).drop("_rank", "_t")
 
 
-def cluster_moments(points: DataFrame) -> DataFrame:
+def cluster_moments(points: DataFrame, group: Group = DEFAULT_GROUP) -> DataFrame:
     """Per (file, cluster): ``m`` points, mean vector ``mu`` and summed population variance ``v``."""
     summary = Summarizer.metrics("count", "mean", "variance")
-    stats = points.groupBy(FILE, "cluster").agg(
+    stats = points.groupBy(*group, "cluster").agg(
         summary.summary(array_to_vector(F.col("features"))).alias("_s")
     )
     m = F.col("_s.count")
     return stats.select(
-        FILE,
+        *group,
         "cluster",
         m.alias("m"),
         vector_to_array(F.col("_s.mean")).alias("mu"),
@@ -112,27 +117,32 @@ def cluster_moments(points: DataFrame) -> DataFrame:
 
 
 def cluster_table(
-    sizes: DataFrame, sample: DataFrame, t: float | None
+    sizes: DataFrame, sample: DataFrame, t: float | Column | None, group: Group = DEFAULT_GROUP
 ) -> tuple[DataFrame, int]:
     """Per file, an array of every cluster's ``(cluster, n, m, mu, v, w)``.
 
     ``sizes`` lists every cluster with points (``n``); ``sample`` supplies the
     moments (an unsampled cluster has ``m = 0``).  ``w`` is the expected sample
-    size ``min(t, n)`` when ``t`` is given, else null.  The table is checked
-    for size and hinted for broadcast.
+    size ``min(t, n)`` when ``t`` is given (a number or a column of
+    ``sizes``), else null.  The table is checked for size and hinted for
+    broadcast.
     """
-    moments = cluster_moments(sample)
-    joined = sizes.join(moments, [FILE, "cluster"], "left").select(
-        FILE,
+    moments = cluster_moments(sample, group)
+    if t is None:
+        w = F.lit(None).cast("double")
+    else:
+        w = F.least(t.cast("double") if isinstance(t, Column) else F.lit(float(t)), F.col("n").cast("double"))
+    joined = sizes.join(moments, [*group, "cluster"], "left").select(
+        *group,
         "cluster",
         F.col("n"),
         F.coalesce(F.col("m"), F.lit(0)).cast("bigint").alias("m"),
         "mu",
         F.coalesce(F.col("v"), F.lit(0.0)).alias("v"),
-        (F.least(F.lit(float(t)), F.col("n").cast("double")) if t is not None else F.lit(None).cast("double")).alias("w"),
+        w.alias("w"),
     )
     joined, n_clusters = bounded_broadcast(joined, MAX_BROADCAST_CLUSTERS)
-    per_file = joined.groupBy(FILE).agg(
+    per_file = joined.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "n", "m", "mu", "v", "w"))).alias("_clusters")
     )
     if n_clusters <= MAX_BROADCAST_CLUSTERS:
@@ -176,8 +186,9 @@ def _silhouette(a: Column, b: Column) -> Column:
 def silhouette_points(
     points: DataFrame,
     sample: DataFrame,
-    t: float | None = None,
+    t: float | Column | None = None,
     denominator: str = "expected",
+    group: Group = DEFAULT_GROUP,
 ) -> DataFrame:
     """Per point ``a, b, s`` against the per-cluster sample.
 
@@ -193,7 +204,12 @@ def silhouette_points(
     """
     if denominator == "expected" and t is None:
         raise ValueError("expected-size denominators need t")
-    table, _ = cluster_table(cluster_sizes(points), sample, t if denominator == "expected" else None)
+    sizes = cluster_sizes(points, group)
+    if isinstance(t, Column):
+        # a per-clustering target, written over the group columns (such as M // k)
+        sizes = sizes.withColumn("_t", t)
+        t = F.col("_t")
+    table, _ = cluster_table(sizes, sample, t if denominator == "expected" else None, group)
 
     def ratio(e: Column) -> Column:
         if denominator == "expected":
@@ -209,17 +225,19 @@ def silhouette_points(
         F.col("_entries"), lambda e: (e["c"] != F.col("cluster")) & e["r"].isNotNull()
     )
     scored = (
-        points.join(table, FILE, "inner")
+        points.join(table, list(group), "inner")
         .withColumn("_entries", entries)
         .withColumn("a", F.get(own, 0)["r"])
         .withColumn("b", F.array_min(F.transform(others, lambda e: e["r"])))
     )
-    return scored.select(FILE, "line_no", "cluster", "a", "b", _silhouette(F.col("a"), F.col("b")).alias("s"))
+    return scored.select(
+        *group, "line_no", "cluster", "a", "b", _silhouette(F.col("a"), F.col("b")).alias("s")
+    )
 
 
-def mean_silhouette(scores: DataFrame) -> DataFrame:
+def mean_silhouette(scores: DataFrame, group: Group = DEFAULT_GROUP) -> DataFrame:
     """Per file: ``n_points`` and the mean of the non-null ``s``."""
-    return scores.groupBy(FILE).agg(
+    return scores.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_points"), F.avg("s").alias("silhouette")
     )
 

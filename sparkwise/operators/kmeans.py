@@ -1,11 +1,16 @@
 """k-means per point file: a deterministic Lloyd's algorithm and MLlib's k-means||.
 
+A *model* is one clustering, identified by the model-key columns: the file
+name, plus ``k`` when several values of k are fitted together (the points are
+then repeated once per k with ``explode``, so one pass over the data serves
+every k).
+
 Lloyd's rounds run as Spark jobs over the (persisted) points: the current
-centres of every file - ``files x k x d`` numbers, bounded by the parameters -
-are broadcast, each point is assigned to its nearest centre by a projection,
-and the new centres are a grouped mean with map-side partial aggregation.  Only
-the centres travel to the driver between rounds, which also keeps every round's
-plan shallow.
+centres of every model - ``models x k x d`` numbers, bounded by the
+parameters - are broadcast, each point is assigned to its nearest centre by a
+projection, and the new centres are a grouped mean with map-side partial
+aggregation.  Only the centres travel to the driver between rounds, which also
+keeps every round's plan shallow.
 
 The deterministic start takes, per file, the first ``k`` points in line order
 whose coordinates differ from those already taken.  It is found from a
@@ -15,15 +20,18 @@ widening ``n`` only when the leading lines hold too many repeats.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwise.functions.vectors import nearest_distance, nearest_index
 
 FILE = "file_name"
-Centers = dict[str, list[list[float]]]
+# model key (a tuple of model-key values) -> list of centres
+Centers = dict[tuple, list[list[float]]]
 
 
 def _leading_rows(points: DataFrame, n: int) -> dict[str, list[tuple[int, list[float]]]]:
@@ -40,7 +48,7 @@ def _leading_rows(points: DataFrame, n: int) -> dict[str, list[tuple[int, list[f
     return {f: sorted(v) for f, v in out.items()}
 
 
-def first_distinct_centers(points: DataFrame, k: int) -> Centers:
+def first_distinct_points(points: DataFrame, k: int) -> dict[str, list[list[float]]]:
     """Per file, the first ``k`` distinct coordinate arrays in line order.
 
     Raises ``ValueError`` for a file with fewer than ``k`` distinct points.
@@ -49,7 +57,7 @@ def first_distinct_centers(points: DataFrame, k: int) -> Centers:
     n = 4 * k
     while True:
         leading = _leading_rows(points, n)
-        centers: Centers = {}
+        found: dict[str, list[list[float]]] = {}
         short = []
         for f, rows in leading.items():
             taken: list[list[float]] = []
@@ -59,73 +67,127 @@ def first_distinct_centers(points: DataFrame, k: int) -> Centers:
                     if len(taken) == k:
                         break
             if len(taken) == k:
-                centers[f] = taken
+                found[f] = taken
             elif len(rows) >= sizes[f]:
                 raise ValueError(f"{f}: fewer than {k} distinct points")
             else:
                 short.append(f)
         if not short:
-            return centers
+            return found
         n *= 2
 
 
-def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
-    """The centres as one row per file: ``file_name, centers ARRAY<ARRAY<DOUBLE>>``."""
+def first_distinct_centers(points: DataFrame, ks: int | Sequence[int]) -> Centers:
+    """Deterministic starts: for every file and every k, its first k distinct points.
+
+    With a single ``k`` the model key is ``(file_name,)``; with a list it is
+    ``(file_name, k)``.
+    """
+    if isinstance(ks, int):
+        return {(f, ): c for f, c in first_distinct_points(points, ks).items()}
+    firsts = first_distinct_points(points, max(ks))
+    return {(f, k): c[:k] for f, c in firsts.items() for k in ks}
+
+
+def model_keys(centers: Centers) -> list[str]:
+    width = len(next(iter(centers)))
+    return [FILE] if width == 1 else [FILE, "k"]
+
+
+def centers_frame(spark, centers: Centers) -> DataFrame:
+    """The centres as one row per model: model keys and ``centers ARRAY<ARRAY<DOUBLE>>``."""
+    keys = model_keys(centers)
+    ddl = ", ".join([f"{FILE} string"] + (["k int"] if len(keys) == 2 else []) + ["centers array<array<double>>"])
     return spark.createDataFrame(
-        [(f, [[float(x) for x in c] for c in cs]) for f, cs in sorted(centers.items())],
-        "file_name string, centers array<array<double>>",
+        [(*key, [[float(x) for x in c] for c in cs]) for key, cs in sorted(centers.items())], ddl
+    )
+
+
+def _model_id(keys: list[str]):
+    return F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
+
+
+def centers_literal(centers: Centers):
+    """The centres as a literal map from model id to ``ARRAY<ARRAY<DOUBLE>>``.
+
+    Its size is ``models x k x d`` numbers, fixed by the parameters, so it
+    travels inside the task closure: no broadcast job and no join per round.
+    """
+    pairs = []
+    for key, cs in sorted(centers.items()):
+        pairs.append(F.lit("\u0001".join(str(v) for v in key)))
+        pairs.append(F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cs]))
+    return F.create_map(*pairs)
+
+
+def with_centers(points: DataFrame, centers: Centers) -> DataFrame:
+    """Attach each point's model centres as column ``centers``; points of unknown models are dropped."""
+    keys = model_keys(centers)
+    return points.withColumn("centers", F.element_at(centers_literal(centers), _model_id(keys))).where(
+        F.col("centers").isNotNull()
     )
 
 
 def assign(points: DataFrame, centers: Centers) -> DataFrame:
-    """Label every point with its nearest centre (ties to the lower index)."""
-    table = F.broadcast(centers_frame(points.sparkSession, centers))
-    return points.join(table, FILE, "inner").withColumn(
+    """Label every point with its nearest centre of its model (ties to the lower index)."""
+    return with_centers(points, centers).withColumn(
         "cluster", nearest_index(F.col("features"), F.col("centers"))
     )
 
 
-def _centroid_stats(assigned: DataFrame) -> DataFrame:
+def _centroid_stats(assigned: DataFrame, keys: list[str]) -> DataFrame:
     summary = Summarizer.metrics("count", "mean")
-    return assigned.groupBy(FILE, "cluster").agg(
+    return assigned.groupBy(*keys, "cluster").agg(
         summary.summary(array_to_vector(F.col("features"))).alias("_s")
-    ).select(FILE, "cluster", F.col("_s.count").alias("n"), vector_to_array(F.col("_s.mean")).alias("mean"))
+    ).select(*keys, "cluster", F.col("_s.count").alias("n"), vector_to_array(F.col("_s.mean")).alias("mean"))
 
 
 def lloyd(points: DataFrame, centers: Centers, rounds: int) -> Centers:
-    """Run ``rounds`` Lloyd rounds; a centre that gets no points stays where it is."""
-    current = {f: [list(c) for c in cs] for f, cs in centers.items()}
+    """Run ``rounds`` Lloyd rounds for every model; a centre with no points stays."""
+    keys = model_keys(centers)
+    current = {key: [list(c) for c in cs] for key, cs in centers.items()}
     for _ in range(rounds):
-        for row in _centroid_stats(assign(points, current)).collect():
+        for row in _centroid_stats(assign(points, current), keys).collect():
             if row["n"] > 0:
-                current[row[FILE]][row["cluster"]] = list(row["mean"])
+                current[tuple(row[k] for k in keys)][row["cluster"]] = list(row["mean"])
     return current
 
 
+def with_k(points: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Repeat every point once per k (a ``k`` column), to fit several k in one pass."""
+    return points.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
+
+
 def fit_lloyd(points: DataFrame, k: int, rounds: int) -> Centers:
-    """Deterministic k-means: first-distinct start, then ``rounds`` Lloyd rounds."""
+    """Deterministic k-means per file: first-distinct start, then ``rounds`` Lloyd rounds."""
     return lloyd(points, first_distinct_centers(points, k), rounds)
 
 
+def fit_lloyd_many(points: DataFrame, ks: Sequence[int], rounds: int) -> Centers:
+    """Deterministic k-means per file for every k in ``ks``, sharing every pass over the points."""
+    return lloyd(with_k(points, ks), first_distinct_centers(points, list(ks)), rounds)
+
+
 def centers_report(points: DataFrame, centers: Centers) -> DataFrame:
-    """One row per (file, centre): ``file_name, cluster, center, n_points``."""
+    """One row per (model, centre): model keys, ``cluster, center, n_points``."""
     spark = points.sparkSession
+    keys = model_keys(centers)
+    ddl = ", ".join([f"{FILE} string"] + (["k int"] if len(keys) == 2 else []) + ["cluster int, center array<double>"])
     listed = spark.createDataFrame(
-        [(f, i, [float(x) for x in c]) for f, cs in sorted(centers.items()) for i, c in enumerate(cs)],
-        "file_name string, cluster int, center array<double>",
+        [(*key, i, [float(x) for x in c]) for key, cs in sorted(centers.items()) for i, c in enumerate(cs)], ddl
     )
-    counts = assign(points, centers).groupBy(FILE, "cluster").agg(F.count(F.lit(1)).alias("n_points"))
-    return listed.join(counts, [FILE, "cluster"], "left").select(
-        FILE, "cluster", "center", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points")
+    counts = assign(points, centers).groupBy(*keys, "cluster").agg(F.count(F.lit(1)).alias("n_points"))
+    return listed.join(counts, [*keys, "cluster"], "left").select(
+        *keys, "cluster", "center", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points")
     )
 
 
 def clustering_cost(points: DataFrame, centers: Centers) -> DataFrame:
-    """Per file: points and the sum of squared distances to the nearest centre."""
-    table = F.broadcast(centers_frame(points.sparkSession, centers))
+    """Per model: points and the sum of squared distances to the nearest centre."""
+    keys = model_keys(centers)
     return (
-        points.join(table, FILE, "inner")
-        .groupBy(FILE)
+        with_centers(points, centers)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_points"),
             F.sum(nearest_distance(F.col("features"), F.col("centers"))).alias("cost"),
@@ -144,5 +206,5 @@ def fit_mllib(points: DataFrame, k: int, max_iter: int, seed: int, init_mode: st
         model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol="features").fit(
             vectors.where(F.col(FILE) == f)
         )
-        out[f] = [list(map(float, c)) for c in model.clusterCenters()]
+        out[(f,)] = [list(map(float, c)) for c in model.clusterCenters()]
     return out

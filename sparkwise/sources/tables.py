@@ -33,9 +33,36 @@ REVIEW_SCHEMA = T.StructType(
 )
 
 
+# Key columns of each table, used to spread an under-partitioned scan.
+TABLE_KEYS = {
+    "rating_lines": ["file_name", "line_no"],
+    "corpus_lines": ["file_name", "line_no"],
+    "pickup_lines": ["file_name", "line_no"],
+    "vector_lines": ["file_name", "line_no"],
+    "product_reviews": ["review_id"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when its scan has fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups scans as a few tasks however many
+    executors there are; spreading it first lets the CPU-heavy parsing and
+    tokenising run on every core.  Large inputs already scan as many splits
+    and are left as they are, so this never adds a shuffle at scale.  Hashing
+    by the row key keeps the layout deterministic on recomputation.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, spread over the cluster's cores if it scans narrowly."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    keys = TABLE_KEYS.get(name)
+    return spread(df, keys) if keys else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
