@@ -14,14 +14,14 @@ def _points(spark, coords):
 def test_two_rounds_on_four_points(spark):
     pts = _points(spark, [(0, 0), (2, 0), (10, 0), (12, 0)])
     start = K.first_distinct_centers(pts, 2)
-    assert start == {"f": [[0.0, 0.0], [2.0, 0.0]]}
-    assert K.lloyd(pts, start, 1) == {"f": [[0.0, 0.0], [8.0, 0.0]]}
-    assert K.lloyd(pts, start, 3) == {"f": [[1.0, 0.0], [11.0, 0.0]]}
+    assert start == {("f",): [[0.0, 0.0], [2.0, 0.0]]}
+    assert K.lloyd(pts, start, 1) == {("f",): [[0.0, 0.0], [8.0, 0.0]]}
+    assert K.lloyd(pts, start, 3) == {("f",): [[1.0, 0.0], [11.0, 0.0]]}
 
 
 def test_start_skips_repeated_points_and_rejects_too_few(spark):
     pts = _points(spark, [(1, 1)] * 30 + [(2, 2), (3, 3)])
-    assert K.first_distinct_centers(pts, 3) == {"f": [[1.0, 1.0], [2.0, 2.0], [3.0, 3.0]]}
+    assert K.first_distinct_centers(pts, 3) == {("f",): [[1.0, 1.0], [2.0, 2.0], [3.0, 3.0]]}
     with pytest.raises(ValueError):
         K.first_distinct_centers(pts, 4)
 
@@ -61,7 +61,7 @@ def test_fit_matches_brute_force(spark, small_dir):
 
 def test_assign_ties_go_to_lower_index(spark):
     pts = _points(spark, [(5, 0)])
-    row = K.assign(pts, {"f": [[0.0, 0.0], [10.0, 0.0]]}).first()
+    row = K.assign(pts, {("f",): [[0.0, 0.0], [10.0, 0.0]]}).first()
     assert row.cluster == 0
 
 
@@ -81,3 +81,13 @@ def test_mllib_fit_gives_k_centres(spark, small_dir):
     assert len(out) == 5 * len(files)
     total = sum(r.n_points for r in out)
     assert total == P._points(spark, small_dir).count()
+
+
+def test_batched_sweep_matches_one_fit_per_k(spark, small_dir):
+    points = P._points(spark, small_dir)
+    together = K.fit_lloyd_many(points, [3, 4], 4)
+    for k in (3, 4):
+        alone = K.fit_lloyd(points, k, 4)
+        for (f,), centres in alone.items():
+            flat_together = [x for c in together[(f, k)] for x in c]
+            assert flat_together == pytest.approx([x for c in centres for x in c], rel=1e-12)
