@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from sparkwise.functions.random import hash_uniform
 from sparkwise.functions.vectors import squared_distance
-from sparkwise.operators.joins import bounded_broadcast
+from sparkwise.operators.joins import (
+    bounded_broadcast,
+    collect_bounded,
+    key_text,
+    key_text_value,
+    literal_lookup,
+)
 
 FILE = "file_name"
 MAX_BROADCAST_CLUSTERS = 200_000
@@ -32,6 +38,9 @@ MAX_BROADCAST_CLUSTERS = 200_000
 # clusterings of the same file are scored together.
 Group = tuple[str, ...] | list[str]
 DEFAULT_GROUP: Group = (FILE,)
+# Per-cluster counts of at most this many clusters become literal lookups (one
+# job, no join); larger summaries are joined through a size-checked broadcast.
+MAX_LITERAL_CLUSTERS = 2000
 
 
 def cluster_sizes(points: DataFrame, group: Group = DEFAULT_GROUP) -> DataFrame:
@@ -52,9 +61,17 @@ def sample_per_cluster(
     does not depend on partitioning.  ``t`` may be a column (a per-file
     target).  Returns the input columns plus ``_u``.
     """
-    sizes, _ = bounded_broadcast(cluster_sizes(points, group), MAX_BROADCAST_CLUSTERS)
     target = t if isinstance(t, Column) else F.lit(float(t))
-    joined = _with_uniform(points, seed).join(sizes, [*group, "cluster"], "inner")
+    sizes = cluster_sizes(points, group)
+    rows = collect_bounded(sizes, MAX_LITERAL_CLUSTERS)
+    if rows is not None:
+        lookup = {key_text_value(*[r[g] for g in group], r["cluster"]): r["n"] for r in rows}
+        joined = _with_uniform(points, seed).withColumn(
+            "n", literal_lookup(lookup, key_text(*group, "cluster"), "bigint")
+        )
+    else:
+        sizes, _ = bounded_broadcast(sizes, MAX_BROADCAST_CLUSTERS)
+        joined = _with_uniform(points, seed).join(sizes, [*group, "cluster"], "inner")
     keep = F.col("_u") < F.least(target / F.col("n"), F.lit(1.0))
     return joined.where(keep).drop("n")
 
@@ -84,8 +101,14 @@ def sample_per_cluster_capped(
     only the sampled points, whose expected count per cluster is at most ``t``.
     """
     if t is None:
-        caps, _ = bounded_broadcast(per_file_cap(points, m), MAX_BROADCAST_CLUSTERS)
-        staged = points.join(caps, FILE, "inner")
+        caps = per_file_cap(points, m)
+        rows = collect_bounded(caps, MAX_LITERAL_CLUSTERS)
+        if rows is not None:
+            lookup = {r[FILE]: r["_t"] for r in rows}
+            staged = points.withColumn("_t", literal_lookup(lookup, F.col(FILE), "int"))
+        else:
+            caps, _ = bounded_broadcast(caps, MAX_BROADCAST_CLUSTERS)
+            staged = points.join(caps, FILE, "inner")
     else:
         staged = points.withColumn("_t", t if isinstance(t, Column) else F.lit(int(t)))
     target = F.col("_t")
@@ -116,23 +139,16 @@ def cluster_moments(points: DataFrame, group: Group = DEFAULT_GROUP) -> DataFram
     )
 
 
-def cluster_table(
+def cluster_rows(
     sizes: DataFrame, sample: DataFrame, t: float | Column | None, group: Group = DEFAULT_GROUP
-) -> tuple[DataFrame, int]:
-    """Per file, an array of every cluster's ``(cluster, n, m, mu, v, w)``.
-
-    ``sizes`` lists every cluster with points (``n``); ``sample`` supplies the
-    moments (an unsampled cluster has ``m = 0``).  ``w`` is the expected sample
-    size ``min(t, n)`` when ``t`` is given (a number or a column of
-    ``sizes``), else null.  The table is checked for size and hinted for
-    broadcast.
-    """
+) -> DataFrame:
+    """One row per cluster with points: ``n``, sample moments ``m, mu, v`` and ``w``."""
     moments = cluster_moments(sample, group)
     if t is None:
         w = F.lit(None).cast("double")
     else:
         w = F.least(t.cast("double") if isinstance(t, Column) else F.lit(float(t)), F.col("n").cast("double"))
-    joined = sizes.join(moments, [*group, "cluster"], "left").select(
+    return sizes.join(moments, [*group, "cluster"], "left").select(
         *group,
         "cluster",
         F.col("n"),
@@ -141,6 +157,20 @@ def cluster_table(
         F.coalesce(F.col("v"), F.lit(0.0)).alias("v"),
         w.alias("w"),
     )
+
+
+def cluster_table(
+    sizes: DataFrame, sample: DataFrame, t: float | Column | None, group: Group = DEFAULT_GROUP
+) -> tuple[DataFrame, int]:
+    """Per file, an array of every cluster's ``(cluster, n, m, mu, v, w)``.
+
+    ``sizes`` lists every cluster with points (``n``); ``sample`` supplies the
+    moments (an unsampled cluster has ``m = 0``).  ``w`` is the expected sample
+    size ``min(t, n)`` when ``t`` is given (a number or a column of
+    ``sizes``), else null.  The table is checked for size and hinted for
+    broadcast.
+    """
+    joined = cluster_rows(sizes, sample, t, group)
     joined, n_clusters = bounded_broadcast(joined, MAX_BROADCAST_CLUSTERS)
     per_file = joined.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "n", "m", "mu", "v", "w"))).alias("_clusters")
@@ -209,7 +239,8 @@ def silhouette_points(
         # a per-clustering target, written over the group columns (such as M // k)
         sizes = sizes.withColumn("_t", t)
         t = F.col("_t")
-    table, _ = cluster_table(sizes, sample, t if denominator == "expected" else None, group)
+    w_target = t if denominator == "expected" else None
+    table, _ = cluster_table(sizes, sample, w_target, group)
 
     def ratio(e: Column) -> Column:
         if denominator == "expected":

@@ -95,3 +95,33 @@ def skew_split_join(
         *rows.columns,
         *[F.coalesce(F.col(f"__hot_{c}"), F.col(f"__cold_{c}")).alias(c) for c in stat_cols],
     )
+
+
+def collect_bounded(summary: DataFrame, max_rows: int):
+    """The rows of a small summary, or ``None`` when it has more than ``max_rows``.
+
+    One job computes the summary and returns at most ``max_rows + 1`` rows,
+    so the driver never receives more than the bound.
+    """
+    rows = summary.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def key_text(*cols) -> "F.Column":
+    """A string key from several columns (for literal lookups keyed by several columns)."""
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in cols])
+
+
+def key_text_value(*values) -> str:
+    return "\u0001".join(str(v) for v in values)
+
+
+def literal_lookup(mapping: dict, key: "F.Column", value_type: str) -> "F.Column":
+    """Look ``key`` up in a literal map built from a small Python dict (null when absent)."""
+    if not mapping:
+        return F.lit(None).cast(value_type)
+    pairs = []
+    for k, v in mapping.items():
+        pairs.append(F.lit(k))
+        pairs.append(F.lit(v).cast(value_type))
+    return F.element_at(F.create_map(*pairs), key)

@@ -129,10 +129,13 @@ def with_centers(points: DataFrame, centers: Centers) -> DataFrame:
 
 
 def assign(points: DataFrame, centers: Centers) -> DataFrame:
-    """Label every point with its nearest centre of its model (ties to the lower index)."""
+    """Label every point with its nearest centre of its model (ties to the lower index).
+
+    Points of models without centres are dropped.
+    """
     return with_centers(points, centers).withColumn(
         "cluster", nearest_index(F.col("features"), F.col("centers"))
-    )
+    ).drop("centers")
 
 
 def _centroid_stats(assigned: DataFrame, keys: list[str]) -> DataFrame:
@@ -185,14 +188,10 @@ def centers_report(points: DataFrame, centers: Centers) -> DataFrame:
 def clustering_cost(points: DataFrame, centers: Centers) -> DataFrame:
     """Per model: points and the sum of squared distances to the nearest centre."""
     keys = model_keys(centers)
-    return (
-        with_centers(points, centers)
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_points"),
-            F.sum(nearest_distance(F.col("features"), F.col("centers"))).alias("cost"),
-        )
+    staged = with_centers(points, centers).withColumn(
+        "_d", nearest_distance(F.col("features"), F.col("centers"))
     )
+    return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"), F.sum("_d").alias("cost"))
 
 
 def fit_mllib(points: DataFrame, k: int, max_iter: int, seed: int, init_mode: str = "k-means||") -> Centers:

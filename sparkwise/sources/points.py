@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwise.functions.parsing import rtrim_field, to_finite_double, to_label, trim_field
-from sparkwise.operators.joins import bounded_broadcast
+from sparkwise.operators.joins import bounded_broadcast, collect_bounded, literal_lookup
+
+MAX_LITERAL_FILES = 2000
 
 REJECT_MALFORMED = "malformed"
 REJECT_DIMENSION = "dimension"
@@ -33,7 +35,12 @@ def _coordinates(texts):
 
 
 def _with_file_dimension(classified: DataFrame) -> DataFrame:
-    """Add ``dim``: the most common width among the file's well-formed lines."""
+    """Add ``dim``: the most common width among the file's well-formed lines.
+
+    The per-file dimensions are a summary of at most one row per file: up to
+    ``MAX_LITERAL_FILES`` files they become a literal lookup (one job, no
+    join); beyond, a size-checked broadcast join.
+    """
     widths = (
         classified.where(F.col("_ok"))
         .groupBy("file_name", "_width")
@@ -42,6 +49,10 @@ def _with_file_dimension(classified: DataFrame) -> DataFrame:
     dims = widths.groupBy("file_name").agg(
         F.max_by("_width", F.struct(F.col("_lines"), -F.col("_width"))).alias("dim")
     )
+    rows = collect_bounded(dims, MAX_LITERAL_FILES)
+    if rows is not None:
+        lookup = {r["file_name"]: r["dim"] for r in rows}
+        return classified.withColumn("dim", literal_lookup(lookup, F.col("file_name"), "int"))
     dims, _ = bounded_broadcast(dims)
     return classified.join(dims, "file_name", "left")
 
