@@ -80,14 +80,15 @@ def word_count_salted(
 ) -> DataFrame:
     """The same counts in two rounds: by (bucket, word), then by word.
 
-    The bucket is a hash of the word's occurrence position, so one word's
-    occurrences spread over ``buckets`` groups in the first round.  Spark's
-    partial aggregation already absorbs hot words, so ``word_count`` is the
-    cheaper plan; this variant exists for sinks that need bounded group sizes.
+    The bucket is a hash of the document text and the word's position in it,
+    so one word's occurrences spread over ``buckets`` groups in the first
+    round, and a recomputed task assigns the same buckets.  Spark's partial
+    aggregation already absorbs hot words, so ``word_count`` is the cheaper
+    plan; this variant exists for sinks that need bounded group sizes.
     """
     exploded = docs.select(
+        F.xxhash64(F.col(text_col)).alias("_doc"),
         F.posexplode(tokenize(F.col(text_col), mode, lower)).alias("_pos", "word"),
-        F.monotonically_increasing_id().alias("_doc"),
     )
     salted = exploded.withColumn("_salt", hash_bucket(buckets, F.col("_doc"), F.col("_pos")))
     first = salted.groupBy("_salt", "word").agg(F.count(F.lit(1)).alias("_n"))

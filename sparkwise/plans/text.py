@@ -77,6 +77,21 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_count(_corpus(spark, data_dir))
 
 
+def word_count_salted(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Corpus word counts in two rounds over ``buckets`` hash buckets (same result as ``word_count``)."""
+    return X.word_count_salted(_corpus(spark, data_dir), buckets)
+
+
+def word_count_by_partition(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Corpus word counts from per-partition subtotals over ``partitions`` partitions.
+
+    The lines are spread over ``partitions`` partitions; Spark's partial
+    aggregation then counts each partition's words before the shuffle, and the
+    final aggregation adds the subtotals.
+    """
+    return X.word_count(_corpus(spark, data_dir).repartition(partitions))
+
+
 def distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct space tokens."""
     return X.distinct_word_count(_corpus(spark, data_dir))
@@ -176,6 +191,8 @@ DOC_WORD_COUNTS_SQL = (
     _SPACE_TOKENS_SQL + "SELECT file_name, line_no, word, count(*) AS n FROM occ GROUP BY ALL"
 )
 WORD_COUNT_SQL = _SPACE_TOKENS_SQL + "SELECT word, count(*) AS n FROM occ GROUP BY word"
+WORD_COUNT_SALTED_SQL = WORD_COUNT_SQL
+WORD_COUNT_BY_PARTITION_SQL = WORD_COUNT_SQL
 DISTINCT_WORD_COUNT_SQL = _SPACE_TOKENS_SQL + "SELECT count(DISTINCT word) AS n_words FROM occ"
 AVG_WORD_LENGTH_SQL = _SPACE_TOKENS_SQL + """
 SELECT avg(length(word)) AS avg_len, CAST(floor(avg(length(word))) AS BIGINT) AS avg_len_floor

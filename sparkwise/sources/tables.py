@@ -68,25 +68,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of plain or gzipped text files: ``file_name, line_no, line``.
 
-    ``line_no`` numbers the lines of each file from 1.  A text file carries no
-    line numbers, so they come from one ``row_number`` per file over the order
-    in which Spark reads it; a gzipped file is a single split and is read in
-    order, as is a plain file split into byte ranges (splits are ordered by
-    offset within ``input_file_block_start``).
+    ``line_no`` numbers the lines of each file from 1 in file order.  A text
+    file is read as byte-range splits (a gzipped file is a single split); each
+    line belongs to exactly one split, and within a task the lines of a split
+    get consecutive ``monotonically_increasing_id`` values.  So a line's
+    number is the count of lines in earlier splits of its file plus its
+    position in its own split.  The per-split counts are a small table (one row
+    per split), summed per file with a window over that table only; no task
+    ever holds a whole file.
     """
     from pyspark.sql import Window
 
-    raw = (
-        spark.read.text(path)
-        .withColumn("file_name", F.input_file_name())
-        .withColumn("_block", F.input_file_block_start())
-        .withColumn("_pos", F.monotonically_increasing_id())
+    from sparkwise.operators.joins import bounded_broadcast
+
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return raw.select(
+    offsets = splits.select(
         "file_name",
-        F.row_number().over(w).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"),
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    offsets, _ = bounded_broadcast(offsets, 1_000_000)
+    numbered = raw.join(offsets, ["file_name", "_block"], "inner")
+    return numbered.select(
+        "file_name",
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
+        "line",
     )
 
 

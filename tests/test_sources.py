@@ -25,3 +25,20 @@ def test_inferred_csv_with_escaped_quotes_and_numeric_filter(spark, tmp_path):
     rows = df.orderBy("_c0").collect()
     assert rows[0]._c1 == 'x "y", z' and len(df.columns) == 3
     assert [r._c0 for r in V.filter_equals(df, "_c2", "5.0").orderBy("_c0").collect()] == [1, 3]
+
+
+def test_text_lines_numbered_across_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(20000)]
+    (folder / "a.txt").write_text("\n".join(lines) + "\n")
+    (folder / "b.txt").write_text("first\nsecond\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_text_lines(spark, str(folder))
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("a.txt", i + 1): t for i, t in enumerate(lines)}
+    want.update({("b.txt", 1): "first", ("b.txt", 2): "second"})
+    assert got == want
