@@ -7,10 +7,11 @@ every k).
 
 Lloyd's rounds run as Spark jobs over the (persisted) points: the current
 centres of every model - ``models x k x d`` numbers, bounded by the
-parameters - are broadcast, each point is assigned to its nearest centre by a
-projection, and the new centres are a grouped mean with map-side partial
-aggregation.  Only the centres travel to the driver between rounds, which also
-keeps every round's plan shallow.
+parameters - travel with the tasks as a literal map, each point is assigned to
+its nearest centre by a projection (no join, no broadcast job), and the new
+centres are a grouped mean with map-side partial aggregation.  Only the
+centres travel to the driver between rounds, which also keeps every round's
+plan shallow.
 
 The deterministic start takes, per file, the first ``k`` points in line order
 whose coordinates differ from those already taken.  It is found from a

@@ -1,9 +1,9 @@
 """Wide review analytics (``product_reviews``: one row per delivered review).
 
 Redeliveries repeat a row exactly, ``review_id`` included, so "distinct reviews"
-means one row per ``review_id``.  De-duplication is a grouped ``first`` per
-review id (a hash aggregate with map-side combine), so copies collapse before
-the shuffle; later steps then group by product or user.
+means one row per ``review_id``.  Because copies are identical, de-duplication
+is a hash ``distinct`` over the columns a job needs: copies collapse map-side
+before the shuffle, with no sort; later steps then group by product or user.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ TWO_DAYS = 172800
 
 
 def distinct_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``review_id`` (copies are identical, so any copy will do)."""
-    cols = [c for c in (columns or reviews.columns) if c != "review_id"]
-    return reviews.groupBy("review_id").agg(*[F.first(c).alias(c) for c in cols])
+    """One row per ``review_id``, relying on rows that share a review id being identical."""
+    cols = list(columns or reviews.columns)
+    if "review_id" not in cols:
+        cols = ["review_id", *cols]
+    return reviews.select(*cols).distinct()
 
 
 def describe_column(df: DataFrame, col: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkwise.operators import sketches as K
 from sparkwise.operators import text as X
+from sparkwise.operators.reviews import distinct_reviews
 from sparkwise.sources.tables import read_table
 
 log = logging.getLogger("sparkwise")
@@ -149,8 +150,8 @@ def approx_top_words(
 
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies over the bodies of the distinct wide reviews."""
-    reviews = read_table(spark, data_dir, "product_reviews").select("review_id", "body")
-    bodies = reviews.dropDuplicates(["review_id"]).where(F.col("body").isNotNull())
+    reviews = read_table(spark, data_dir, "product_reviews")
+    bodies = distinct_reviews(reviews, ["review_id", "body"]).where(F.col("body").isNotNull())
     return X.word_count(bodies, "body", mode="whitespace", lower=True)
 
 

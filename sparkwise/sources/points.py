@@ -5,9 +5,9 @@ most common among its well-formed lines (ties to the smaller count); well-formed
 lines of another width are rejected with reason ``dimension``, other bad lines
 with reason ``malformed``.  Parsed points plus rejects hold each line once.
 
-The per-file dimension is a small summary (one row per file) that is joined
-back to the lines through a size-checked broadcast, so lines are never
-shuffled by file name.
+The per-file dimension is a small summary (one row per file).  It is attached
+to the lines as a literal lookup when the file count is bounded, else through a
+size-checked broadcast join, so lines are never shuffled by file name.
 """
 
 from __future__ import annotations
