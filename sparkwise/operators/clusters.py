@@ -10,9 +10,10 @@ population variance ``v_j``::
     D(p, j) = sum_{q in S_j} ||p - q||^2 = m_j * (||p - mu_j||^2 + v_j)
 
 so the sum over a cluster needs only the cluster's moments.  The moments of all
-clusters of a file are one small row (``k`` entries of ``d`` numbers); it is
-broadcast after a size check and every point is scored by a projection, with
-no pairwise join and no shuffle of the points.
+clusters of a file are one small row (``k`` entries of ``d`` numbers); it
+travels as a literal when small, else through a size-checked broadcast, and
+every point is scored by a projection, with no pairwise join and no shuffle of
+the points.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ DEFAULT_GROUP: Group = (FILE,)
 # Per-cluster counts of at most this many clusters become literal lookups (one
 # job, no join); larger summaries are joined through a size-checked broadcast.
 MAX_LITERAL_CLUSTERS = 2000
+MAX_LITERAL_COORDS = 200_000
+CLUSTER_ENTRIES = "array<struct<cluster:int,n:bigint,m:bigint,mu:array<double>,v:double,w:double>>"
 
 
 def cluster_sizes(points: DataFrame, group: Group = DEFAULT_GROUP) -> DataFrame:
@@ -159,25 +162,70 @@ def cluster_rows(
     )
 
 
-def cluster_table(
-    sizes: DataFrame, sample: DataFrame, t: float | Column | None, group: Group = DEFAULT_GROUP
-) -> tuple[DataFrame, int]:
-    """Per file, an array of every cluster's ``(cluster, n, m, mu, v, w)``.
+def _clusters_literal(rows: DataFrame, group: Group) -> Column | None:
+    """The per-cluster summary as a literal map from group key to its cluster entries.
+
+    Used when the summary has at most ``MAX_LITERAL_CLUSTERS`` clusters and
+    ``MAX_LITERAL_COORDS`` mean coordinates; the map is constant-folded into
+    one literal, so attaching it is a projection with no join.
+    """
+    collected = collect_bounded(rows, MAX_LITERAL_CLUSTERS)
+    if collected is None or sum(len(r["mu"] or []) for r in collected) > MAX_LITERAL_COORDS:
+        return None
+    by_group: dict[str, list] = {}
+    for r in collected:
+        by_group.setdefault(key_text_value(*[r[g] for g in group]), []).append(r)
+    pairs = []
+    for key, entries in sorted(by_group.items()):
+        pairs.append(F.lit(key))
+        pairs.append(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(r["cluster"]).cast("int").alias("cluster"),
+                        F.lit(r["n"]).cast("bigint").alias("n"),
+                        F.lit(r["m"]).cast("bigint").alias("m"),
+                        (F.lit([float(x) for x in r["mu"]]) if r["mu"] is not None else F.lit(None))
+                        .cast("array<double>")
+                        .alias("mu"),
+                        F.lit(r["v"]).cast("double").alias("v"),
+                        F.lit(r["w"]).cast("double").alias("w"),
+                    )
+                    for r in sorted(entries, key=lambda e: e["cluster"])
+                ]
+            )
+        )
+    if not pairs:
+        return F.lit(None).cast(CLUSTER_ENTRIES)
+    return F.element_at(F.create_map(*pairs), key_text(*group))
+
+
+def attach_clusters(
+    points: DataFrame,
+    sizes: DataFrame,
+    sample: DataFrame,
+    t: float | Column | None,
+    group: Group = DEFAULT_GROUP,
+) -> DataFrame:
+    """Give every point ``_clusters``: all clusters of its group with ``(cluster, n, m, mu, v, w)``.
 
     ``sizes`` lists every cluster with points (``n``); ``sample`` supplies the
-    moments (an unsampled cluster has ``m = 0``).  ``w`` is the expected sample
-    size ``min(t, n)`` when ``t`` is given (a number or a column of
-    ``sizes``), else null.  The table is checked for size and hinted for
-    broadcast.
+    moments (an unsampled cluster has ``m = 0``); ``w`` is the expected sample
+    size ``min(t, n)`` when ``t`` is given (a number or a column of ``sizes``),
+    else null.  Small summaries travel as a literal; larger ones are grouped
+    per file and joined through a size-checked broadcast.
     """
-    joined = cluster_rows(sizes, sample, t, group)
-    joined, n_clusters = bounded_broadcast(joined, MAX_BROADCAST_CLUSTERS)
-    per_file = joined.groupBy(*group).agg(
+    rows = cluster_rows(sizes, sample, t, group)
+    literal = _clusters_literal(rows, group)
+    if literal is not None:
+        return points.withColumn("_clusters", literal).where(F.col("_clusters").isNotNull())
+    rows, n_clusters = bounded_broadcast(rows, MAX_BROADCAST_CLUSTERS)
+    per_file = rows.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "n", "m", "mu", "v", "w"))).alias("_clusters")
     )
     if n_clusters <= MAX_BROADCAST_CLUSTERS:
         per_file = F.broadcast(per_file)
-    return per_file, n_clusters
+    return points.join(per_file, list(group), "inner")
 
 
 def _distance_sum(e: Column) -> Column:
@@ -189,8 +237,7 @@ def _distance_sum(e: Column) -> Column:
 
 def cluster_distance_sums(points: DataFrame, sample: DataFrame) -> DataFrame:
     """``D(p, j)`` for every point and every cluster of its file (0 when unsampled)."""
-    table, _ = cluster_table(cluster_sizes(points), sample, None)
-    scored = points.join(table, FILE, "inner").select(
+    scored = attach_clusters(points, cluster_sizes(points), sample, None).select(
         FILE,
         "line_no",
         "cluster",
@@ -240,7 +287,6 @@ def silhouette_points(
         sizes = sizes.withColumn("_t", t)
         t = F.col("_t")
     w_target = t if denominator == "expected" else None
-    table, _ = cluster_table(sizes, sample, w_target, group)
 
     def ratio(e: Column) -> Column:
         if denominator == "expected":
@@ -256,7 +302,7 @@ def silhouette_points(
         F.col("_entries"), lambda e: (e["c"] != F.col("cluster")) & e["r"].isNotNull()
     )
     scored = (
-        points.join(table, list(group), "inner")
+        attach_clusters(points, sizes, sample, w_target, group)
         .withColumn("_entries", entries)
         .withColumn("a", F.get(own, 0)["r"])
         .withColumn("b", F.array_min(F.transform(others, lambda e: e["r"])))
