@@ -30,7 +30,7 @@ ORACLE_QUERIES = [
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_sql_statement(spark, small_dir, name):
     df = getattr(P, name)(spark, small_dir)
     assert_matches_sql(df, getattr(P, name.upper() + "_SQL"), small_dir, rel=1e-7)
 

@@ -25,7 +25,7 @@ ORACLE_QUERIES = [
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_sql_statement(spark, small_dir, name):
     df = getattr(P, name)(spark, small_dir)
     assert_matches_sql(df, getattr(P, name.upper() + "_SQL"), small_dir)
 
@@ -37,6 +37,7 @@ def _lines(spark, texts):
 
 
 def test_line_classification(spark):
+    # made-up feed lines covering each way a line can be valid or fail
     texts = [
         "P1,U1,5.0,100",
         "P1,U1, 5 ,100\r",
@@ -81,7 +82,7 @@ def test_parsed_and_rejected_cover_every_line_once(spark, small_dir):
 
 
 def _reviews(spark):
-    # (product, user, rating): a repeated review, a tie and a one-review user
+    # made-up (product, user, rating) rows: a repeated review, a tie and a one-review user
     rows = [("P1", "U1", 1.0), ("P1", "U1", 5.0), ("P2", "U1", 3.0), ("P1", "U2", 4.0), ("P3", "U2", 2.0), ("P4", "U3", 5.0)]
     return spark.createDataFrame(
         [("f", i, p, u, r, 0) for i, (p, u, r) in enumerate(rows)],

@@ -21,6 +21,7 @@ def _export(spark, name, lines):
     )
 
 
+# made-up export files: three months of feed lines, with bad lines mixed in
 EXPORTS = [
     ("ratings/2020-01.csv", ["P1,U1,5.0,1", "P2,U1,1.0,2", "bad line", "P1,U2,3,3"]),
     ("ratings/2020-02.csv", ["P3,U3,4.0,4", "P1,U1,2.0,5\r", "P3,U3,4.0,4"]),
@@ -82,6 +83,7 @@ def test_daily_counts_drop_late_rows_and_redeliveries(spark, tmp_path):
     landing, base = str(tmp_path / "landing"), str(tmp_path)
     day = 18262 * 86400  # 2020-01-01 00:00 UTC
 
+    # made-up reviews: on time, redelivered, at the deadline, late, and without a date
     def row(rid, product, review_day, ingest_seconds):
         at = datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=ingest_seconds)
         return (rid, product, "U", "n", 1, 1, 5, review_day, "s", "b", at)
