@@ -55,5 +55,9 @@ def tokenize(text: Column, mode: str = "whitespace", lower: bool = True) -> Colu
 
 
 def is_blank(text: Column) -> Column:
-    """True when the text is empty or only Unicode white space."""
-    return F.size(whitespace_tokens(text, lower=False)) == 0
+    """True when the text is empty or only Unicode White_Space characters.
+
+    The information separators U+001C..U+001F split tokens but are not white
+    space, so a line made of them is not blank.
+    """
+    return text.rlike(r"(?U)^\s*$")

@@ -212,8 +212,9 @@ FROM (SELECT word, count(*) AS n FROM occ GROUP BY word) ORDER BY n DESC, word L
 WORD_DOCUMENT_FREQUENCY_SQL = _WS_TOKENS_SQL + """
 SELECT word, count(DISTINCT (file_name, line_no)) AS n_docs, count(*) AS n FROM occ GROUP BY word
 """
-CORPUS_LINE_PROFILE_SQL = _WS_TOKENS_SQL + """
-SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE len(tokens) = 0) AS n_blank,
+CORPUS_LINE_PROFILE_SQL = _WS_TOKENS_SQL + r"""
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE regexp_full_match(text, '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')) AS n_blank,
        CAST(sum(len(tokens)) AS BIGINT) AS n_tokens, count(DISTINCT text) AS n_distinct_lines,
        CAST(max(length(text)) AS INTEGER) AS max_chars
 FROM docs GROUP BY file_name

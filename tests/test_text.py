@@ -113,3 +113,9 @@ def test_review_word_count_counts_each_review_once(spark):
     bodies = reviews.dropDuplicates(["review_id"]).where(F.col("body").isNotNull())
     got = {r.word: r.n for r in X.word_count(bodies, "body", "whitespace", True).collect()}
     assert got == {"good": 1, "good<br": 1, "/>x": 1, "x": 1, "y": 1}
+
+
+def test_blank_lines_are_white_space_only(spark):
+    docs = _docs(spark, ["", " \t 　", "\u001c", " x "])
+    counts = X.line_profile(docs).first()
+    assert counts.n_blank == 2 and counts.n_tokens == 1
