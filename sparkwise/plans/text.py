@@ -219,3 +219,12 @@ SELECT file_name, count(*) AS n_lines,
        CAST(max(length(text)) AS INTEGER) AS max_chars
 FROM docs GROUP BY file_name
 """
+
+REVIEW_WORD_COUNT_SQL = r"""
+WITH d AS (SELECT DISTINCT review_id, body FROM product_reviews WHERE body IS NOT NULL),
+occ AS (
+  SELECT unnest(list_filter(regexp_split_to_array(lower(body), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+'), lambda w: w <> '')) AS word
+  FROM d
+)
+SELECT word, count(*) AS n FROM occ GROUP BY word
+"""

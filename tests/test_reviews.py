@@ -94,3 +94,18 @@ def test_late_reviews_skip_unknown_dates(spark):
     rows = [(1, "P", "U", "n", 5, base, "b", 3), (2, "P", "U", "n", 5, base, "b", 1), (3, "P", "U", "n", 5, 0, "b", 3)]
     out = V.late_reviews(_reviews(spark, rows)).collect()
     assert [(r.review_id, r.delay_seconds) for r in out] == [(1, 3 * 86400)]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_approx_distinct_reviewers_within_bounds(spark, data_root, size):
+    import os
+
+    data_dir = os.path.join(data_root, size)
+    est = {r.product_id: r.n_users_estimate for r in P.approx_distinct_reviewers(spark, data_dir).collect()}
+    exact = {
+        r.product_id: r.n
+        for r in P._reviews(spark, data_dir).groupBy("product_id").agg(F.count_distinct("user_id").alias("n")).collect()
+    }
+    assert est.keys() == exact.keys()
+    for product, n in exact.items():
+        assert abs(est[product] - n) <= round(0.05 * n)

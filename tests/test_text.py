@@ -21,6 +21,7 @@ ORACLE_QUERIES = [
     "top_words",
     "word_document_frequency",
     "corpus_line_profile",
+    "review_word_count",
 ]
 
 
