@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwise.operators.joins import skew_split_join
+from sparkwise.operators.joins import materialize, skew_split_join
 
 MONTH_FLOOR_TS = 0
 MONTH_CEILING_TS = 4102444800  # 2100-01-01T00:00:00Z, exclusive
@@ -58,17 +58,34 @@ def user_product_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def _pair_maxima(reviews: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """Per (user, product[, extra keys]): the largest rating and the review count."""
+    """Per (user, product[, extra keys]): largest rating, review count and rating sum.
+
+    This is the only pass over the reviews of the ranking jobs.  It is written
+    once to the shared folder, so the per-user means and the hot-key join read
+    this (much smaller) table instead of scanning the reviews again.
+    """
     keys = ["user_id", "product_id", *(extra_keys or [])]
-    return reviews.groupBy(*keys).agg(
-        F.max("rating").alias("_max_rating"), F.count(F.lit(1)).alias("_pair_n")
+    return materialize(
+        reviews.groupBy(*keys).agg(
+            F.max("rating").alias("_max_rating"),
+            F.count(F.lit(1)).alias("_pair_n"),
+            F.sum("rating").alias("_pair_sum"),
+        )
+    )
+
+
+def _user_stats_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per user: review count and mean rating, summed from the pair aggregates."""
+    return pairs.groupBy("user_id").agg(
+        F.sum("_pair_n").alias("_user_n"),
+        (F.sum("_pair_sum") / F.sum("_pair_n")).alias("_user_mean"),
     )
 
 
 def max_normalized_rating(reviews: DataFrame) -> DataFrame:
     """Per product: ``n_reviews`` and the scalar maximum normalised rating."""
     pairs = _pair_maxima(reviews)
-    users = _user_stats(reviews)
+    users = _user_stats_from_pairs(pairs)
     joined = skew_split_join(pairs, users, "user_id", "_user_n")
     return joined.groupBy("product_id").agg(
         F.sum("_pair_n").alias("n_reviews"),
@@ -110,14 +127,17 @@ def with_month(reviews: DataFrame, ts_col: str = "ts") -> DataFrame:
 def top_products_per_month(reviews: DataFrame, t: int = 3) -> DataFrame:
     """Per calendar month, the ``t`` products with the largest maximum normalised rating.
 
-    User means span all months; the per-month maxima are built from
+    User means span all months (reviews whose time has no month still count
+    toward their user's mean); the per-month maxima are built from
     (user, product, month) pre-aggregates, and the per-month top ``t`` uses a
     ``row_number`` filter that Spark evaluates as a partial group limit before
     the shuffle.
     """
-    users = _user_stats(reviews)
-    pairs = _pair_maxima(with_month(reviews), ["month"])
-    joined = skew_split_join(pairs, users, "user_id", "_user_n")
+    in_range = (F.col("ts") >= F.lit(MONTH_FLOOR_TS)) & (F.col("ts") < F.lit(MONTH_CEILING_TS))
+    monthly = reviews.withColumn("month", F.when(in_range, month_of("ts")))
+    pairs = _pair_maxima(monthly, ["month"])
+    users = _user_stats_from_pairs(pairs)
+    joined = skew_split_join(pairs.where(F.col("month").isNotNull()), users, "user_id", "_user_n")
     per_month = joined.groupBy("month", "product_id").agg(
         F.max(F.col("_max_rating") - F.col("_user_mean")).alias("max_norm_rating")
     )
