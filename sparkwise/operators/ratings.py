@@ -37,9 +37,11 @@ def normalize_ratings(reviews: DataFrame) -> DataFrame:
     """Every review with ``norm_rating = rating - mean rating of its user``.
 
     The user mean comes from a grouped aggregate joined back on ``user_id``; a
-    window over ``user_id`` would put a heavy user's reviews in one task.
+    window over ``user_id`` would put a heavy user's reviews in one task.  The
+    per-user table is written once, so the reviews are read twice in all: once
+    for the means and once for the join.
     """
-    joined = skew_split_join(reviews, _user_stats(reviews), "user_id", "_user_n")
+    joined = skew_split_join(reviews, materialize(_user_stats(reviews)), "user_id", "_user_n")
     return joined.withColumn("norm_rating", F.col("rating") - F.col("_user_mean")).drop(
         "_user_n", "_user_mean"
     )
