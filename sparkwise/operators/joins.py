@@ -17,7 +17,7 @@ Two situations recur in these jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwise.session import work_path
@@ -107,7 +107,7 @@ def collect_bounded(summary: DataFrame, max_rows: int):
     return rows if len(rows) <= max_rows else None
 
 
-def key_text(*cols) -> "F.Column":
+def key_text(*cols) -> Column:
     """A string key from several columns (for literal lookups keyed by several columns)."""
     return F.concat_ws("\u0001", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in cols])
 
@@ -116,7 +116,7 @@ def key_text_value(*values) -> str:
     return "\u0001".join(str(v) for v in values)
 
 
-def literal_lookup(mapping: dict, key: "F.Column", value_type: str) -> "F.Column":
+def literal_lookup(mapping: dict, key: Column, value_type: str) -> Column:
     """Look ``key`` up in a literal map built from a small Python dict (null when absent)."""
     if not mapping:
         return F.lit(None).cast(value_type)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwise.functions.random import hash_bucket
-from sparkwise.functions.tokens import is_blank, space_tokens, tokenize, whitespace_tokens
+from sparkwise.functions.tokens import is_blank, tokenize, whitespace_tokens
 from sparkwise.operators.ratings import rank_top
 
 

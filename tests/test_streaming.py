@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from sparkwise.operators import ratings as R
 from sparkwise.operators import text as X
