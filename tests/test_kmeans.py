@@ -91,3 +91,45 @@ def test_batched_sweep_matches_one_fit_per_k(spark, small_dir):
         for (f,), centres in alone.items():
             flat_together = [x for c in together[(f, k)] for x in c]
             assert flat_together == pytest.approx([x for c in centres for x in c], rel=1e-12)
+
+
+def _uniform(seed, file_name, line_no):
+    import hashlib
+
+    return int(hashlib.md5(f"{seed}:{file_name}:{line_no}".encode()).hexdigest()[:8], 16) / 2**32
+
+
+def _brute_force_sweep_score(file_name, rows, k, m, seed, rounds):
+    rows = sorted(rows)
+    pts = np.array([r[1] for r in rows])
+    centers, labels, _ = _numpy_lloyd(rows, k, rounds)
+    t = m // k
+    sizes = {j: int((labels == j).sum()) for j in set(labels.tolist())}
+    sample = {}
+    for j in sizes:
+        members = [(i, _uniform(seed, file_name, rows[i][0])) for i in range(len(rows)) if labels[i] == j]
+        kept = [(u, rows[i][0], i) for i, u in members if u < min(t / sizes[j], 1.0)]
+        sample[j] = [i for _, _, i in sorted(kept)[:t]]
+    scores = []
+    for p in range(len(rows)):
+        ratios = {}
+        for j, idx in sample.items():
+            d = float(((pts[idx] - pts[p]) ** 2).sum()) if idx else 0.0
+            ratios[j] = d / min(t, sizes[j])
+        a = ratios[labels[p]]
+        others = [r for j, r in ratios.items() if j != labels[p]]
+        b = min(others) if others else None
+        if b is None:
+            continue
+        scores.append(0.0 if a == b else (b - a) / max(a, b))
+    return sum(scores) / len(scores)
+
+
+def test_sweep_matches_brute_force(spark, small_dir):
+    sweep = {(r.file_name, r.k): r.silhouette for r in P.kmeans_sweep(spark, small_dir, k_start=3, h=2, m=60).collect()}
+    points = P._points(spark, small_dir).collect()
+    for f in {p.file_name for p in points}:
+        rows = [(p.line_no, list(p.features)) for p in points if p.file_name == f]
+        for k in (3, 4):
+            want = _brute_force_sweep_score(f, rows, k, 60, 42, 10)
+            assert sweep[(f, k)] == pytest.approx(want, rel=1e-9)
