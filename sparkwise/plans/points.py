@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwise.operators import clusters as C
-from sparkwise.plans.common import report
+from sparkwise.plans.common import output_path, report
 from sparkwise.sources import points as S
 from sparkwise.sources.tables import read_table
 
@@ -134,17 +134,25 @@ def point_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_silhouette_report(
-    spark: SparkSession, lines_path: str, t: int = SAMPLE_T, seed: int = SEED
+    spark: SparkSession,
+    lines_path: str,
+    t: int = SAMPLE_T,
+    seed: int = SEED,
+    rejects_path: str | None = None,
 ) -> tuple[DataFrame, dict]:
     """The clustering-evaluation job end to end.
 
-    Parses the labeled point lines at ``lines_path`` (rejects are available
-    from ``labeled_point_rejects``), draws one per-cluster sample, and reports
-    per file the approximate silhouette of all points beside the exact
-    silhouette of the sample as a point set of its own.  The points and the
-    sample are persisted for the two scores, and each score is timed.
+    Parses the labeled point lines at ``lines_path`` (a Parquet line table),
+    writes the lines it sets aside, with their reasons, to ``rejects_path``
+    when given, draws one per-cluster sample, and reports per file the
+    approximate silhouette of all points beside the exact silhouette of the
+    sample as a point set of its own.  The points and the sample are persisted
+    for the two scores, and each score is timed.
     """
-    points = S.parse_labeled_points(spark.read.parquet(lines_path)).persist()
+    lines = spark.read.parquet(lines_path)
+    if rejects_path is not None:
+        S.labeled_point_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    points = S.parse_labeled_points(lines).persist()
     sample = _sample(points, t, seed).persist()
     try:
         started = time.perf_counter()
@@ -180,7 +188,13 @@ def run_silhouette_report(
 
 def silhouette_report(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED) -> DataFrame:
     """The clustering-evaluation job over ``<data_dir>/pickup_lines.parquet``."""
-    result, _ = run_silhouette_report(spark, f"{data_dir.rstrip('/')}/{LABELED}.parquet", t, seed)
+    result, _ = run_silhouette_report(
+        spark,
+        f"{data_dir.rstrip('/')}/{LABELED}.parquet",
+        t,
+        seed,
+        output_path(spark, data_dir, "silhouette_report", "rejects"),
+    )
     return result
 
 

@@ -59,9 +59,16 @@ def review_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_profile(_reviews(spark, data_dir))
 
 
-def review_csv_profile_from_file(spark: SparkSession, csv_path: str) -> DataFrame:
+def review_csv_profile_from_file(spark: SparkSession, csv_path: str, null_value: str = "") -> DataFrame:
     """The notebook table job reading the header CSV with quotes and escaped quotes."""
-    return review_profile(read_review_csv(spark, csv_path))
+    return review_profile(read_review_csv(spark, csv_path, null_value))
+
+
+def review_table_ingest_from_file(
+    spark: SparkSession, csv_path: str, table_path: str, null_value: str = ""
+) -> DataFrame:
+    """Read the wide review CSV (header, quotes, escaped quotes) and upsert it into the table."""
+    return merge_reviews(spark, read_review_csv(spark, csv_path, null_value), table_path)
 
 
 def product_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

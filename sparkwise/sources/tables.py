@@ -126,6 +126,8 @@ def read_review_csv(spark: SparkSession, path: str, null_value: str = "") -> Dat
         multiLine=True,
         mode="FAILFAST",
         nullValue=null_value,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     )
 
@@ -136,6 +138,8 @@ def write_review_csv(df: DataFrame, path: str, null_value: str = "") -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -44,6 +44,7 @@ def test_csv_round_trip_with_quotes_commas_and_newlines(spark, tmp_path):
         (1, "P1", "U1", 'Kami, "Dr."', 5, 1577836800, 'He said ""hi"", then\nleft', 0),
         (2, "P2", "U2", None, None, 0, "", 1),
         (3, "P3", "U3", "Łucja 鵷", 4, 1577923200, "emoji \U0001f600, ok", 2),
+        (4, "P4", "U4", "  padded  ", 3, 1577923200, " leading and trailing spaces ", 3),
     ]
     df = _reviews(spark, rows)
     path = str(tmp_path / "reviews_csv")
