@@ -133,3 +133,13 @@ def test_sweep_matches_brute_force(spark, small_dir):
         for k in (3, 4):
             want = _brute_force_sweep_score(f, rows, k, 60, 42, 10)
             assert sweep[(f, k)] == pytest.approx(want, rel=1e-9)
+
+
+def test_sweep_per_k_timing_gives_same_scores(spark, small_dir):
+    batched, timings = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60)
+    single, per_k = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60, per_k=True)
+    assert len(timings) == 1 and [t["ks"] for t in per_k] == [[3], [4]]
+    a = {(r.file_name, r.k): r.silhouette for r in batched.collect()}
+    b = {(r.file_name, r.k): r.silhouette for r in single.collect()}
+    assert a.keys() == b.keys()
+    assert all(a[key] == pytest.approx(b[key], rel=1e-12) for key in a)
