@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwise.operators.joins import skew_split_join
 from sparkwise.operators.ratings import rank_top
 from sparkwise.sources import ratings as S
 from sparkwise.sources.tables import LINE_TABLE_SCHEMA
@@ -85,11 +86,11 @@ def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def top_from_partials(users: DataFrame, pairs: DataFrame, t: int) -> DataFrame:
     """The top-``t`` ranking from per-user and per-(user, product) partial aggregates."""
     user_means = users.groupBy("user_id").agg(
-        (F.sum("rating_sum") / F.sum("n")).alias("_mean")
+        F.sum("n").alias("_n"), (F.sum("rating_sum") / F.sum("n")).alias("_mean")
     )
     pair_max = pairs.groupBy("user_id", "product_id").agg(F.max("max_rating").alias("_max"))
     per_product = (
-        pair_max.join(user_means, "user_id", "inner")
+        skew_split_join(pair_max, user_means, "user_id", "_n")
         .groupBy("product_id")
         .agg(F.max(F.col("_max") - F.col("_mean")).alias("max_norm_rating"))
     )
