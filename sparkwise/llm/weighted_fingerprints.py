@@ -26,6 +26,8 @@ from sparkwise.llm.words import word_array
 from sparkwise.sources.tables import read_table
 
 SAMPLES = 32
+# Positions that one grouped row fills; more would make the generated code too large to be compiled.
+POSITIONS_A_ROW = 4
 # Hexadecimal digits of one position.
 DIGITS = 4
 
@@ -36,10 +38,10 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (part + F.lit(0.5)) * F.lit(2.0**-width)
 
 
-def sample_of(word_hash: Column, log_weight: Column, position: int) -> tuple[Column, Column]:
+def sample_of(word_hash: Column, log_weight: Column, position: Column) -> tuple[Column, Column]:
     """The (word, level) pair that a word offers for a position, as one number, and its rank."""
-    a = F.xxhash64(word_hash, F.lit(2 * position))
-    b = F.xxhash64(word_hash, F.lit(2 * position + 1))
+    a = F.xxhash64(word_hash, 2 * position)
+    b = F.xxhash64(word_hash, 2 * position + 1)
     scale = -F.log(_uniform(a, 0, 24) * _uniform(a, 24, 24))
     shift = _uniform(a, 48, 16)
     cost = -F.log(_uniform(b, 0, 32) * _uniform(b, 32, 32))
@@ -64,17 +66,23 @@ def weighted_fingerprints(words: DataFrame, key: str, weights: dict[str, str]) -
     ``words`` has one row per key and word, with the word's hash in ``word``.  Keys
     without any word are missing from the result.
     """
+    steps = F.array(*[F.lit(step) for step in range(SAMPLES // POSITIONS_A_ROW)])
+    logs = {f"_{weight}": F.log(F.when(F.col(weight) > 0, F.col(weight))) for weight in weights.values()}
+    stepped = words.withColumns(logs).withColumn("step", F.explode(steps))
     picks = []
     for name, weight in weights.items():
-        log_weight = F.log(F.when(F.col(weight) > 0, F.col(weight)))
-        for position in range(SAMPLES):
-            value, rank = sample_of(F.col("word"), log_weight, position)
-            picks.append(F.min_by(value, rank).alias(f"{name}_{position}"))
-    sampled = words.groupBy(key).agg(*picks)
+        for k in range(POSITIONS_A_ROW):
+            position = F.col("step") * POSITIONS_A_ROW + k
+            value, rank = sample_of(F.col("word"), F.col(f"_{weight}"), position)
+            picks.append(F.min_by(value, rank).alias(f"{name}_{k}"))
+    parts = stepped.groupBy(key, "step").agg(*picks)
     texts = [
-        fingerprint_text([F.col(f"{name}_{p}") for p in range(SAMPLES)]).alias(name) for name in weights
+        fingerprint_text([F.col(f"{name}_{k}") for k in range(POSITIONS_A_ROW)]).alias(name)
+        for name in weights
     ]
-    return sampled.select(key, *texts)
+    ordered = F.array_sort(F.collect_list(F.struct("step", *texts)))
+    whole = parts.groupBy(key).agg(ordered.alias("parts"))
+    return whole.select(key, *[F.array_join(F.col(f"parts.{name}"), "").alias(name) for name in weights])
 
 
 def likeness(a: Column, b: Column) -> Column:
