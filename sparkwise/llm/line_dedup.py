@@ -30,7 +30,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwise.llm.storage import stored
@@ -47,13 +47,17 @@ LINES = (
     "doc_id long, line_no int, again boolean, set_key long, n int, bits_a long, bits_b long, "
     "unique_words int, words array<int>"
 )
-ROW = ["word", "doc_id", "line_no", "n", "pos", "bits_a", "bits_b", "must"]
+# Prefix rows go to every other machine, so two small numbers share a column: word and position,
+# set size and line number.
+ROW = ["word_pos", "doc_id", "n_line", "bits_a", "bits_b"]
 PAIRS = "later_doc long, later_line int, doc_id long, line_no int, led boolean"
 PAIR_KEY = ["later_doc", "later_line", "doc_id", "line_no"]
 LOW = np.uint64(0xFFFFFFFF)
 # Rows that one step of the Python workers handles at once.
 WORDS_A_BATCH = 200_000
 PAIRS_A_BATCH = 2_000_000
+# Lines whose ids are sent to every worker, to pick their words; beyond that, all lines are dealt out.
+MAX_SENT_LINES = 500_000
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -170,12 +174,20 @@ def _needed(total: np.ndarray, similarity: float) -> np.ndarray:
 
 
 class _Rows:
-    """Prefix rows of whole word groups, in the order of word, doc_id and line_no."""
+    """Prefix rows of whole word groups, put in the order of word, doc_id and line_no.
+
+    Rows with a negative set size are musts: those that ``only_musts`` asks for.
+    """
 
     def __init__(self, table: pa.Table, similarity: float):
-        self.table, self.similarity = table, similarity
-        for name in ROW:
-            setattr(self, name, table[name].to_numpy())
+        self.similarity = similarity
+        word_pos, doc_id, n_line, bits_a, bits_b = (table[name].to_numpy() for name in ROW)
+        word, line_no = word_pos >> 32, n_line & 0xFFFFFFFF
+        order = np.lexsort((line_no, doc_id, word))
+        self.word, self.doc_id, self.line_no = word[order], doc_id[order], line_no[order].astype(np.int32)
+        self.pos, n = word_pos[order] & 0xFFFFFFFF, n_line[order] >> 32
+        self.must, self.n = n < 0, np.abs(n)
+        self.bits_a, self.bits_b = bits_a[order], bits_b[order]
         # Bits are counted right in unsigned numbers only.
         self.bits_a, self.bits_b = self.bits_a.view(np.uint64), self.bits_b.view(np.uint64)
 
@@ -225,12 +237,12 @@ def candidate_pairs(rows: DataFrame, similarity: float, only_musts: bool = False
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            words = batch.column(0).to_numpy()
+            words = batch.column(0).to_numpy() >> 32
             if len(words) == 0:
                 continue
             # The last word's group may go on in the next batch.
             cut = int(np.searchsorted(words, words[-1]))
-            if waiting and waiting[-1].column(0)[-1].as_py() != words[-1] or cut:
+            if waiting and waiting[-1].column(0)[-1].as_py() >> 32 != words[-1] or cut:
                 whole = pa.Table.from_batches([*waiting, batch.slice(0, cut)])
                 yield from _Rows(whole, similarity).candidates(only_musts)
                 waiting = []
@@ -238,7 +250,7 @@ def candidate_pairs(rows: DataFrame, similarity: float, only_musts: bool = False
         if waiting:
             yield from _Rows(pa.Table.from_batches(waiting), similarity).candidates(only_musts)
 
-    by_word = rows.select(*ROW).repartition("word").sortWithinPartitions("word", "doc_id", "line_no")
+    by_word = rows.select(*ROW).repartition(F.shiftright("word_pos", 32)).sortWithinPartitions("word_pos")
     return by_word.mapInArrow(meet, PAIRS).groupBy(*PAIR_KEY).agg(F.max("led").alias("led"))
 
 
@@ -251,6 +263,11 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _two_in_one(upper: Column, lower: Column) -> Column:
+    """Two 32-bit numbers, the second not negative, in one long."""
+    return F.shiftleft(upper.cast("long"), 32).bitwiseOR(lower.cast("long"))
+
+
 def prefix_rows(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
     """One row per distinct set and prefix word; a word that occurs once can match nothing."""
     length = F.col("n") - F.ceil(similarity * F.col("n") - 1e-9).cast("int") + 1
@@ -260,19 +277,23 @@ def prefix_rows(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataF
     )
     distinct = prefixes.where(F.size("prefix") > 0).join(firsts, ["set_key", "doc_id", "line_no"])
     return distinct.select("*", F.posexplode("prefix").alias("k", "word")).select(
-        "word",
+        _two_in_one(F.col("word"), F.col("k") + F.col("unique_words")).alias("word_pos"),
         "doc_id",
-        "line_no",
-        "n",
-        (F.col("k") + F.col("unique_words")).alias("pos"),
+        _two_in_one(F.col("n"), F.col("line_no")).alias("n_line"),
         "bits_a",
         "bits_b",
-        F.lit(False).alias("must"),
     )
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole word sets are similar enough."""
+    pairs = stored(pairs.select(*PAIR_KEY), "pairs_to_verify")
+    lines = lines.where("not again")
+    if 2 * pairs.count() <= MAX_SENT_LINES:
+        asked = pairs.select("doc_id", "line_no").unionByName(
+            pairs.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no"))
+        )
+        lines = lines.join(F.broadcast(asked.distinct()), ["doc_id", "line_no"], "left_semi")
     later = lines.select(F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line"), F.col("words").alias("a"))
     earlier = lines.select("doc_id", "line_no", F.col("words").alias("b"))
     both = pairs.join(later, ["later_doc", "later_line"]).join(earlier, ["doc_id", "line_no"])
@@ -292,11 +313,14 @@ def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float
     if unsettled.isEmpty():
         return matches
     at = [F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")]
-    musts = rows.drop("must").join(unsettled.select(*at, F.lit(True).alias("must")), ["doc_id", "line_no"])
-    musts = stored(musts.select(*ROW), "line_rest")
-    others = rows.join(musts.select("word").distinct(), "word", "left_semi")
-    others = others.join(unsettled.select(*at), ["doc_id", "line_no"], "left_anti")
-    rest = candidate_pairs(others.select(*ROW).unionByName(musts), similarity, only_musts=True)
+    unsettled = unsettled.select(*at, F.lit(True).alias("must"))
+    line_no = F.col("n_line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    known = rows.withColumn("line_no", line_no).join(unsettled, ["doc_id", "line_no"], "left")
+    size = F.shiftright("n_line", 32)
+    marked = F.when(F.col("must"), _two_in_one(-size, F.col("line_no"))).otherwise(F.col("n_line"))
+    musts = stored(known.where("must").select(F.shiftright("word_pos", 32).alias("word")).distinct(), "line_rest")
+    others = known.withColumn("n_line", marked).withColumn("word", F.shiftright("word_pos", 32))
+    rest = candidate_pairs(others.join(musts, "word", "left_semi"), similarity, only_musts=True)
     return matches.unionByName(_verified(rest, lines, similarity))
 
 
