@@ -42,6 +42,8 @@ MIN_SIMILARITY = 0.8
 COUNT_SLOTS = 1 << 18
 # Parity bits tell unlike sets apart while a match may differ in no more words than this.
 MAX_TELLING_DIFFERENCE = 48
+# A line follows its group's first if the bits show at most this share of the words that may differ.
+CLEARLY_ALIKE = 0.8
 
 LINES = (
     "doc_id long, line_no int, again boolean, set_key long, n int, bits_a long, bits_b long, "
@@ -192,7 +194,7 @@ class _Rows:
         self.bits_a, self.bits_b = self.bits_a.view(np.uint64), self.bits_b.view(np.uint64)
 
     def may_match(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Length, positional and parity-bit filters; also how many words may differ."""
+        """Length, positional and parity-bit filters; also who is clearly alike."""
         n, m, i, j = self.n[a], self.n[b], self.pos[a], self.pos[b]
         needed = _needed(n + m, self.similarity)
         may_differ = n + m - 2 * needed
@@ -201,7 +203,9 @@ class _Rows:
         fits &= np.minimum(i, j) + np.minimum(n - i, m - j) >= needed
         differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b]).astype(np.int64)
         differ += np.bitwise_count(self.bits_b[a] ^ self.bits_b[b])
-        return fits & (differ <= may_differ), may_differ
+        fits &= differ <= may_differ
+        clearly = (may_differ <= MAX_TELLING_DIFFERENCE) & (differ <= CLEARLY_ALIKE * may_differ)
+        return fits, fits & clearly
 
     def pairs(self, a: np.ndarray, b: np.ndarray, led: bool) -> pa.RecordBatch:
         arrays = [self.doc_id[a], self.line_no[a], self.doc_id[b], self.line_no[b], np.full(len(a), led)]
@@ -213,8 +217,7 @@ class _Rows:
         at = np.arange(len(start))
         rest = np.nonzero((at > start) & (self.must | (not only_musts)))[0]
         if not only_musts:
-            follows, may_differ = self.may_match(rest, start[rest])
-            follows &= may_differ <= MAX_TELLING_DIFFERENCE
+            _, follows = self.may_match(rest, start[rest])
             yield self.pairs(rest[follows], start[rest[follows]], True)
             rest = rest[~follows]
         before = rest - start[rest]
@@ -286,8 +289,7 @@ def prefix_rows(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataF
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose whole word sets are similar enough."""
-    pairs = stored(pairs.select(*PAIR_KEY), "pairs_to_verify")
+    """The pairs, a stored table, whose whole word sets are similar enough."""
     lines = lines.where("not again")
     if 2 * pairs.count() <= MAX_SENT_LINES:
         asked = pairs.select("doc_id", "line_no").unionByName(
@@ -321,6 +323,7 @@ def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float
     musts = stored(known.where("must").select(F.shiftright("word_pos", 32).alias("word")).distinct(), "line_rest")
     others = known.withColumn("n_line", marked).withColumn("word", F.shiftright("word_pos", 32))
     rest = candidate_pairs(others.join(musts, "word", "left_semi"), similarity, only_musts=True)
+    rest = stored(rest, "line_pairs")
     return matches.unionByName(_verified(rest, lines, similarity))
 
 
