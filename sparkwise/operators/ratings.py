@@ -208,12 +208,22 @@ def rating_quantiles(
 
 
 def dataset_size(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread rows over ``partitions`` partitions; report rows and non-empty partitions.
+    """Deal rows out over ``partitions`` partitions in turn; report rows and non-empty partitions.
 
-    Round-robin repartitioning leaves no partition empty when there are at
-    least as many rows as partitions.
+    Every row gets its number in the table: its place in its scan partition after
+    all rows of the partitions before.  So no partition stays empty while there
+    are rows enough, however the input was split.
     """
-    spread = df.repartition(partitions).select(F.spark_partition_id().alias("_pid"))
+    place = F.monotonically_increasing_id()
+    rows = materialize(df.select(F.spark_partition_id().alias("_part"), place.alias("_place")))
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    # One row for each scan partition.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_place") - F.col("_first")
+    target = (number % partitions).cast("int")
+    dealt = rows.join(starts, "_part").select(target.alias("_target"))
+    spread = dealt.repartitionById(partitions, F.col("_target")).select(F.spark_partition_id().alias("_pid"))
     return spread.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("_pid").cast("int").alias("n_partitions"),

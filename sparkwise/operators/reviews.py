@@ -134,6 +134,7 @@ def late_reviews(reviews: DataFrame, max_delay_seconds: int = TWO_DAYS) -> DataF
     )
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of ``col`` per ``key`` (linear counting when small)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_estimate"))
+def approx_distinct_per_key(df: DataFrame, key: str, col: str, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog distinct count of ``col`` per ``key``; small sketches keep their items, so they are exact."""
+    sketch = F.hll_sketch_agg(col, log2_size)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("n_estimate"))

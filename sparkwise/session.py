@@ -9,7 +9,6 @@ configured (tests, notebooks on a laptop).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,9 +82,4 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     pieces = [shared_dir(spark), "sparkwise", *parts]
     if unique:
         pieces.append(uuid.uuid4().hex[:12])
-    path = "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(pieces))
-    if path.startswith("file:"):
-        return path
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(pieces))

@@ -68,7 +68,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of plain or gzipped text files: ``file_name, line_no, line``.
 
-    ``line_no`` numbers the lines of each file from 1 in file order.  A text
+    ``line_no`` numbers the lines of each file from 1 in file order; only a line
+    feed ends a line.  A text
     file is read as byte-range splits (a gzipped file is a single split); each
     line belongs to exactly one split, and within a task the lines of a split
     get consecutive ``monotonically_increasing_id`` values.  So a line's
@@ -79,13 +80,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from sparkwise.operators.joins import bounded_broadcast
+    from sparkwise.operators.joins import materialize
 
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("file_name"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+    # Stored once: splits may differ between two reads of the same files, and numbers with them.
+    raw = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.input_file_name().alias("file_name"),
+            F.input_file_block_start().alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
+        )
     )
     splits = raw.groupBy("file_name", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
@@ -99,7 +103,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    offsets, _ = bounded_broadcast(offsets, 1_000_000)
     numbered = raw.join(offsets, ["file_name", "_block"], "inner")
     return numbered.select(
         "file_name",

@@ -148,3 +148,12 @@ def test_feed_ingest_rerun_replaces(spark, small_dir, tmp_path):
     first = P.ingest_rating_feed(spark, lines, str(tmp_path / "t"), str(tmp_path / "r")).count()
     second = P.ingest_rating_feed(spark, lines, str(tmp_path / "t"), str(tmp_path / "r")).count()
     assert first == second == S.parse_rating_lines(lines).count()
+
+
+def test_dataset_size_leaves_no_partition_empty(spark):
+    from sparkwise.operators.ratings import dataset_size
+
+    for rows in (5, 8, 9, 16):
+        for splits in (1, 4, 7):
+            found = dataset_size(spark.range(0, rows, 1, splits), 8).first()
+            assert (found.n_rows, found.n_partitions) == (rows, min(rows, 8))

@@ -110,3 +110,10 @@ def test_approx_distinct_reviewers_within_bounds(spark, data_root, size):
     assert est.keys() == exact.keys()
     for product, n in exact.items():
         assert abs(est[product] - n) <= round(0.05 * n)
+
+
+def test_small_distinct_counts_are_exact(spark):
+    from sparkwise.operators.reviews import approx_distinct_per_key
+
+    users = spark.range(60000).selectExpr("id % 3000 AS product_id", "concat('u', id) AS user_id")
+    assert approx_distinct_per_key(users, "product_id", "user_id").where("n_estimate != 20").count() == 0

@@ -42,3 +42,16 @@ def test_text_lines_numbered_across_splits(spark, tmp_path):
     want = {("a.txt", i + 1): t for i, t in enumerate(lines)}
     want.update({("b.txt", 1): "first", ("b.txt", 2): "second"})
     assert got == want
+
+
+def test_no_line_is_lost_when_the_split_size_changes(spark, tmp_path):
+    lines = [f"line {i}\rsame line" for i in range(20000)]
+    (tmp_path / "a.txt").write_bytes("\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        got = [r.line for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == lines
