@@ -28,6 +28,8 @@ from sparkwise.sources.tables import read_table
 SAMPLES = 32
 # Positions that one grouped row fills; more would make the generated code too large to be compiled.
 POSITIONS_A_ROW = 4
+# Stands for a null doc_id, so that plain joins keep the rows and their partitioning.
+NO_ID = -(1 << 63)
 # Hexadecimal digits of one position.
 DIGITS = 4
 
@@ -111,19 +113,21 @@ def with_edited_text(docs: DataFrame, ring: DataFrame) -> DataFrame:
     asked = ring.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), cut.alias("n_new"))
     starts = (
         texts.alias("t")
-        .join(asked.alias("a"), F.col("t.doc_id").eqNullSafe(F.col("a.doc_id")))
+        .join(asked.alias("a"), "doc_id")
         .select("to_id", "n_new", F.substring("text", F.lit(1), F.col("n_new")).alias("start"))
         .dropDuplicates(["to_id"])
     )
     kept = F.substring("text", F.lit(1), (F.length("text") - F.col("n_new")))
-    return texts.join(starts, F.col("doc_id").eqNullSafe(F.col("to_id"))).select(
+    return texts.join(starts, F.col("doc_id") == F.col("to_id")).select(
         "doc_id", "text", F.concat(kept, "start").alias("edited")
     )
 
 
 def edit_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text and its edited text, and how alike they and the next text's are."""
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     ring = stored(in_a_ring(docs), "ring")
+    # From here on, rows stay where the joins by doc_id put them: words are never dealt out again.
     texts = with_edited_text(docs, ring)
     words = texts.select(
         "doc_id",
@@ -142,9 +146,9 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     blank = F.lit("0" * DIGITS * SAMPLES)
     known = stored(
         sums.alias("s")
-        .join(prints.alias("p"), F.col("s.doc_id").eqNullSafe(F.col("p.doc_id")), "left")
+        .join(prints.alias("p"), "doc_id", "left")
         .select(
-            "s.doc_id",
+            "doc_id",
             "edited_sha256",
             F.coalesce("fingerprint", blank).alias("fingerprint"),
             F.coalesce("edited_fingerprint", blank).alias("edited_fingerprint"),
@@ -154,10 +158,10 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     others = known.select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("next_fingerprint"))
     return (
         known.alias("k")
-        .join(ring.alias("r"), F.col("k.doc_id").eqNullSafe(F.col("r.doc_id")))
-        .join(others, F.col("next_id").eqNullSafe(F.col("other_id")))
+        .join(ring.alias("r"), "doc_id")
+        .join(others, F.col("next_id") == F.col("other_id"))
         .select(
-            "k.doc_id",
+            F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
             "n_chars",
             "edited_sha256",
             "fingerprint",
