@@ -136,8 +136,8 @@ def test_sweep_matches_brute_force(spark, small_dir):
 
 
 def test_sweep_per_k_timing_gives_same_scores(spark, small_dir):
-    batched, timings = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60)
-    single, per_k = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60, per_k=True)
+    batched, timings = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60, per_k=False)
+    single, per_k = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60)
     assert len(timings) == 1 and [t["ks"] for t in per_k] == [[3], [4]]
     a = {(r.file_name, r.k): r.silhouette for r in batched.collect()}
     b = {(r.file_name, r.k): r.silhouette for r in single.collect()}
