@@ -58,8 +58,8 @@ LOW = np.uint64(0xFFFFFFFF)
 # Rows that one step of the Python workers handles at once.
 WORDS_A_BATCH = 200_000
 PAIRS_A_BATCH = 2_000_000
-# Lines whose ids are sent to every worker, to pick their words; beyond that, all lines are dealt out.
-MAX_SENT_LINES = 500_000
+# Hash slots that tell which lines are in a candidate pair: a fixed number, so they always fit a broadcast.
+LINE_SLOTS = 1 << 20
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -271,15 +271,17 @@ def _two_in_one(upper: Column, lower: Column) -> Column:
     return F.shiftleft(upper.cast("long"), 32).bitwiseOR(lower.cast("long"))
 
 
-def prefix_rows(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
-    """One row per distinct set and prefix word; a word that occurs once can match nothing."""
+def prefixes(lines: DataFrame, similarity: float) -> DataFrame:
+    """Each line's prefix, without the words that occur once: they can match nothing."""
     length = F.col("n") - F.ceil(similarity * F.col("n") - 1e-9).cast("int") + 1
     shared = F.slice("words", F.col("unique_words") + 1, F.greatest(length - F.col("unique_words"), F.lit(0)))
-    prefixes = lines.where("not again").select(
-        "set_key", "doc_id", "line_no", "n", "bits_a", "bits_b", "unique_words", shared.alias("prefix")
-    )
-    distinct = prefixes.where(F.size("prefix") > 0).join(firsts, ["set_key", "doc_id", "line_no"])
-    return distinct.select("*", F.posexplode("prefix").alias("k", "word")).select(
+    columns = ["set_key", "doc_id", "line_no", "n", "bits_a", "bits_b", "unique_words"]
+    return lines.where("not again").select(*columns, shared.alias("prefix")).where(F.size("prefix") > 0)
+
+
+def prefix_rows(prefixes: DataFrame) -> DataFrame:
+    """One row per line and word of its prefix."""
+    return prefixes.select("*", F.posexplode("prefix").alias("k", "word")).select(
         _two_in_one(F.col("word"), F.col("k") + F.col("unique_words")).alias("word_pos"),
         "doc_id",
         _two_in_one(F.col("n"), F.col("line_no")).alias("n_line"),
@@ -288,16 +290,21 @@ def prefix_rows(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataF
     )
 
 
+def _words_of(lines: DataFrame, asked: DataFrame) -> DataFrame:
+    """doc_id, line_no and words of the ``asked`` lines, and of a few others that share their slots.
+
+    This keeps most word lists out of the shuffle of the join that follows.
+    """
+    slot = F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(LINE_SLOTS)).alias("slot")
+    slots = F.broadcast(asked.select(slot).distinct())
+    return lines.where("not again").select("doc_id", "line_no", "words", slot).join(slots, "slot", "left_semi").drop("slot")
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs, a stored table, whose whole word sets are similar enough."""
-    lines = lines.where("not again")
-    if 2 * pairs.count() <= MAX_SENT_LINES:
-        asked = pairs.select("doc_id", "line_no").unionByName(
-            pairs.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no"))
-        )
-        lines = lines.join(F.broadcast(asked.distinct()), ["doc_id", "line_no"], "left_semi")
-    later = lines.select(F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line"), F.col("words").alias("a"))
-    earlier = lines.select("doc_id", "line_no", F.col("words").alias("b"))
+    later = _words_of(lines, pairs.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")))
+    later = later.select(F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line"), F.col("words").alias("a"))
+    earlier = _words_of(lines, pairs.select("doc_id", "line_no")).withColumnRenamed("words", "b")
     both = pairs.join(later, ["later_doc", "later_line"]).join(earlier, ["doc_id", "line_no"])
     common = F.size(F.array_intersect("a", "b"))
     similar = common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9
@@ -306,7 +313,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
     """Pairs (later, earlier) of first lines: at least one for each that has a similar earlier one."""
-    rows = prefix_rows(lines, firsts, similarity)
+    all_prefixes = prefixes(lines, similarity)
+    rows = prefix_rows(all_prefixes.join(firsts, ["set_key", "doc_id", "line_no"]))
     pairs = stored(candidate_pairs(rows, similarity), "line_pairs")
     matches = stored(_verified(pairs, lines, similarity), "line_matches")
     line = ["later_doc", "later_line"]
@@ -316,14 +324,16 @@ def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float
         return matches
     at = [F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")]
     unsettled = unsettled.select(*at, F.lit(True).alias("must"))
-    line_no = F.col("n_line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-    known = rows.withColumn("line_no", line_no).join(unsettled, ["doc_id", "line_no"], "left")
-    size = F.shiftright("n_line", 32)
-    marked = F.when(F.col("must"), _two_in_one(-size, F.col("line_no"))).otherwise(F.col("n_line"))
-    musts = stored(known.where("must").select(F.shiftright("word_pos", 32).alias("word")).distinct(), "line_rest")
-    others = known.withColumn("n_line", marked).withColumn("word", F.shiftright("word_pos", 32))
-    rest = candidate_pairs(others.join(musts, "word", "left_semi"), similarity, only_musts=True)
-    rest = stored(rest, "line_pairs")
+    word = F.shiftright("word_pos", 32).alias("word")
+    words = prefix_rows(all_prefixes.join(unsettled, ["doc_id", "line_no"], "left_semi")).select(word)
+    words = stored(words.distinct(), "line_rest")
+    # Few rows hold such a word, so they are picked before the join that leaves first lines only.
+    others = prefix_rows(all_prefixes).select("*", word).join(words, "word", "left_semi")
+    others = others.withColumn("line_no", F.col("n_line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
+    others = others.join(firsts, ["doc_id", "line_no"], "left_semi").join(unsettled, ["doc_id", "line_no"], "left")
+    marked = F.when(F.col("must"), _two_in_one(-F.shiftright("n_line", 32), F.col("line_no")))
+    others = others.withColumn("n_line", F.coalesce(marked, "n_line"))
+    rest = stored(candidate_pairs(others, similarity, only_musts=True), "line_pairs")
     return matches.unionByName(_verified(rest, lines, similarity))
 
 
