@@ -59,7 +59,7 @@ LOW = np.uint64(0xFFFFFFFF)
 WORDS_A_BATCH = 200_000
 PAIRS_A_BATCH = 2_000_000
 # Hash slots that tell which lines are in a candidate pair: a fixed number, so they always fit a broadcast.
-LINE_SLOTS = 1 << 20
+LINE_SLOTS = 1 << 21
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -258,11 +258,11 @@ def candidate_pairs(rows: DataFrame, similarity: float, only_musts: bool = False
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Where each distinct word set comes first: set_key, doc_id, line_no."""
-    return (
-        lines.where("not again")
-        .groupBy("set_key")
-        .agg(F.min_by("line_no", "doc_id").alias("line_no"), F.min("doc_id").alias("doc_id"))
+    """Where each distinct word set comes first (set_key, doc_id, line_no), and if it is ``copied``."""
+    return lines.groupBy("set_key").agg(
+        F.min_by("line_no", F.when(~F.col("again"), F.col("doc_id"))).alias("line_no"),
+        F.min("doc_id").alias("doc_id"),
+        (F.count("*") > 1).alias("copied"),
     )
 
 
@@ -345,9 +345,10 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     similar = similar_earlier_lines(lines, firsts, similarity).groupBy("later_doc", "later_line").agg(
         F.min(F.struct("doc_id", "line_no")).alias("match")
     )
-    sets = firsts.select("set_key", F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line")).join(
-        similar, ["later_doc", "later_line"], "left"
-    )
+    at = [F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line")]
+    sets = firsts.select("set_key", "copied", *at).join(similar, ["later_doc", "later_line"], "left")
+    # Most lines are unique and go nowhere.
+    sets = sets.where("copied or match is not null")
     is_first = (F.col("doc_id") == F.col("later_doc")) & (F.col("line_no") == F.col("later_line"))
     first = F.struct(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no"))
     return (
