@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwise.functions.random import hash_bucket
 from sparkwise.functions.tokens import is_blank, tokenize, whitespace_tokens
+from sparkwise.operators.joins import skew_split_join
 from sparkwise.operators.ratings import rank_top
 
 
@@ -161,6 +162,22 @@ def word_document_frequency(docs: DataFrame, keys: Sequence[str], text_col: str
     )
 
 
+def document_keywords(docs: DataFrame, keys: Sequence[str], n: int = 5, text_col: str = "text") -> DataFrame:
+    """Per document, its ``n`` words of largest tf-idf weight, ties by word.
+
+    The weight is ``f * ln((N + 1) / (d + 1))`` for a word that occurs ``f``
+    times in the document and in ``d`` of all ``N`` documents.
+    """
+    per_doc = doc_word_counts(docs, keys, text_col, "whitespace", True)
+    spread = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("_docs"))
+    total = docs.select(F.count(F.lit(1))).scalar()
+    weight = F.col("n") * F.ln((total + 1) / (F.col("_docs") + 1))
+    weighted = skew_split_join(per_doc, spread, "word", "_docs").withColumn("weight", weight)
+    order = Window.partitionBy(*keys).orderBy(F.desc("weight"), "word")
+    ranked = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(*keys, "rank", "word", "weight")
+
+
 def line_profile(docs: DataFrame, group_col: str = "file_name", text_col: str = "text") -> DataFrame:
     """Per group: lines, blank lines, white-space tokens, distinct lines, longest line."""
     text = F.col(text_col)

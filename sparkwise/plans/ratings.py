@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwise.operators import ratings as R
+from sparkwise.operators.reviews import distinct_reviews
 from sparkwise.plans.common import output_path, report, write_table
 from sparkwise.sources import ratings as S
 from sparkwise.sources.tables import read_table
@@ -40,6 +41,33 @@ def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rating_line_rejects(_lines(spark, data_dir))
 
 
+def rating_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per export file and reason, beside all lines of the file."""
+    counts = S.classify_rating_lines(_lines(spark, data_dir)).groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_rejected")
+    )
+    n_lines = F.sum("n_rejected").over(Window.partitionBy("file_name"))
+    return counts.withColumn("n_lines", n_lines).where(F.col("reason").isNotNull())
+
+
+def product_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ratings in the feed beside its scores in the wide reviews."""
+    feed = _reviews(spark, data_dir).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_feed"), F.avg("rating").alias("mean_rating")
+    )
+    reviews = distinct_reviews(read_table(spark, data_dir, "product_reviews"), ["review_id", "product_id", "score"])
+    wide = reviews.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_wide"), F.avg("score").alias("mean_score")
+    )
+    return feed.join(wide, "product_id", "full").select(
+        "product_id",
+        F.coalesce("n_feed", F.lit(0)).cast("bigint").alias("n_feed"),
+        "mean_rating",
+        F.coalesce("n_wide", F.lit(0)).cast("bigint").alias("n_wide"),
+        "mean_score",
+    )
+
+
 def ingest_rating_feed(
     spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str
 ) -> DataFrame:
@@ -218,6 +246,23 @@ RATING_LINE_REJECTS_SQL = (
     _PARSED_FEED_SQL + "SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL"
 )
 
+RATING_REJECT_SUMMARY_SQL = _PARSED_FEED_SQL + """
+SELECT file_name, reason, count(*) AS n_rejected, any_value(n_lines) AS n_lines
+FROM classified JOIN (SELECT file_name, count(*) AS n_lines FROM rating_lines GROUP BY file_name) USING (file_name)
+WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
+PRODUCT_SOURCE_COMPARISON_SQL = _PARSED_FEED_SQL + """
+, feed AS (SELECT product_id, count(*) AS n, avg(rating) AS mean FROM reviews GROUP BY product_id),
+wide AS (
+  SELECT product_id, count(*) AS n, avg(score) AS mean
+  FROM (SELECT DISTINCT review_id, product_id, score FROM product_reviews) GROUP BY product_id
+)
+SELECT coalesce(feed.product_id, wide.product_id) AS product_id, coalesce(feed.n, 0) AS n_feed,
+       feed.mean AS mean_rating, coalesce(wide.n, 0) AS n_wide, wide.mean AS mean_score
+FROM feed FULL JOIN wide ON feed.product_id = wide.product_id
+"""
+
 USER_MEAN_RATING_SQL = (
     _PARSED_FEED_SQL
     + "SELECT user_id, count(*) AS n_reviews, avg(rating) AS mean_rating FROM reviews GROUP BY user_id"

@@ -9,8 +9,6 @@ empty tokens) for the token-stream family.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from sparkwise.operators import text as X
 from sparkwise.operators.reviews import distinct_reviews
 from sparkwise.sources.tables import read_table
 
-log = logging.getLogger("sparkwise")
-
 CORPUS = "corpus_lines"
 KEYS = ["file_name", "line_no"]
 CORPUS_ORDER = ["file_name", "line_no", "pos"]
@@ -59,12 +55,11 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def leading_stopword_removal(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Use the corpus's first ``n`` tokens as stop words and drop all their occurrences.
 
-    The stop list is at most ``n`` rows; it is logged and broadcast into an
-    anti join with the token stream.
+    The stop words are printed.
     """
     tokens = _tokens(spark, data_dir)
-    stop = X.leading_tokens(tokens, n, CORPUS_ORDER)
-    log.info("leading stop words: %s", [r.word for r in stop.collect()])
+    stop = [r.word for r in X.leading_tokens(tokens, n, CORPUS_ORDER).collect()]
+    print("Stop words:", *stop)
     return X.remove_words(tokens, stop)
 
 
@@ -135,6 +130,11 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_document_frequency(_corpus(spark, data_dir), KEYS)
 
 
+def document_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per corpus line, the words that are frequent in it and rare in the corpus."""
+    return X.document_keywords(_corpus(spark, data_dir), KEYS, n)
+
+
 def approx_distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the lower-cased vocabulary size."""
     return X.approx_distinct_words(_corpus(spark, data_dir))
@@ -212,6 +212,18 @@ FROM (SELECT word, count(*) AS n FROM occ GROUP BY word) ORDER BY n DESC, word L
 WORD_DOCUMENT_FREQUENCY_SQL = _WS_TOKENS_SQL + """
 SELECT word, count(DISTINCT (file_name, line_no)) AS n_docs, count(*) AS n FROM occ GROUP BY word
 """
+DOCUMENT_KEYWORDS_SQL = _WS_TOKENS_SQL + """
+, tf AS (SELECT file_name, line_no, word, count(*) AS f FROM occ GROUP BY ALL),
+df AS (SELECT word, count(*) AS d FROM tf GROUP BY word),
+weighted AS (
+  SELECT file_name, line_no, word, f * ln(((SELECT count(*) FROM corpus_lines) + 1) / (d + 1)) AS weight
+  FROM tf JOIN df USING (word)
+)
+SELECT file_name, line_no,
+       CAST(row_number() OVER (PARTITION BY file_name, line_no ORDER BY weight DESC, word) AS INTEGER) AS rank,
+       word, weight
+FROM weighted QUALIFY rank <= 5
+"""
 CORPUS_LINE_PROFILE_SQL = _WS_TOKENS_SQL + r"""
 SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (WHERE regexp_full_match(text, '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')) AS n_blank,

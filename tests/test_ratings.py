@@ -10,6 +10,8 @@ ORACLE_QUERIES = [
     "parse_rating_lines",
     "rating_line_rejects",
     "rating_feed_ingest",
+    "rating_reject_summary",
+    "product_source_comparison",
     "dataset_size",
     "user_mean_rating",
     "normalize_ratings",

@@ -21,6 +21,7 @@ ORACLE_QUERIES = [
     "top_words",
     "word_document_frequency",
     "corpus_line_profile",
+    "document_keywords",
     "review_word_count",
 ]
 
@@ -87,6 +88,12 @@ def test_stop_words_keep_positions(spark):
     assert [(r.line_no, r.pos, r.word) for r in rows] == [(1, 1, "cat"), (1, 3, "the,"), (1, 4, "hat"), (2, 1, "dog")]
 
 
+def test_leading_stop_words_are_shown(spark, small_dir, capsys):
+    P.leading_stopword_removal(spark, small_dir)
+    words = [r.word for r in P.leading_stopwords(spark, small_dir).orderBy(*P.CORPUS_ORDER).collect()]
+    assert f"Stop words: {' '.join(words)}\n" in capsys.readouterr().out
+
+
 def test_heavy_hitters_against_exact_counts(spark):
     # a skewed stream: word i occurs 2000 // (i + 1) times
     words = [f"w{i}" for i in range(400) for _ in range(2000 // (i + 1))]
