@@ -10,7 +10,7 @@ Jaccard similarity of ``MIN_SIMILARITY`` or more.  Steps:
 2. Lines with equal sets collapse into their first occurrence.
 3. Similar sets must share a word of their prefixes, the first
    ``n - ceil(s * n) + 1`` words.  Candidates meet on such a word and pass the
-   length filter, the positional filter and a bound from 128 parity bits.
+   length filter, the positional filter and a bound from up to 128 parity bits.
 4. Word sets of the candidates are compared in full.
 
 Lines of a large near-copy group all resemble the group's first line, so a line
@@ -26,7 +26,6 @@ first stays.  Rows that share a doc_id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +38,13 @@ from sparkwise.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
 # Slots of the word counts: their number is fixed, so the counts always fit a broadcast.
-COUNT_SLOTS = 1 << 18
+SLOT_BITS = 22
+COUNT_SLOTS = 1 << SLOT_BITS
 # Parity bits tell unlike sets apart while a match may differ in no more words than this.
 MAX_TELLING_DIFFERENCE = 48
+# Lines of so few words do with 64 parity bits (``bits_a``, of all words); in longer ones ``bits_b``,
+# of half of the words, splits them into 128.
+FEW_WORDS = 48
 # A line follows its group's first if the bits show at most this share of the words that may differ.
 CLEARLY_ALIKE = 0.8
 
@@ -55,15 +58,75 @@ ROW = ["word_pos", "doc_id", "n_line", "bits_a", "bits_b"]
 PAIRS = "later_doc long, later_line int, doc_id long, line_no int, led boolean"
 PAIR_KEY = ["later_doc", "later_line", "doc_id", "line_no"]
 LOW = np.uint64(0xFFFFFFFF)
-# Rows that one step of the Python workers handles at once.
-WORDS_A_BATCH = 200_000
+# Bytes of text and pairs that one step of the Python workers handles at once.
+CHUNK_BYTES = 1 << 17
 PAIRS_A_BATCH = 2_000_000
 # Hash slots that tell which lines are in a candidate pair: a fixed number, so they always fit a broadcast.
 LINE_SLOTS = 1 << 21
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.uint64, len(words))
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    x = (codes ^ (codes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
+def _letter_codes() -> np.ndarray:
+    """A number for each byte: zero for white space, the same for a capital and its small letter."""
+    codes = _mixed(np.arange(1, 257, dtype=np.uint64))
+    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    codes[list(b" \t\n\v\f\r")] = 0
+    return codes
+
+
+LETTER_CODES = _letter_codes()
+# An odd number and its inverse modulo 2**64, for a polynomial hash that does not depend on a word's place.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.multiply.accumulate(np.full(n, x, np.uint64)) for x in (BASE, INVERSE))
+
+
+# Enough for most chunks; a longer text gets its own.
+POWERS = _powers(2 * CHUNK_BYTES)
+
+
+def word_hashes(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts in the bytes ``data``, and its 32-bit hash.
+
+    ``texts`` says where each text starts: no word goes on into the next text.
+    """
+    codes = LETTER_CODES.take(data)
+    inside = codes != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    texts = texts[texts < len(data)]
+    begins[texts] = inside[texts]
+    starts = np.flatnonzero(begins)
+    if len(starts) == 0:
+        return starts, np.zeros(0, np.uint64)
+    powers, inverses = POWERS if len(data) <= len(POWERS[0]) else _powers(len(data))
+    codes *= powers[: len(data)]
+    sums = np.add.reduceat(codes, starts) * inverses[starts]
+    return starts, _mixed(sums) & LOW
+
+
+def text_chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of texts of about ``CHUNK_BYTES``: their rows, their bytes and the start of each text."""
+    texts = batch.column(column)
+    if len(texts) == 0 or texts.buffers()[2] is None:
+        return
+    wide = pa.types.is_large_binary(texts.type)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)
+    offsets = offsets[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + CHUNK_BYTES, "right")) - 1)
+        yield slice(low, high), data[offsets[low] : offsets[high]], offsets[low:high] - offsets[low]
+        low = high
 
 
 def word_slot_counts(docs: DataFrame) -> np.ndarray:
@@ -72,9 +135,9 @@ def word_slot_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                hashes = _word_hashes(text.as_py().lower().split())
-                np.add.at(counts, hashes % COUNT_SLOTS, 1)
+            for _, data, texts in text_chunks(batch, 0):
+                _, hashes = word_hashes(data, texts)
+                np.add.at(counts, (hashes % COUNT_SLOTS).view(np.int64), 1)
         slots = np.nonzero(counts)[0]
         yield pa.RecordBatch.from_arrays(
             [pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"]
@@ -87,82 +150,88 @@ def word_slot_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _mixed(codes: np.ndarray) -> np.ndarray:
-    x = (codes ^ (codes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
+class RarityCodes:
+    """Turns word hashes into codes of the same 32 bits that sort by rarity.
+
+    The upper bits are the rank of the word's slot, which stands for the lower bits of the hash.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.ranks = np.empty(COUNT_SLOTS, np.uint32)
+        self.ranks[np.argsort(counts, kind="stable")] = np.arange(COUNT_SLOTS, dtype=np.uint32)
+        # Words with lower codes occur once in the corpus.
+        self.first_shared = int(np.count_nonzero(counts <= 1)) << (32 - SLOT_BITS)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        ranks = self.ranks[hashes % COUNT_SLOTS].astype(np.uint64)
+        return ranks << np.uint64(32 - SLOT_BITS) | hashes >> np.uint64(SLOT_BITS)
+
+
+def _lines_of(data: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines that hold a word: the index of their text, their number in it, and how many words they have."""
+    newlines = np.flatnonzero(data == ord("\n"))
+    begins = np.unique(np.concatenate([texts, newlines + 1]))
+    sizes = np.diff(np.searchsorted(starts, begins), append=len(starts))
+    begins, sizes = begins[sizes > 0], sizes[sizes > 0]
+    text = np.searchsorted(texts, begins, "right") - 1
+    numbers = np.searchsorted(newlines, begins) - np.searchsorted(newlines, texts[text])
+    return text, numbers, sizes
 
 
 def _line_table(
-    docs: np.ndarray, ids: np.ndarray, numbers: np.ndarray, sizes: np.ndarray, codes: np.ndarray
+    docs: np.ndarray, ids: np.ndarray, numbers: np.ndarray, sizes: np.ndarray, codes: np.ndarray, first_shared: int
 ) -> pa.RecordBatch:
     """Sets of many lines at once: ``codes`` holds their words one line after the other."""
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((codes, line))
-    codes, line = codes[order], line[order]
+    sorted_words = np.sort(np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | codes)
     first = np.ones(len(codes), bool)
-    first[1:] = (codes[1:] != codes[:-1]) | (line[1:] != line[:-1])
-    codes, line = codes[first], line[first]
-    starts = np.searchsorted(line, np.arange(len(sizes)))
-    mixed = _mixed(codes & LOW)
+    first[1:] = sorted_words[1:] != sorted_words[:-1]
+    sorted_words = sorted_words[first]
+    codes = sorted_words & LOW
+    ends = np.append(0, np.cumsum(np.bincount((sorted_words >> np.uint64(32)).astype(np.int64)))).astype(np.int32)
+    starts = ends[:-1]
+    mixed = _mixed(codes)
     keys = np.add.reduceat(mixed, starts)
     again = np.zeros(len(sizes), bool)
     by_key = np.lexsort((numbers, keys, docs))
     again[by_key[1:]] = (keys[by_key[1:]] == keys[by_key[:-1]]) & (
         docs[by_key[1:]] == docs[by_key[:-1]]
     )
-    bit, zero = np.uint64(1) << (mixed & np.uint64(63)), np.uint64(0)
-    upper = (mixed >> np.uint64(6)) & np.uint64(1) == 1
-    once = (codes >> np.uint64(32) <= 1).astype(np.int32)
-    ends = np.append(starts, len(codes)).astype(np.int32)
+    bit = np.uint64(1) << (mixed & np.uint64(63))
+    # All ones for half of the words, zero for the others.
+    half = np.uint64(0) - (mixed >> np.uint64(6) & np.uint64(1))
+    bits_b = np.bitwise_xor.reduceat(bit & half, starts)
+    bits_b[np.diff(ends) <= FEW_WORDS] = 0
+    once = (codes < first_shared).astype(np.int32)
     columns = {
         "doc_id": pa.array(ids),
         "line_no": pa.array(numbers.astype(np.int32)),
         "again": pa.array(again),
         "set_key": pa.array(keys.view(np.int64)),
         "n": pa.array(np.diff(ends)),
-        "bits_a": pa.array(np.bitwise_xor.reduceat(np.where(upper, zero, bit), starts).view(np.int64)),
-        "bits_b": pa.array(np.bitwise_xor.reduceat(np.where(upper, bit, zero), starts).view(np.int64)),
+        "bits_a": pa.array(np.bitwise_xor.reduceat(bit, starts).view(np.int64)),
+        "bits_b": pa.array(bits_b.view(np.int64)),
         "unique_words": pa.array(np.add.reduceat(once, starts).astype(np.int32)),
-        "words": pa.ListArray.from_arrays(
-            pa.array(ends), pa.array((codes & LOW).astype(np.uint32).view(np.int32))
-        ),
+        "words": pa.ListArray.from_arrays(pa.array(ends), pa.array(codes.astype(np.uint32).view(np.int32))),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def word_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per line with a word: its word hashes, rarest first, and their summary.
+    """One row per line with a word: its words as codes, rarest first, and their summary.
 
     ``again`` marks lines whose set has come before in the same text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1))
+    shared = docs.sparkSession.sparkContext.broadcast(RarityCodes(counts))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value.astype(np.uint64)
-        docs, ids, numbers, sizes, words = [], [], [], [], []
-
-        def flush() -> pa.RecordBatch:
-            hashes = _word_hashes(words)
-            codes = counts[hashes % COUNT_SLOTS] << np.uint64(32) | hashes
-            table = _line_table(*(np.array(x, np.int64) for x in (docs, ids, numbers, sizes)), codes)
-            for kept in (docs, ids, numbers, sizes, words):
-                kept.clear()
-            return table
-
+        rarity = shared.value
         for batch in batches:
-            for k, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                for number, line in enumerate(text.as_py().lower().split(b"\n")):
-                    if found := line.split():
-                        docs.append(k)
-                        ids.append(doc_id)
-                        numbers.append(number)
-                        sizes.append(len(found))
-                        words += found
-                if len(words) >= WORDS_A_BATCH:
-                    yield flush()
-            if words:
-                yield flush()
+            for rows, data, texts in text_chunks(batch, 1):
+                starts, hashes = word_hashes(data, texts)
+                if len(starts):
+                    text, numbers, sizes = _lines_of(data, texts, starts)
+                    ids = batch.column(0).to_numpy()[rows][text]
+                    yield _line_table(text, ids, numbers, sizes, rarity.of(hashes), rarity.first_shared)
 
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary")
@@ -197,15 +266,20 @@ class _Rows:
         """Length, positional and parity-bit filters; also who is clearly alike."""
         n, m, i, j = self.n[a], self.n[b], self.pos[a], self.pos[b]
         needed = _needed(n + m, self.similarity)
-        may_differ = n + m - 2 * needed
-        fits = np.minimum(n, m) >= self.similarity * np.maximum(n, m) - 1e-9
         # Words before the shared one may be common too; those after it are at most the shorter rest.
-        fits &= np.minimum(i, j) + np.minimum(n - i, m - j) >= needed
-        differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b]).astype(np.int64)
-        differ += np.bitwise_count(self.bits_b[a] ^ self.bits_b[b])
-        fits &= differ <= may_differ
-        clearly = (may_differ <= MAX_TELLING_DIFFERENCE) & (differ <= CLEARLY_ALIKE * may_differ)
-        return fits, fits & clearly
+        fits = np.minimum(i, j) + np.minimum(n - i, m - j) >= needed
+        fits &= np.minimum(n, m) >= self.similarity * np.maximum(n, m) - 1e-9
+        # Few pairs are left for the bits.
+        at = np.flatnonzero(fits)
+        a, b, may_differ = a[at], b[at], (n + m - 2 * needed)[at]
+        half = self.bits_b[a] ^ self.bits_b[b]
+        half[np.minimum(self.n[a], self.n[b]) <= FEW_WORDS] = 0
+        differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64)
+        differ += np.bitwise_count(half)
+        fits[at] = differ <= may_differ
+        clearly = np.zeros(len(fits), bool)
+        clearly[at] = (may_differ <= MAX_TELLING_DIFFERENCE) & (differ <= CLEARLY_ALIKE * may_differ)
+        return fits, clearly
 
     def pairs(self, a: np.ndarray, b: np.ndarray, led: bool) -> pa.RecordBatch:
         arrays = [self.doc_id[a], self.line_no[a], self.doc_id[b], self.line_no[b], np.full(len(a), led)]
