@@ -10,10 +10,9 @@ population variance ``v_j``::
     D(p, j) = sum_{q in S_j} ||p - q||^2 = m_j * (||p - mu_j||^2 + v_j)
 
 so the sum over a cluster needs only the cluster's moments.  The moments of all
-clusters of a file are one small row (``k`` entries of ``d`` numbers); it
-travels as a literal when small, else through a size-checked broadcast, and
-every point is scored by a projection, with no pairwise join and no shuffle of
-the points.
+clusters of a file are one row (``k`` entries of ``d`` numbers), written once and
+joined to the file's points, which are then scored by a projection: there is no
+pairwise join.
 """
 
 from __future__ import annotations
@@ -25,25 +24,13 @@ from pyspark.sql import functions as F
 
 from sparkwise.functions.random import hash_uniform
 from sparkwise.functions.vectors import squared_distance
-from sparkwise.operators.joins import (
-    bounded_broadcast,
-    collect_bounded,
-    key_text,
-    key_text_value,
-    literal_lookup,
-)
+from sparkwise.operators.joins import materialize
 
 FILE = "file_name"
-MAX_BROADCAST_CLUSTERS = 200_000
 # Columns that identify one clustering: the file, plus k when several
 # clusterings of the same file are scored together.
 Group = tuple[str, ...] | list[str]
 DEFAULT_GROUP: Group = (FILE,)
-# Per-cluster counts of at most this many clusters become literal lookups (one
-# job, no join); larger summaries are joined through a size-checked broadcast.
-MAX_LITERAL_CLUSTERS = 2000
-MAX_LITERAL_COORDS = 200_000
-CLUSTER_ENTRIES = "array<struct<cluster:int,n:bigint,m:bigint,mu:array<double>,v:double,w:double>>"
 
 
 def cluster_sizes(points: DataFrame, group: Group = DEFAULT_GROUP) -> DataFrame:
@@ -65,16 +52,8 @@ def sample_per_cluster(
     target).  Returns the input columns plus ``_u``.
     """
     target = t if isinstance(t, Column) else F.lit(float(t))
-    sizes = cluster_sizes(points, group)
-    rows = collect_bounded(sizes, MAX_LITERAL_CLUSTERS)
-    if rows is not None:
-        lookup = {key_text_value(*[r[g] for g in group], r["cluster"]): r["n"] for r in rows}
-        joined = _with_uniform(points, seed).withColumn(
-            "n", literal_lookup(lookup, key_text(*group, "cluster"), "bigint")
-        )
-    else:
-        sizes, _ = bounded_broadcast(sizes, MAX_BROADCAST_CLUSTERS)
-        joined = _with_uniform(points, seed).join(sizes, [*group, "cluster"], "inner")
+    sizes = materialize(cluster_sizes(points, group))
+    joined = _with_uniform(points, seed).join(sizes, [*group, "cluster"])
     keep = F.col("_u") < F.least(target / F.col("n"), F.lit(1.0))
     return joined.where(keep).drop("n")
 
@@ -104,14 +83,7 @@ def sample_per_cluster_capped(
     only the sampled points, whose expected count per cluster is at most ``t``.
     """
     if t is None:
-        caps = per_file_cap(points, m)
-        rows = collect_bounded(caps, MAX_LITERAL_CLUSTERS)
-        if rows is not None:
-            lookup = {r[FILE]: r["_t"] for r in rows}
-            staged = points.withColumn("_t", literal_lookup(lookup, F.col(FILE), "int"))
-        else:
-            caps, _ = bounded_broadcast(caps, MAX_BROADCAST_CLUSTERS)
-            staged = points.join(caps, FILE, "inner")
+        staged = points.join(materialize(per_file_cap(points, m)), FILE)
     else:
         staged = points.withColumn("_t", t if isinstance(t, Column) else F.lit(int(t)))
     target = F.col("_t")
@@ -162,44 +134,6 @@ def cluster_rows(
     )
 
 
-def _clusters_literal(rows: DataFrame, group: Group) -> Column | None:
-    """The per-cluster summary as a literal map from group key to its cluster entries.
-
-    Used when the summary has at most ``MAX_LITERAL_CLUSTERS`` clusters and
-    ``MAX_LITERAL_COORDS`` mean coordinates; the map is constant-folded into
-    one literal, so attaching it is a projection with no join.
-    """
-    collected = collect_bounded(rows, MAX_LITERAL_CLUSTERS)
-    if collected is None or sum(len(r["mu"] or []) for r in collected) > MAX_LITERAL_COORDS:
-        return None
-    by_group: dict[str, list] = {}
-    for r in collected:
-        by_group.setdefault(key_text_value(*[r[g] for g in group]), []).append(r)
-    pairs = []
-    for key, entries in sorted(by_group.items()):
-        pairs.append(F.lit(key))
-        pairs.append(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(r["cluster"]).cast("int").alias("cluster"),
-                        F.lit(r["n"]).cast("bigint").alias("n"),
-                        F.lit(r["m"]).cast("bigint").alias("m"),
-                        (F.lit([float(x) for x in r["mu"]]) if r["mu"] is not None else F.lit(None))
-                        .cast("array<double>")
-                        .alias("mu"),
-                        F.lit(r["v"]).cast("double").alias("v"),
-                        F.lit(r["w"]).cast("double").alias("w"),
-                    )
-                    for r in sorted(entries, key=lambda e: e["cluster"])
-                ]
-            )
-        )
-    if not pairs:
-        return F.lit(None).cast(CLUSTER_ENTRIES)
-    return F.element_at(F.create_map(*pairs), key_text(*group))
-
-
 def attach_clusters(
     points: DataFrame,
     sizes: DataFrame,
@@ -212,20 +146,13 @@ def attach_clusters(
     ``sizes`` lists every cluster with points (``n``); ``sample`` supplies the
     moments (an unsampled cluster has ``m = 0``); ``w`` is the expected sample
     size ``min(t, n)`` when ``t`` is given (a number or a column of ``sizes``),
-    else null.  Small summaries travel as a literal; larger ones are grouped
-    per file and joined through a size-checked broadcast.
+    else null.
     """
     rows = cluster_rows(sizes, sample, t, group)
-    literal = _clusters_literal(rows, group)
-    if literal is not None:
-        return points.withColumn("_clusters", literal).where(F.col("_clusters").isNotNull())
-    rows, n_clusters = bounded_broadcast(rows, MAX_BROADCAST_CLUSTERS)
     per_file = rows.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "n", "m", "mu", "v", "w"))).alias("_clusters")
     )
-    if n_clusters <= MAX_BROADCAST_CLUSTERS:
-        per_file = F.broadcast(per_file)
-    return points.join(per_file, list(group), "inner")
+    return points.join(materialize(per_file), list(group))
 
 
 def _distance_sum(e: Column) -> Column:

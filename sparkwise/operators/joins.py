@@ -1,12 +1,9 @@
-"""Join helpers that keep broadcasts bounded and split hot keys.
+"""Joins of per-key summaries back to large tables.
 
-Two situations recur in these jobs:
-
-* A *summary* table (one row per file, per cluster, per product...) is joined
-  back to a large table.  Summaries are usually tiny, but their row count comes
-  from the data, so ``bounded_broadcast`` materialises the summary once in the
-  shared checkpoint folder, counts it, and only hints a broadcast when the
-  count is under a limit.  Beyond the limit the join stays a shuffle join.
+* A *summary* (one row per file, per cluster, per product...) is written once with
+  ``materialize`` and joined as a table.  Spark then knows its size in bytes and
+  broadcasts it if it is small; else it is a shuffle join, whose large partitions
+  adaptive execution splits.
 * A per-key statistic is joined back to the rows it was computed from, and one
   key may own a large share of all rows (a heavy user, a hot product).
   ``skew_split_join`` finds the keys that own at least ``hot_share`` of the
@@ -17,13 +14,11 @@ Two situations recur in these jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwise.session import work_path
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a table in the shared scratch folder and read it back.
@@ -34,21 +29,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = work_path(df.sparkSession, "scratch", unique=True)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def bounded_broadcast(
-    summary: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> tuple[DataFrame, int]:
-    """Materialise ``summary`` and hint a broadcast only when it has at most ``max_rows`` rows.
-
-    Returns the (possibly hinted) frame and its row count.
-    """
-    summary = materialize(summary)
-    n = summary.count()
-    if n <= max_rows:
-        return F.broadcast(summary), n
-    return summary, n
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def skew_split_join(
@@ -95,33 +76,3 @@ def skew_split_join(
         *rows.columns,
         *[F.coalesce(F.col(f"__hot_{c}"), F.col(f"__cold_{c}")).alias(c) for c in stat_cols],
     )
-
-
-def collect_bounded(summary: DataFrame, max_rows: int):
-    """The rows of a small summary, or ``None`` when it has more than ``max_rows``.
-
-    One job computes the summary and returns at most ``max_rows + 1`` rows,
-    so the driver never receives more than the bound.
-    """
-    rows = summary.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def key_text(*cols) -> Column:
-    """A string key from several columns (for literal lookups keyed by several columns)."""
-    return F.concat_ws("\u0001", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in cols])
-
-
-def key_text_value(*values) -> str:
-    return "\u0001".join(str(v) for v in values)
-
-
-def literal_lookup(mapping: dict, key: Column, value_type: str) -> Column:
-    """Look ``key`` up in a literal map built from a small Python dict (null when absent)."""
-    if not mapping:
-        return F.lit(None).cast(value_type)
-    pairs = []
-    for k, v in mapping.items():
-        pairs.append(F.lit(k))
-        pairs.append(F.lit(v).cast(value_type))
-    return F.element_at(F.create_map(*pairs), key)

@@ -1,22 +1,14 @@
 """k-means per point file: a deterministic Lloyd's algorithm and MLlib's k-means||.
 
-A *model* is one clustering, identified by the model-key columns: the file
-name, plus ``k`` when several values of k are fitted together (the points are
-then repeated once per k with ``explode``, so one pass over the data serves
-every k).
-
-Lloyd's rounds run as Spark jobs over the (persisted) points: the current
-centres of every model - ``models x k x d`` numbers, bounded by the
-parameters - travel with the tasks as a literal map, each point is assigned to
-its nearest centre by a projection (no join, no broadcast job), and the new
-centres are a grouped mean with map-side partial aggregation.  Only the
-centres travel to the driver between rounds, which also keeps every round's
-plan shallow.
-
-The deterministic start takes, per file, the first ``k`` points in line order
-whose coordinates differ from those already taken.  It is found from a
-per-file top-``n`` by line number (a partial group limit, no full sort),
-widening ``n`` only when the leading lines hold too many repeats.
+A *model* is one clustering, identified by the model keys: the file name, plus
+``k`` when several values of k are fitted together (the points are then repeated
+once per k with ``explode``, so one pass over the data serves every k).
+
+Centres are a table with one row per model: the model keys and
+``centers ARRAY<ARRAY<DOUBLE>>``.  Every Lloyd round joins it to the points,
+assigns each point to its nearest centre by a projection, takes the new centres
+as grouped means and writes the next table, so all files are fitted in the same
+passes, no centre travels to the driver, and every round's plan stays shallow.
 """
 
 from __future__ import annotations
@@ -29,107 +21,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwise.functions.vectors import nearest_distance, nearest_index
+from sparkwise.operators.joins import materialize
 
 FILE = "file_name"
-# model key (a tuple of model-key values) -> list of centres
-Centers = dict[tuple, list[list[float]]]
 
 
-def _leading_rows(points: DataFrame, n: int) -> dict[str, list[tuple[int, list[float]]]]:
-    w = Window.partitionBy(FILE).orderBy("line_no")
-    rows = (
-        points.select(FILE, "line_no", "features")
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= n)
-        .collect()
-    )
-    out: dict[str, list[tuple[int, list[float]]]] = {}
-    for r in rows:
-        out.setdefault(r[FILE], []).append((r["line_no"], list(r["features"])))
-    return {f: sorted(v) for f, v in out.items()}
-
-
-def first_distinct_points(points: DataFrame, k: int) -> dict[str, list[list[float]]]:
-    """Per file, the first ``k`` distinct coordinate arrays in line order.
+def first_distinct_centers(points: DataFrame, ks: int | Sequence[int]) -> DataFrame:
+    """Deterministic starts: each file's first k points in line order that differ in coordinates.
 
-    Raises ``ValueError`` for a file with fewer than ``k`` distinct points.
+    With a single ``k`` there is one model per file; with a list, one per file
+    and k.  A file with fewer than k distinct points is an error.
     """
-    sizes = {r[FILE]: r["n"] for r in points.groupBy(FILE).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = 4 * k
-    while True:
-        leading = _leading_rows(points, n)
-        found: dict[str, list[list[float]]] = {}
-        short = []
-        for f, rows in leading.items():
-            taken: list[list[float]] = []
-            for _, coords in rows:
-                if coords not in taken:
-                    taken.append(coords)
-                    if len(taken) == k:
-                        break
-            if len(taken) == k:
-                found[f] = taken
-            elif len(rows) >= sizes[f]:
-                raise ValueError(f"{f}: fewer than {k} distinct points")
-            else:
-                short.append(f)
-        if not short:
-            return found
-        n *= 2
-
-
-def first_distinct_centers(points: DataFrame, ks: int | Sequence[int]) -> Centers:
-    """Deterministic starts: for every file and every k, its first k distinct points.
-
-    With a single ``k`` the model key is ``(file_name,)``; with a list it is
-    ``(file_name, k)``.
-    """
-    if isinstance(ks, int):
-        return {(f, ): c for f, c in first_distinct_points(points, ks).items()}
-    firsts = first_distinct_points(points, max(ks))
-    return {(f, k): c[:k] for f, c in firsts.items() for k in ks}
-
-
-def model_keys(centers: Centers) -> list[str]:
-    width = len(next(iter(centers)))
-    return [FILE] if width == 1 else [FILE, "k"]
-
-
-def centers_frame(spark, centers: Centers) -> DataFrame:
-    """The centres as one row per model: model keys and ``centers ARRAY<ARRAY<DOUBLE>>``."""
-    keys = model_keys(centers)
-    ddl = ", ".join([f"{FILE} string"] + (["k int"] if len(keys) == 2 else []) + ["centers array<array<double>>"])
-    return spark.createDataFrame(
-        [(*key, [[float(x) for x in c] for c in cs]) for key, cs in sorted(centers.items())], ddl
-    )
-
-
-def _model_id(keys: list[str]):
-    return F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
+    most = ks if isinstance(ks, int) else max(ks)
+    distinct = points.groupBy(FILE, "features").agg(F.min("line_no").alias("line_no"))
+    in_order = Window.partitionBy(FILE).orderBy("line_no")
+    first = distinct.withColumn("_r", F.row_number().over(in_order)).where(F.col("_r") <= most)
+    listed = first.groupBy(FILE).agg(F.sort_array(F.collect_list(F.struct("line_no", "features"))).alias("_first"))
+    too_few = F.raise_error(F.concat(FILE, F.lit(f": fewer than {most} distinct points")))
+    centers = F.when(F.size("_first") >= most, F.col("_first.features")).otherwise(too_few)
+    starts = listed.select(FILE, centers.alias("centers"))
+    if not isinstance(ks, int):
+        starts = with_k(starts, ks).select(FILE, "k", F.slice("centers", 1, F.col("k")).alias("centers"))
+    return materialize(starts)
 
 
-def centers_literal(centers: Centers):
-    """The centres as a literal map from model id to ``ARRAY<ARRAY<DOUBLE>>``.
-
-    Its size is ``models x k x d`` numbers, fixed by the parameters, so it
-    travels inside the task closure: no broadcast job and no join per round.
-    """
-    pairs = []
-    for key, cs in sorted(centers.items()):
-        pairs.append(F.lit("\u0001".join(str(v) for v in key)))
-        pairs.append(F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cs]))
-    return F.create_map(*pairs)
+def model_keys(centers: DataFrame) -> list[str]:
+    return [c for c in centers.columns if c != "centers"]
 
 
-def with_centers(points: DataFrame, centers: Centers) -> DataFrame:
+def with_centers(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Attach each point's model centres as column ``centers``; points of unknown models are dropped."""
-    keys = model_keys(centers)
-    return points.withColumn("centers", F.element_at(centers_literal(centers), _model_id(keys))).where(
-        F.col("centers").isNotNull()
-    )
+    return points.join(centers, model_keys(centers))
 
 
-def assign(points: DataFrame, centers: Centers) -> DataFrame:
+def assign(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Label every point with its nearest centre of its model (ties to the lower index).
 
     Points of models without centres are dropped.
@@ -139,22 +64,23 @@ def assign(points: DataFrame, centers: Centers) -> DataFrame:
     ).drop("centers")
 
 
-def _centroid_stats(assigned: DataFrame, keys: list[str]) -> DataFrame:
-    summary = Summarizer.metrics("count", "mean")
-    return assigned.groupBy(*keys, "cluster").agg(
-        summary.summary(array_to_vector(F.col("features"))).alias("_s")
-    ).select(*keys, "cluster", F.col("_s.count").alias("n"), vector_to_array(F.col("_s.mean")).alias("mean"))
+def _moved_centers(assigned: DataFrame, keys: list[str]) -> DataFrame:
+    """Per model, a map from each cluster with points to their mean."""
+    mean = Summarizer.mean(array_to_vector(F.col("features")))
+    means = assigned.groupBy(*keys, "cluster").agg(vector_to_array(mean).alias("mean"))
+    return means.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("moved")
+    )
 
 
-def lloyd(points: DataFrame, centers: Centers, rounds: int) -> Centers:
+def lloyd(points: DataFrame, centers: DataFrame, rounds: int) -> DataFrame:
     """Run ``rounds`` Lloyd rounds for every model; a centre with no points stays."""
     keys = model_keys(centers)
-    current = {key: [list(c) for c in cs] for key, cs in centers.items()}
     for _ in range(rounds):
-        for row in _centroid_stats(assign(points, current), keys).collect():
-            if row["n"] > 0:
-                current[tuple(row[k] for k in keys)][row["cluster"]] = list(row["mean"])
-    return current
+        moved = _moved_centers(assign(points, centers), keys)
+        now = F.transform("centers", lambda c, i: F.coalesce(F.element_at("moved", i), c))
+        centers = materialize(centers.join(moved, keys, "left").select(*keys, now.alias("centers")))
+    return centers
 
 
 def with_k(points: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -162,31 +88,27 @@ def with_k(points: DataFrame, ks: Sequence[int]) -> DataFrame:
     return points.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
 
 
-def fit_lloyd(points: DataFrame, k: int, rounds: int) -> Centers:
+def fit_lloyd(points: DataFrame, k: int, rounds: int) -> DataFrame:
     """Deterministic k-means per file: first-distinct start, then ``rounds`` Lloyd rounds."""
     return lloyd(points, first_distinct_centers(points, k), rounds)
 
 
-def fit_lloyd_many(points: DataFrame, ks: Sequence[int], rounds: int) -> Centers:
+def fit_lloyd_many(points: DataFrame, ks: Sequence[int], rounds: int) -> DataFrame:
     """Deterministic k-means per file for every k in ``ks``, sharing every pass over the points."""
     return lloyd(with_k(points, ks), first_distinct_centers(points, list(ks)), rounds)
 
 
-def centers_report(points: DataFrame, centers: Centers) -> DataFrame:
+def centers_report(points: DataFrame, centers: DataFrame) -> DataFrame:
     """One row per (model, centre): model keys, ``cluster, center, n_points``."""
-    spark = points.sparkSession
     keys = model_keys(centers)
-    ddl = ", ".join([f"{FILE} string"] + (["k int"] if len(keys) == 2 else []) + ["cluster int, center array<double>"])
-    listed = spark.createDataFrame(
-        [(*key, i, [float(x) for x in c]) for key, cs in sorted(centers.items()) for i, c in enumerate(cs)], ddl
-    )
+    listed = centers.select(*keys, F.posexplode("centers").alias("cluster", "center"))
     counts = assign(points, centers).groupBy(*keys, "cluster").agg(F.count(F.lit(1)).alias("n_points"))
     return listed.join(counts, [*keys, "cluster"], "left").select(
         *keys, "cluster", "center", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points")
     )
 
 
-def clustering_cost(points: DataFrame, centers: Centers) -> DataFrame:
+def clustering_cost(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Per model: points and the sum of squared distances to the nearest centre."""
     keys = model_keys(centers)
     staged = with_centers(points, centers).withColumn(
@@ -195,16 +117,16 @@ def clustering_cost(points: DataFrame, centers: Centers) -> DataFrame:
     return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"), F.sum("_d").alias("cost"))
 
 
-def fit_mllib(points: DataFrame, k: int, max_iter: int, seed: int, init_mode: str = "k-means||") -> Centers:
+def fit_mllib(points: DataFrame, k: int, max_iter: int, seed: int, init_mode: str = "k-means||") -> DataFrame:
     """MLlib k-means per file (randomised parallel k-means++ start by default)."""
     from pyspark.ml.clustering import KMeans
 
     files = [r[FILE] for r in points.select(FILE).distinct().orderBy(FILE).collect()]
     vectors = points.select(FILE, array_to_vector(F.col("features")).alias("features"))
-    out: Centers = {}
+    rows = []
     for f in files:
         model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol="features").fit(
             vectors.where(F.col(FILE) == f)
         )
-        out[(f,)] = [list(map(float, c)) for c in model.clusterCenters()]
-    return out
+        rows.append((f, [c.tolist() for c in model.clusterCenters()]))
+    return points.sparkSession.createDataFrame(rows, f"{FILE} string, centers array<array<double>>")

@@ -5,9 +5,8 @@ most common among its well-formed lines (ties to the smaller count); well-formed
 lines of another width are rejected with reason ``dimension``, other bad lines
 with reason ``malformed``.  Parsed points plus rejects hold each line once.
 
-The per-file dimension is a small summary (one row per file).  It is attached
-to the lines as a literal lookup when the file count is bounded, else through a
-size-checked broadcast join, so lines are never shuffled by file name.
+The per-file dimensions are a summary with one row per file, written once and
+joined to the lines.
 """
 
 from __future__ import annotations
@@ -16,9 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwise.functions.parsing import rtrim_field, to_finite_double, to_label, trim_field
-from sparkwise.operators.joins import bounded_broadcast, collect_bounded, literal_lookup
-
-MAX_LITERAL_FILES = 2000
+from sparkwise.operators.joins import materialize
 
 REJECT_MALFORMED = "malformed"
 REJECT_DIMENSION = "dimension"
@@ -35,12 +32,7 @@ def _coordinates(texts):
 
 
 def _with_file_dimension(classified: DataFrame) -> DataFrame:
-    """Add ``dim``: the most common width among the file's well-formed lines.
-
-    The per-file dimensions are a summary of at most one row per file: up to
-    ``MAX_LITERAL_FILES`` files they become a literal lookup (one job, no
-    join); beyond, a size-checked broadcast join.
-    """
+    """Add ``dim``: the most common width among the file's well-formed lines."""
     widths = (
         classified.where(F.col("_ok"))
         .groupBy("file_name", "_width")
@@ -49,12 +41,7 @@ def _with_file_dimension(classified: DataFrame) -> DataFrame:
     dims = widths.groupBy("file_name").agg(
         F.max_by("_width", F.struct(F.col("_lines"), -F.col("_width"))).alias("dim")
     )
-    rows = collect_bounded(dims, MAX_LITERAL_FILES)
-    if rows is not None:
-        lookup = {r["file_name"]: r["dim"] for r in rows}
-        return classified.withColumn("dim", literal_lookup(lookup, F.col("file_name"), "int"))
-    dims, _ = bounded_broadcast(dims)
-    return classified.join(dims, "file_name", "left")
+    return classified.join(materialize(dims), "file_name", "left")
 
 
 def _finish(classified: DataFrame) -> DataFrame:

@@ -11,21 +11,35 @@ def _points(spark, coords):
     return spark.createDataFrame([("f", i + 1, [float(x) for x in c]) for i, c in enumerate(coords)], SCHEMA)
 
 
+def _by_model(centers):
+    return {tuple(r)[:-1]: r.centers for r in centers.collect()}
+
+
 def test_two_rounds_on_four_points(spark):
     pts = _points(spark, [(0, 0), (2, 0), (10, 0), (12, 0)])
     start = K.first_distinct_centers(pts, 2)
-    assert start == {("f",): [[0.0, 0.0], [2.0, 0.0]]}
-    assert K.lloyd(pts, start, 1) == {("f",): [[0.0, 0.0], [8.0, 0.0]]}
-    assert K.lloyd(pts, start, 3) == {("f",): [[1.0, 0.0], [11.0, 0.0]]}
+    assert _by_model(start) == {("f",): [[0.0, 0.0], [2.0, 0.0]]}
+    assert _by_model(K.lloyd(pts, start, 1)) == {("f",): [[0.0, 0.0], [8.0, 0.0]]}
+    assert _by_model(K.lloyd(pts, start, 3)) == {("f",): [[1.0, 0.0], [11.0, 0.0]]}
 
 
 def test_start_skips_repeated_points_and_rejects_too_few(spark):
     pts = _points(spark, [(1, 1)] * 30 + [(2, 2), (3, 3)])
-    assert K.first_distinct_centers(pts, 3) == {("f",): [[1.0, 1.0], [2.0, 2.0], [3.0, 3.0]]}
-    with pytest.raises(ValueError):
+    assert _by_model(K.first_distinct_centers(pts, 3)) == {("f",): [[1.0, 1.0], [2.0, 2.0], [3.0, 3.0]]}
+    with pytest.raises(Exception, match="fewer than 4 distinct points"):
         K.first_distinct_centers(pts, 4)
 
 
+def test_many_files_are_fitted_together(spark):
+    """Each file starts with many equal points; all files are fitted in the same passes."""
+    pts = spark.range(40_000).selectExpr(
+        "concat('f', id % 200) as file_name", "id as line_no", "array(double(if(id < 39600, 1, id div 200))) as features"
+    )
+    centers = _by_model(K.fit_lloyd(pts, 3, 1))
+    assert len(centers) == 200
+    assert all(c == [[1.0], [198.0], [199.0]] for c in centers.values())
+
+
 def _numpy_lloyd(rows, k, rounds):
     rows = sorted(rows)
     pts = np.array([r[1] for r in rows])
@@ -61,7 +75,8 @@ def test_fit_matches_brute_force(spark, small_dir):
 
 def test_assign_ties_go_to_lower_index(spark):
     pts = _points(spark, [(5, 0)])
-    row = K.assign(pts, {("f",): [[0.0, 0.0], [10.0, 0.0]]}).first()
+    centers = spark.createDataFrame([("f", [[0.0, 0.0], [10.0, 0.0]])], "file_name string, centers array<array<double>>")
+    row = K.assign(pts, centers).first()
     assert row.cluster == 0
 
 
@@ -85,9 +100,9 @@ def test_mllib_fit_gives_k_centres(spark, small_dir):
 
 def test_batched_sweep_matches_one_fit_per_k(spark, small_dir):
     points = P._points(spark, small_dir)
-    together = K.fit_lloyd_many(points, [3, 4], 4)
+    together = _by_model(K.fit_lloyd_many(points, [3, 4], 4))
     for k in (3, 4):
-        alone = K.fit_lloyd(points, k, 4)
+        alone = _by_model(K.fit_lloyd(points, k, 4))
         for (f,), centres in alone.items():
             flat_together = [x for c in together[(f, k)] for x in c]
             assert flat_together == pytest.approx([x for c in centres for x in c], rel=1e-12)
