@@ -38,7 +38,7 @@ from sparkwise.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
 # Slots of the word counts: their number is fixed, so the counts always fit a broadcast.
-SLOT_BITS = 22
+SLOT_BITS = 20
 COUNT_SLOTS = 1 << SLOT_BITS
 # Parity bits tell unlike sets apart while a match may differ in no more words than this.
 MAX_TELLING_DIFFERENCE = 48
