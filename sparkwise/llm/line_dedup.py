@@ -38,8 +38,9 @@ from sparkwise.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8
 # Slots of the word counts: their number is fixed, so the counts always fit a broadcast.
-SLOT_BITS = 20
+SLOT_BITS = 18
 COUNT_SLOTS = 1 << SLOT_BITS
+BLOCK_SLOTS = 1 << 12
 # Parity bits tell unlike sets apart while a match may differ in no more words than this.
 MAX_TELLING_DIFFERENCE = 48
 # Lines of so few words do with 64 parity bits (``bits_a``, of all words); in longer ones ``bits_b``,
@@ -130,7 +131,14 @@ def text_chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[slice, np.
 
 
 def word_slot_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of all words, added up in ``COUNT_SLOTS`` hash slots."""
+    """Occurrences of all words, added up in ``COUNT_SLOTS`` hash slots.
+
+    Counts travel in blocks of ``BLOCK_SLOTS`` slots, one row each.
+    """
+
+    def blocks(numbers: list[int], counts: list[np.ndarray]) -> pa.RecordBatch:
+        packed = pa.array([c.tobytes() for c in counts], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), packed], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_SLOTS, np.int64)
@@ -138,16 +146,22 @@ def word_slot_counts(docs: DataFrame) -> np.ndarray:
             for _, data, texts in text_chunks(batch, 0):
                 _, hashes = word_hashes(data, texts)
                 np.add.at(counts, (hashes % COUNT_SLOTS).view(np.int64), 1)
-        slots = np.nonzero(counts)[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"]
-        )
+        yield blocks(list(range(COUNT_SLOTS // BLOCK_SLOTS)), list(counts.reshape(-1, BLOCK_SLOTS)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[block] = sums.get(block, 0) + np.frombuffer(packed, np.int64)
+        yield blocks(list(sums), list(sums.values()))
 
+    schema = "block int, counts binary"
     texts = docs.where("text is not null").select(F.col("text").cast("binary"))
-    found = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNT_SLOTS, np.int64)
-    counts[found["slot"]] = found["n"]
-    return counts
+    found = texts.mapInArrow(count, schema).repartition("block").mapInArrow(add_up, schema)
+    counts = np.zeros((COUNT_SLOTS // BLOCK_SLOTS, BLOCK_SLOTS), np.int64)
+    for block, packed in found.collect():
+        counts[block] = np.frombuffer(packed, np.int64)
+    return counts.reshape(-1)
 
 
 class RarityCodes:
