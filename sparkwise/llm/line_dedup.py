@@ -10,7 +10,7 @@ Jaccard similarity of ``MIN_SIMILARITY`` or more.  Steps:
 2. Lines with equal sets collapse into their first occurrence.
 3. Similar sets must share a word of their prefixes, the first
    ``n - ceil(s * n) + 1`` words.  Candidates meet on such a word and pass the
-   length filter, the positional filter and a bound from up to 128 parity bits.
+   length filter, the positional filter and a bound from 128 parity bits.
 4. Word sets of the candidates are compared in full.
 
 Lines of a large near-copy group all resemble the group's first line, so a line
@@ -43,9 +43,6 @@ COUNT_SLOTS = 1 << SLOT_BITS
 BLOCK_SLOTS = 1 << 12
 # Parity bits tell unlike sets apart while a match may differ in no more words than this.
 MAX_TELLING_DIFFERENCE = 48
-# Lines of so few words do with 64 parity bits (``bits_a``, of all words); in longer ones ``bits_b``,
-# of half of the words, splits them into 128.
-FEW_WORDS = 48
 # A line follows its group's first if the bits show at most this share of the words that may differ.
 CLEARLY_ALIKE = 0.8
 
@@ -214,7 +211,6 @@ def _line_table(
     # All ones for half of the words, zero for the others.
     half = np.uint64(0) - (mixed >> np.uint64(6) & np.uint64(1))
     bits_b = np.bitwise_xor.reduceat(bit & half, starts)
-    bits_b[np.diff(ends) <= FEW_WORDS] = 0
     once = (codes < first_shared).astype(np.int32)
     columns = {
         "doc_id": pa.array(ids),
@@ -286,8 +282,8 @@ class _Rows:
         # Few pairs are left for the bits.
         at = np.flatnonzero(fits)
         a, b, may_differ = a[at], b[at], (n + m - 2 * needed)[at]
+        # ``bits_a`` has the parity of all words, ``bits_b`` that of half of them: together 128 bits.
         half = self.bits_b[a] ^ self.bits_b[b]
-        half[np.minimum(self.n[a], self.n[b]) <= FEW_WORDS] = 0
         differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64)
         differ += np.bitwise_count(half)
         fits[at] = differ <= may_differ
