@@ -25,13 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The parts of a formula that hold its text; each is a word of its own.
+FORMULA_TOKENS = frozenset("mi mn mo ms mtext".split())
 # Tags that leave a line of text unbroken.
-INLINE = frozenset(
+INLINE = FORMULA_TOKENS | frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "annotation annotation-xml maction math merror mfrac mmultiscripts mover mpadded mphantom mprescripts "
+    "mroot mrow mspace msqrt mstyle msub msubsup msup mtable mtd mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head iframe math noscript object script style svg template textarea title".split())
+# Annotations repeat a formula in another notation, which browsers do not show.
+HIDDEN = frozenset(
+    "annotation annotation-xml head iframe noscript object script style svg template textarea title".split()
+)
+# All other tags end an open head, whose own end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag of the first kind ends an open one of the second.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 "
@@ -75,9 +84,19 @@ class _Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self._end_block()
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self._end_head()
+        if tag in FORMULA_TOKENS and self.parts:
+            self.parts.append(" ")
         if tag in ENDS_PARAGRAPH:
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] == "p":
@@ -102,6 +121,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -139,3 +139,20 @@ def test_field_learns_main_blocks():
     assert all(field.labels(f) == y.astype(bool).tolist() for f, y in examples[30:])
     assert main_text(page(1), field) == "Body 0 of page 1&. Body 1 of page 1&."
     assert main_text(None, field) == main_text("", Field(field.slots, field.steps)) == ""
+
+
+def test_open_head_ends_where_the_body_begins():
+    for page in (
+        "<html><head><title>T</title><body><p>Text</p></body></html>",
+        "<html><head><meta charset=utf-8><title>T</title><p>Text</p></html>",
+        "<head><script>x()</script><style>p {}</style>\n<b>Text</b>",
+        "<head><title>T</title> Text",
+        "<head><noscript><img src=x></noscript><title>T</title></head><body>Text",
+    ):
+        assert [b.text for b in leaf_blocks(page)] == ["Text"]
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+    page = f"<p>If {formula}<annotation>x=\\frac12</annotation></semantics></math>, stop.</p>"
+    assert [b.text for b in leaf_blocks(page)] == ["If x = 1 2, stop."]
