@@ -6,6 +6,10 @@ reported only if it parses: private keys must be a DER sequence whose nested
 lengths fit exactly and whose fields are those of a known key format, or carry the
 OpenSSH key header; signed tokens must have a JSON header that names an algorithm.
 
+Base64 keys may be wrapped over lines, with or without BEGIN and END lines, and the
+line breaks may be escaped, as in JSON.  The size that a key states about itself
+says how many of the lines that follow belong to it.
+
 Spans are (kind, start, end) in code points, end exclusive.  Defined results: a null
 or empty text has no spans.  Repeated rows are scanned alike.
 """
@@ -31,12 +35,22 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END ([A-Z0-9]+ )*PRIVATE KEY-----")
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+# White space inside encoded data, plain or escaped; a slash may be escaped too.
+BREAK = r"(?:\s|\\++(?:[nrt]|(?=/)))"
+BREAKS = re.compile(BREAK)
+PEM = re.compile(
+    rf"-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----((?:[A-Za-z0-9+/=]|{BREAK})++)-----END ([A-Z0-9]+ )*PRIVATE KEY-----"
+)
+# Encoded keys begin with one of these: a DER sequence or the OpenSSH header.
+KEY_START = re.compile(r"(?:M[A-P]|b3Blbn)[A-Za-z0-9+/]{10,}")
+INSIDE_RUN = re.compile(r"[A-Za-z0-9+/]\Z(?<!\\[nrt])")
+BASE64_LINE = re.compile(rf"{BREAK}*+([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"[0-9a-fA-F]{64,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 MIN_ASSIGNED = 12
+MIN_KEY = 40
 OPENSSH = b"openssh-key-v1\x00"
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 
@@ -90,6 +104,54 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _wrapped(text: str, at: int, size: int) -> tuple[bytes, int]:
+    """The first ``size`` bytes encoded from ``at`` on, over as many lines as they take, and where the last line ends.
+
+    The bytes are fewer if the encoded lines end before, and more if the last line goes on.
+    """
+    missing, lines = -(-size * 4 // 3), []
+    while missing > 0 and (m := BASE64_LINE.match(text, at)):
+        lines.append(m[1])
+        missing -= len(m[1])
+        at = m.end()
+    return _decoded("".join(lines)), at
+
+
+def _der_size(data: bytes) -> int:
+    """Bytes of the DER sequence that begins ``data``; 0 if it does not begin like a private key."""
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    start = 2 + width
+    if data[0] != SEQUENCE or width > 4 or data[start : start + 2] != b"\x02\x01":
+        return 0
+    return start + (int.from_bytes(data[2:start], "big") if width else data[1])
+
+
+def _openssh_size(text: str, at: int) -> int:
+    """Bytes of the OpenSSH key encoded from ``at`` on; 0 if it is cut short."""
+    size = len(OPENSSH)
+    for field in ("cipher", "derivation", "options", "keys", "public", "private"):
+        data, _ = _wrapped(text, at, size + 4)
+        if len(data) < size + 4:
+            return 0
+        size += 4 + (0 if field == "keys" else int.from_bytes(data[size : size + 4], "big"))
+    return size
+
+
+def wrapped_key_end(text: str, at: int, line_end: int) -> int | None:
+    """Where the private key ends whose encoding begins at ``at``; None if there is none."""
+    head = _decoded(text[at : at + 12])
+    openssh = OPENSSH.startswith(head)
+    size = _openssh_size(text, at) if openssh else _der_size(head)
+    if size:
+        data, end = _wrapped(text, at, size)
+        if len(data) == size and is_private_key(data) and size * 4 >= MIN_KEY * 3 - 3:
+            return PADDING.match(text, end).end()
+    # The header alone tells an OpenSSH key, even one that is cut short.
+    if openssh and line_end - at >= MIN_KEY and is_private_key(_decoded(text[at:line_end])):
+        return PADDING.match(text, line_end).end()
+    return None
+
+
 def _json_object(part: str) -> dict:
     try:
         value = json.loads(urlsafe_b64decode(part + "=" * (-len(part) % 4)))
@@ -110,14 +172,16 @@ def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans of encoded private keys and signed tokens whose structure holds."""
     spans = []
     for m in PEM.finditer(text) if "PRIVATE KEY-----" in text else ():
-        if is_private_key(_decoded("".join(m[2].split()))):
+        if is_private_key(_decoded(BREAKS.sub("", m[2]))):
             spans.append((*m.span(), "key"))
     blocks = list(spans)
-    for m in BASE64.finditer(text):
-        # Encoded keys begin with one of these: a DER sequence or the OpenSSH header.
-        if m[0].startswith(("M", "b3Blbn")) and is_private_key(_decoded(m[0].rstrip("="))):
-            if not any(start <= m.start() < end for start, end, _ in blocks):
-                spans.append((*m.span(), "key"))
+    for m in KEY_START.finditer(text):
+        # An encoding begins where a run of its letters does, or after an escaped line break.
+        before = text[max(0, m.start() - 2) : m.start()]
+        if INSIDE_RUN.search(before) or any(start <= m.start() < end for start, end, _ in blocks):
+            continue
+        if end := wrapped_key_end(text, *m.span()):
+            spans.append((m.start(), end, "key"))
     for m in HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             spans.append((*m.span(), "key"))
