@@ -1,4 +1,4 @@
-"""Running totals over a whole table in a given order, without one task seeing it all."""
+"""Row numbers and running totals over a whole table in a given order, without one task seeing it all."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from sparkwise.llm.storage import stored
 
 
+def numbered_documents(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a ``row_no`` of its own, which rises with doc_id (nulls last).
+
+    Ids may be missing or repeated; these numbers are not.  They are stored together
+    with the rows, so they never change sides.
+    """
+    order = [F.col("doc.doc_id").asc_nulls_last(), F.xxhash64("doc.text").asc()]
+    rows = docs.select(F.struct("*").alias("doc")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(rows.select(F.monotonically_increasing_id().alias("row_no"), "doc"), "numbered")
+
+
 def with_running_totals(rows: DataFrame, order: list[Column], totals: dict[str, Column]) -> DataFrame:
     """Add, for each entry of ``totals``, the sum of its expression over all earlier rows.
 

@@ -14,9 +14,8 @@ Everything is drawn from hashes of the seed, so reruns agree.  Texts take no par
 until ``mixed_documents`` cuts them.
 
 Defined results: null and blank texts have size 0 and are never taken.  A null
-source is a source of its own, last in order.  Rows that repeat a doc_id count as
-documents of their own in the totals; ``mixed_documents`` takes the same words of
-each.  If no source has words, all targets are 0.
+source is a source of its own, last in order.  Rows without a doc_id, or with a
+repeated one, are documents of their own.  If no source has words, all targets are 0.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.llm.ordering import with_running_totals
+from sparkwise.llm.ordering import numbered_documents, with_running_totals
 from sparkwise.llm.storage import stored
 from sparkwise.llm.words import ASCII_SPACE, WORD_WITH_SPACE, word_count
 from sparkwise.sources.tables import read_table
@@ -158,21 +157,17 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     text is what the taken blocks hold of it, in order.  A column ``n_chars`` is
     brought up to date.
     """
-    known, spans = mix_plan(docs, block_words, seed)
+    rows = numbered_documents(docs)
+    numbered = rows.select(F.col("row_no").alias("doc_id"), "doc.source", "doc.text")
+    _, spans = mix_plan(numbered, block_words, seed)
     span = F.struct("first_word", "n_words")
-    passes = (
-        spans.groupBy("row_no", "doc_id", "pass")
+    takes = (
+        spans.groupBy(F.col("doc_id").alias("row_no"), "pass")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.sum("n_words").alias("taken"))
-        .groupBy("row_no", "doc_id")
+        .groupBy("row_no")
         .agg(F.collect_list(F.struct("taken", "spans")).alias("passes"))
     )
-    # Copies of a row share its doc_id and get the same words.
-    takes = passes.groupBy("doc_id").agg(F.min_by("passes", "row_no").alias("passes"))
-    joined = (
-        docs.select(F.struct("*").alias("doc"))
-        .join(takes, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
-        .select("doc", F.explode("passes").alias("take"))
-    )
+    joined = rows.join(takes, "row_no").select("doc", F.explode("passes").alias("take"))
     words = F.split(F.ltrim("doc.text", F.lit(ASCII_SPACE)), WORD_WITH_SPACE)
     cut = joined.withColumn(
         "words", F.when(F.col("take.taken") < word_count(F.col("doc.text")), words)

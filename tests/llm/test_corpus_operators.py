@@ -55,6 +55,23 @@ def test_mix_follows_targets(spark, odd_docs, no_docs, small_dir):
     assert mixed_documents(no_docs).count() == 0
 
 
+def test_mix_keeps_documents_apart_that_share_an_id(spark):
+    # Made up: texts of different lengths without an id or with the same one.
+    texts = [" ".join(f"{name}{k}" for k in range(n)) for name, n in (("a", 10), ("b", 300), ("c", 10), ("d", 200))]
+    rows = [(None, texts[0], "s"), (None, texts[1], "s"), (5, texts[2], "s"), (5, texts[3], "s")]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r.text for r in mixed.collect()) == texts
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    # Made up: copies without an id, with a repeated one, and with both.
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in "abcd"]
+    rows = [(None, 0), (None, 0), (5, 1), (5, 1), (5, 2), (None, 2), (6, 2), (None, 3)]
+    docs = spark.createDataFrame([(i, texts[k]) for i, k in rows], "doc_id long, text string")
+    left = sorted((r.text, r.doc_id) for r in one_of_each(docs).collect())
+    assert left == list(zip(texts, [None, 5, 5, None]))
+
+
 def test_boundaries_pad_least():
     from itertools import combinations
 
