@@ -20,7 +20,9 @@ so no match is lost and no group is expanded into all its pairs.
 
 Defined results: lines without a word (blank lines) always stay, as do all lines
 of rows whose doc_id is null.  A null text has no lines.  Of repeated lines, the
-first stays.  Rows that share a doc_id count as one document.
+first stays.  Rows that share a doc_id count as one document.  Only
+``without_repeated_lines`` goes by rows instead of ids: it takes every row as a
+document of its own, rows without a doc_id last.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwise.llm.ordering import numbered_documents
 from sparkwise.llm.storage import stored
 from sparkwise.llm.words import HAS_WORD, evaluated_here
 from sparkwise.sources.tables import read_table
@@ -455,14 +458,13 @@ def without_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY)
     Documents that lose no line stay as they are, blank ones included.  A column
     ``n_chars`` is brought up to date.
     """
+    rows = numbered_documents(docs)
     gone = (
-        repeated_lines(docs, similarity)
-        .groupBy("doc_id")
+        repeated_lines(rows.select(F.col("row_no").alias("doc_id"), "doc.text"), similarity)
+        .groupBy(F.col("doc_id").alias("row_no"))
         .agg(F.collect_set("line_no").alias("gone"))
-        .select(F.col("doc_id").alias("gone_id"), "gone")
     )
-    whole = docs.select(F.struct("*").alias("doc"))
-    joined = whole.join(gone, F.col("doc.doc_id") == F.col("gone_id"), "left")
+    joined = rows.join(gone, "row_no", "left")
     lines = F.split("doc.text", "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     cut = F.array_join(F.transform(numbers, lambda i: F.get("lines", i)), "\n")

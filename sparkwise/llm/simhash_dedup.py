@@ -16,7 +16,8 @@ is searched, and the pairs are exact whatever the tree looks like.
 Defined results: null, empty and blank texts have fingerprint zero and link like
 any other.  A text shorter than a shingle counts as one shingle.  Rows with a null
 doc_id keep their fingerprint but link nothing; their component is null if no
-other row has that fingerprint.
+other row has that fingerprint.  ``one_of_each`` goes by rows instead of ids, so it
+finds copies among rows without a doc_id, or with a repeated one, as well.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwise.llm.components import connected_components
+from sparkwise.llm.ordering import numbered_documents
 from sparkwise.llm.storage import stored
 from sparkwise.sources.tables import read_table
 
@@ -215,11 +217,12 @@ def similar_documents(
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each similar group: the one with the lowest doc_id.
 
-    Rows that repeat that doc_id, and rows without a doc_id, stay.
+    Of rows that share that doc_id one stays; a row without a doc_id stays only if no other has one.
     """
-    groups = similar_documents(docs, shingle_words, max_bits)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered_documents(docs)
+    groups = similar_documents(rows.select(F.col("row_no").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_no"))
+    return rows.join(gone, "row_no", "left_anti").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_documents_lose_only_repeated_lines(odd_docs):
     assert left[3] is None and left[4] == "" and 8 not in left and None in left
 
 
+def test_lines_go_from_their_own_row_only(spark):
+    rows = [(1, "a b\nc d"), (1, "e f\na b"), (None, "g h\nc d"), (None, "c d\ni j")]
+    left = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted(r.text for r in left)
+    # Which of the first two rows comes first is open.
+    assert texts in (["a b\nc d", "e f", "g h", "i j"], ["c d", "e f\na b", "g h", "i j"])
+
+
 # Keys and tokens below are made up: they have the structure of real ones and nothing behind them.
 def der(tag, content):
     size = len(content)
@@ -89,6 +97,24 @@ def test_encoded_keys_need_their_structure():
     assert confirmed_spans(f"é {token}") == [(2, 2 + len(token), "token")]
 
 
+def test_wrapped_and_escaped_keys_are_found():
+    from base64 import b64encode
+    from textwrap import wrap
+
+    number = der(2, b"\x05" * 40)
+    field = [len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"", b"\x07" * 51, b"\x09" * 136)]
+    field.insert(3, b"\x00\x00\x00\x01")
+    for data in (der(0x30, der(2, b"\x00") + number * 8), b"openssh-key-v1\x00" + b"".join(field)):
+        lines = wrap(b64encode(data).decode(), 64)
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\n    "):
+            key = line_break.join(lines)
+            for before, after in (("", ""), ("é key" + line_break, line_break + "and more" + line_break)):
+                assert confirmed_spans(before + key + after) == [(len(before), len(before + key), "key")]
+            block = line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+            assert confirmed_spans(f'{{"private_key": "{block}"}}') == [(17, 17 + len(block), "key")]
+        assert confirmed_spans("\n".join(lines[1:])) == []
+
+
 def test_patterns_count_code_points(odd_docs):
     text = 'é password = "abcdefghijkl" AKIAABCDEFGHIJKLMN token: short 0123456789abcdef'
     assert [(text[a:b].split()[0], k) for a, b, k in pattern_spans(text)] == [
