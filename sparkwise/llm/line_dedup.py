@@ -51,14 +51,13 @@ CLEARLY_ALIKE = 0.8
 
 LINES = (
     "doc_id long, line_no int, again boolean, set_key long, n int, bits_a long, bits_b long, "
-    "unique_words int, words array<int>"
+    "unique_words int, words array<long>"
 )
 # Prefix rows go to every other machine, so two small numbers share a column: word and position,
 # set size and line number.
 ROW = ["word_pos", "doc_id", "n_line", "bits_a", "bits_b"]
 PAIRS = "later_doc long, later_line int, doc_id long, line_no int, led boolean"
 PAIR_KEY = ["later_doc", "later_line", "doc_id", "line_no"]
-LOW = np.uint64(0xFFFFFFFF)
 # Bytes of text and pairs that one step of the Python workers handles at once.
 CHUNK_BYTES = 1 << 17
 PAIRS_A_BATCH = 2_000_000
@@ -95,7 +94,7 @@ POWERS = _powers(2 * CHUNK_BYTES)
 
 
 def word_hashes(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts in the bytes ``data``, and its 32-bit hash.
+    """Where each word starts in the bytes ``data``, and its 64-bit hash.
 
     ``texts`` says where each text starts: no word goes on into the next text.
     """
@@ -111,7 +110,7 @@ def word_hashes(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.nda
     powers, inverses = POWERS if len(data) <= len(POWERS[0]) else _powers(len(data))
     codes *= powers[: len(data)]
     sums = np.add.reduceat(codes, starts) * inverses[starts]
-    return starts, _mixed(sums) & LOW
+    return starts, _mixed(sums)
 
 
 def text_chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -165,20 +164,21 @@ def word_slot_counts(docs: DataFrame) -> np.ndarray:
 
 
 class RarityCodes:
-    """Turns word hashes into codes of the same 32 bits that sort by rarity.
+    """Turns word hashes into codes of the same 64 bits that sort by rarity.
 
     The upper bits are the rank of the word's slot, which stands for the lower bits of the hash.
+    The upper half of a code is enough to find candidates; only whole codes tell words apart.
     """
 
     def __init__(self, counts: np.ndarray):
         self.ranks = np.empty(COUNT_SLOTS, np.uint32)
         self.ranks[np.argsort(counts, kind="stable")] = np.arange(COUNT_SLOTS, dtype=np.uint32)
         # Words with lower codes occur once in the corpus.
-        self.first_shared = int(np.count_nonzero(counts <= 1)) << (32 - SLOT_BITS)
+        self.first_shared = int(np.count_nonzero(counts <= 1)) << (64 - SLOT_BITS)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self.ranks[hashes % COUNT_SLOTS].astype(np.uint64)
-        return ranks << np.uint64(32 - SLOT_BITS) | hashes >> np.uint64(SLOT_BITS)
+        return ranks << np.uint64(64 - SLOT_BITS) | hashes >> np.uint64(SLOT_BITS)
 
 
 def _lines_of(data: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,12 +196,17 @@ def _line_table(
     docs: np.ndarray, ids: np.ndarray, numbers: np.ndarray, sizes: np.ndarray, codes: np.ndarray, first_shared: int
 ) -> pa.RecordBatch:
     """Sets of many lines at once: ``codes`` holds their words one line after the other."""
-    sorted_words = np.sort(np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | codes)
+    line = np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes)
+    places = line | codes >> np.uint64(32)
+    order = np.argsort(places)
+    if ((np.diff(places[order]) == 0) & (np.diff(codes[order]) != 0)).any():
+        # Different words of a line share the upper half of their codes.
+        order = np.lexsort((codes, line))
+    places, codes = places[order], codes[order]
     first = np.ones(len(codes), bool)
-    first[1:] = sorted_words[1:] != sorted_words[:-1]
-    sorted_words = sorted_words[first]
-    codes = sorted_words & LOW
-    ends = np.append(0, np.cumsum(np.bincount((sorted_words >> np.uint64(32)).astype(np.int64)))).astype(np.int32)
+    first[1:] = (places[1:] != places[:-1]) | (codes[1:] != codes[:-1])
+    places, codes = places[first], codes[first]
+    ends = np.append(0, np.cumsum(np.bincount((places >> np.uint64(32)).astype(np.int64)))).astype(np.int32)
     starts = ends[:-1]
     mixed = _mixed(codes)
     keys = np.add.reduceat(mixed, starts)
@@ -214,7 +219,7 @@ def _line_table(
     # All ones for half of the words, zero for the others.
     half = np.uint64(0) - (mixed >> np.uint64(6) & np.uint64(1))
     bits_b = np.bitwise_xor.reduceat(bit & half, starts)
-    once = (codes < first_shared).astype(np.int32)
+    once = (codes < np.uint64(first_shared)).astype(np.int32)
     columns = {
         "doc_id": pa.array(ids),
         "line_no": pa.array(numbers.astype(np.int32)),
@@ -224,7 +229,7 @@ def _line_table(
         "bits_a": pa.array(np.bitwise_xor.reduceat(bit, starts).view(np.int64)),
         "bits_b": pa.array(bits_b.view(np.int64)),
         "unique_words": pa.array(np.add.reduceat(once, starts).astype(np.int32)),
-        "words": pa.ListArray.from_arrays(pa.array(ends), pa.array(codes.astype(np.uint32).view(np.int32))),
+        "words": pa.ListArray.from_arrays(pa.array(ends), pa.array(codes.view(np.int64))),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -359,9 +364,10 @@ def _two_in_one(upper: Column, lower: Column) -> Column:
 
 
 def prefixes(lines: DataFrame, similarity: float) -> DataFrame:
-    """Each line's prefix, without the words that occur once: they can match nothing."""
+    """Each line's prefix as upper halves of codes, without the words that occur once: they can match nothing."""
     length = F.col("n") - F.ceil(similarity * F.col("n") - 1e-9).cast("int") + 1
     shared = F.slice("words", F.col("unique_words") + 1, F.greatest(length - F.col("unique_words"), F.lit(0)))
+    shared = F.transform(shared, lambda word: F.shiftright(word, 32).cast("int"))
     columns = ["set_key", "doc_id", "line_no", "n", "bits_a", "bits_b", "unique_words"]
     return lines.where("not again").select(*columns, shared.alias("prefix")).where(F.size("prefix") > 0)
 

@@ -66,6 +66,12 @@ def test_many_near_copies_of_one_line(spark):
     assert {(r.doc_id, r.line_no) for r in found} == similar_lines(rows)
 
 
+def test_different_words_are_never_copies(spark):
+    # Made up: so many one-word lines that about ten pairs agree in 32 bits of their hashes.
+    lines = spark.range(300).selectExpr("id doc_id", "array_join(transform(sequence(0, 999), k -> concat('w', id * 1000 + k)), '\n') text")
+    assert repeated_lines(lines).count() == 0
+
+
 def test_documents_lose_only_repeated_lines(odd_docs):
     left = {r.doc_id: r.text for r in without_repeated_lines(odd_docs).collect()}
     assert left[1].endswith("\nshort line") and left[2] == "other words here"
