@@ -18,6 +18,10 @@ that seems to match the first line of its word's group is compared with that
 one alone.  Lines for which this fails are compared with all others afterwards,
 so no match is lost and no group is expanded into all its pairs.
 
+``set_links`` counts all links between distinct word sets.  It compares the sets in
+full where they meet, and adds the links up per set there.  A pair counts at the
+first word that both sets have, so it counts once.
+
 Defined results: lines without a word (blank lines) always stay, as do all lines
 of rows whose doc_id is null.  A null text has no lines.  Of repeated lines, the
 first stays.  Rows that share a doc_id count as one document.  Only
@@ -34,6 +38,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwise.llm.components import connected_components
 from sparkwise.llm.ordering import numbered_documents
 from sparkwise.llm.storage import stored
 from sparkwise.llm.words import HAS_WORD, evaluated_here
@@ -61,6 +66,7 @@ PAIR_KEY = ["later_doc", "later_line", "doc_id", "line_no"]
 # Bytes of text and pairs that one step of the Python workers handles at once.
 CHUNK_BYTES = 1 << 17
 PAIRS_A_BATCH = 2_000_000
+SETS_A_BATCH = 200_000
 # Hash slots that tell which lines are in a candidate pair: a fixed number, so they always fit a broadcast.
 LINE_SLOTS = 1 << 21
 
@@ -427,15 +433,139 @@ def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float
     marked = F.when(F.col("must"), _two_in_one(-F.shiftright("n_line", 32), F.col("line_no")))
     others = others.withColumn("n_line", F.coalesce(marked, "n_line"))
     rest = stored(candidate_pairs(others, similarity, only_musts=True), "line_pairs")
-    return matches.unionByName(_verified(rest, lines, similarity))
+    return stored(matches.unionByName(_verified(rest, lines, similarity)), "line_matches")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Every line that goes: doc_id, line_no (from 0), and an earlier line that it resembles."""
+class _Sets:
+    """Whole word sets of some groups, in the order of their groups' words."""
+
+    def __init__(self, table: pa.Table, similarity: float):
+        self.similarity = similarity
+        self.word, self.key, self.doc_id, bits_a, bits_b = (table.column(k).to_numpy() for k in range(5))
+        self.bits_a, self.bits_b = bits_a.view(np.uint64), bits_b.view(np.uint64)
+        sets = table.column(5).combine_chunks()
+        codes = sets.flatten().to_numpy().view(np.uint64)
+        self.n = sets.value_lengths().to_numpy().astype(np.int64)
+        self.at = np.cumsum(self.n) - self.n
+        row = np.repeat(np.arange(len(self.n)), self.n)
+        self.codes = np.unique(codes, return_inverse=True)[1]
+        self.places = row << 32 | self.codes
+        # How many words of each set come before the one that its group shares.
+        own = (codes >> np.uint64(32)).astype(np.uint32).view(np.int32) == self.word[row]
+        self.before = np.unique(row[own], return_index=True)[1]
+        self.before = np.flatnonzero(own)[self.before] - self.at
+
+    def common(self, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How many of the first ``n`` words of each set ``a`` are in ``b``."""
+        pair = np.repeat(np.arange(len(a)), n)
+        code = self.codes[np.arange(len(pair)) + np.repeat(self.at[a] - np.cumsum(n) + n, n)]
+        wanted = b[pair] << 32 | code
+        found = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
+        return np.bincount(pair[self.places[found] == wanted], minlength=len(a))
+
+    def linked(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs are similar and have no common word before their group's."""
+        total = self.n[a] + self.n[b]
+        needed = _needed(total, self.similarity)
+        half = self.bits_b[a] ^ self.bits_b[b]
+        differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64) + np.bitwise_count(half)
+        at = np.flatnonzero((np.minimum(self.n[a], self.n[b]) >= needed) & (differ <= total - 2 * needed))
+        at = at[self.common(a[at], b[at], self.before[a[at]]) == 0]
+        return at[self.common(a[at], b[at], self.n[a[at]]) >= needed[at]]
+
+    def links(self) -> pa.RecordBatch:
+        """Per set with links: their number, and the document of one set that all linked ones lead to."""
+        count, lead = np.zeros(len(self.n), np.int64), np.arange(len(self.n))
+        earlier = np.arange(len(self.n)) - np.searchsorted(self.word, self.word)
+        ends = np.cumsum(earlier)
+        low = 0
+        while low < len(ends):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + SETS_A_BATCH)))
+            n = earlier[low:high]
+            a = np.repeat(np.arange(low, high), n)
+            b = a - 1 - (np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n))
+            linked = self.linked(a, b)
+            a, b = a[linked], b[linked]
+            count += np.bincount(a, minlength=len(count)) + np.bincount(b, minlength=len(count))
+            while (lead[a] != lead[b]).any():
+                np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
+                while (lead[lead] != lead).any():
+                    lead = lead[lead]
+            low = high
+        at = np.flatnonzero(count)
+        columns = [self.key[at], count[at], self.doc_id[at], self.doc_id[lead[at]]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_key", "links", "node", "other"])
+
+
+def set_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarity: float) -> DataFrame:
+    """Links of distinct word sets, added up per set and word: set_key, links, and documents they connect.
+
+    ``matches`` has every line with a similar earlier one, so all links lie in the groups of their words.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            words = batch.column(0).to_numpy()
+            if len(words) == 0:
+                continue
+            # The last word's group may go on in the next batch.
+            cut = int(np.searchsorted(words, words[-1]))
+            if waiting and (cut or waiting[-1].column(0)[-1].as_py() != words[-1]):
+                yield _Sets(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), similarity).links()
+                waiting = []
+            elif cut:
+                yield _Sets(pa.Table.from_batches([batch.slice(0, cut)]), similarity).links()
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield _Sets(pa.Table.from_batches(waiting), similarity).links()
+
+    place = ["doc_id", "line_no"]
+    short = prefixes(lines, similarity).withColumn("word", F.explode(F.array_distinct("prefix")))
+    later = matches.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")).distinct()
+    words = stored(short.join(later, place, "left_semi").select("word").distinct(), "linked_words")
+    met = stored(
+        short.join(words, "word", "left_semi").join(firsts.select("set_key", *place), ["set_key", *place], "left_semi")
+        .select("word", "set_key", *place, "bits_a", "bits_b"),
+        "linked_rows",
+    )
+    sets = _words_of(lines, met.select(*place))
+    rows = met.join(sets, place).select("word", "set_key", "doc_id", "bits_a", "bits_b", "words")
+    by_word = rows.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(meet, "set_key long, links long, node long, other long")
+
+
+def _compared(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All lines as word sets, the first line of each set, and the similar pairs of ``similar_earlier_lines``."""
     docs = docs.select("doc_id", "text")
     lines = stored(word_sets(docs, word_slot_counts(docs)), "line_sets")
     firsts = stored(first_lines(lines), "first_lines")
-    similar = similar_earlier_lines(lines, firsts, similarity).groupBy("later_doc", "later_line").agg(
+    return lines, firsts, similar_earlier_lines(lines, firsts, similarity)
+
+
+def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Every line that goes: doc_id, line_no (from 0), and an earlier line that it resembles."""
+    return _repeated(*_compared(docs, similarity))
+
+
+def document_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarity: float) -> DataFrame:
+    """Per document with a repeated or similar line: doc_id, n_links and class_id.
+
+    ``n_links`` adds up, over the document's distinct word sets, how many other sets of the
+    corpus resemble each.  ``class_id`` is the lowest doc_id that equal and similar lines lead to.
+    """
+    found = stored(set_links(lines, firsts, matches, similarity), "set_links")
+    sums = found.groupBy("set_key").agg(F.sum("links").alias("links"))
+    own = lines.where("not again").select("doc_id", "set_key")
+    counts = own.join(sums, "set_key").groupBy("doc_id").agg(F.sum("links").alias("n_links"))
+    copies = own.join(firsts.where("copied").select("set_key", F.col("doc_id").alias("other")), "set_key")
+    edges = found.select("node", "other").unionByName(copies.select(F.col("doc_id").alias("node"), "other"))
+    classes = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
+    return counts.join(classes, "doc_id", "full")
+
+
+def _repeated(lines: DataFrame, firsts: DataFrame, matches: DataFrame) -> DataFrame:
+    similar = matches.groupBy("later_doc", "later_line").agg(
         F.min(F.struct("doc_id", "line_no")).alias("match")
     )
     at = [F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line")]
@@ -487,18 +617,27 @@ def without_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY)
 
 
 def repeated_lines_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many of its lines go, which, and the earlier lines they resemble."""
-    docs = read_table(spark, data_dir, "documents")
+    """Per document: its class and links, how many of its lines go, which, and the earlier lines they resemble."""
+    return lines_by_document(read_table(spark, data_dir, "documents"))
+
+
+def lines_by_document(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``repeated_lines`` and ``document_links`` of every document; one without links is its own class."""
+    compared = _compared(docs, similarity)
+    links = document_links(*compared, similarity)
     gone = (
-        repeated_lines(docs)
+        _repeated(*compared)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "match_doc_id", "match_line_no"))).alias("removed"))
     )
     return (
         docs.select("doc_id")
         .join(gone, "doc_id", "left")
+        .join(links, "doc_id", "left")
         .select(
             "doc_id",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
             F.coalesce("removed", F.array().cast("array<struct<line_no:int,match_doc_id:bigint,match_line_no:int>>")).alias("removed"),
         )

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from sparkwise.llm.line_dedup import repeated_lines, without_repeated_lines
+from sparkwise.llm.line_dedup import lines_by_document, repeated_lines, without_repeated_lines
 from sparkwise.llm.quality_rules import judged, keep_good
 from sparkwise.llm.secret_scan import confirmed_spans, pattern_spans, scanned
 from sparkwise.llm.weighted_fingerprints import SAMPLES, edit_likeness
@@ -66,6 +66,17 @@ def test_many_near_copies_of_one_line(spark):
     assert {(r.doc_id, r.line_no) for r in found} == similar_lines(rows)
 
 
+def test_all_links_of_near_copies_count(spark):
+    # Made up: chains of near copies, most of which do not resemble the first line.
+    lines = [" ".join(f"x{i // 40}.{k}" for k in range(i % 40, i % 40 + 30)) for i in range(200)]
+    sets = [set(line.split()) for line in lines]
+    near = [[len(a & b) >= 0.8 * len(a | b) - 1e-9 for b in sets] for a in sets]
+    found = lines_by_document(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.class_id) for r in found} == {
+        i: (sum(row) - 1, i // 40 * 40) for i, row in enumerate(near)
+    }
+
+
 def test_different_words_are_never_copies(spark):
     # Made up: so many one-word lines that about ten pairs agree in 32 bits of their hashes.
     lines = spark.range(300).selectExpr("id doc_id", "array_join(transform(sequence(0, 999), k -> concat('w', id * 1000 + k)), '\n') text")
