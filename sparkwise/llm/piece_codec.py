@@ -18,9 +18,11 @@ from __future__ import annotations
 import codecs
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, pairwise
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -80,10 +82,24 @@ class PieceCodec(dict):
             if self.merged(piece) == [piece]:
                 self.pieces.add_word(piece, piece)
         self.pieces.make_automaton()
-        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in longer))
-        spaces_lead = not any(SPACE in p.lstrip(SPACE) for p in longer)
-        pattern = f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if spaces_lead and alone else r"[\s\S]+"
-        self.stretches = re.compile(pattern).findall
+        self.packed = {p: struct.pack("<i", i) for p, i in self.ids.items()}
+        self.stretches = re.compile(self._stretch_pattern(longer)).findall
+
+    @staticmethod
+    def _stretch_pattern(longer: list[str]) -> str:
+        """Matches stretches of text that no piece of several characters crosses into or out of."""
+        words = [set(p.lstrip(SPACE)) for p in longer]
+        if any(SPACE in word for word in words):
+            return r"[\s\S]+"
+        alone = "".join(c for c in "\n\r\t" if not any(c in word for word in words))
+        # Punctuation, and all characters that share a piece with it, directly or by way of others.
+        marks, more = set(), set(punctuation)
+        while more:
+            marks |= more
+            more = set().union(*(word for word in words if word & marks)) - marks
+        marks = "".join(sorted(marks))
+        kinds = [f"{SPACE}*[^{re.escape(SPACE + alone + marks)}]+", f"{SPACE}*[{re.escape(marks)}]+", f"{SPACE}+"]
+        return "|".join([*kinds, f"[{alone}]"] if alone else kinds)
 
     def _bytes(self, piece) -> bytes:
         if piece.type == BYTE:
@@ -104,42 +120,40 @@ class PieceCodec(dict):
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, by matching and backtracking; unknown characters stand alone."""
-        options = [[c] for c in text]
-        if self.pieces:
-            for end, piece in self.pieces.iter(text):
-                options[end + 1 - len(piece)].append(piece)
-        options.append([])
+        fits, options = self.fits, [[c] for c in text]
+        for end, piece in self.pieces.iter(text):
+            options[end + 1 - len(piece)].append(piece)
         failed = bytearray(len(text) + 1)
-        taken, choices, at, choice = [], [], 0, len(options[0]) - 1
-        while at < len(text):
-            while choice >= 0:
-                piece = options[at][choice]
-                if not failed[at + len(piece)] and (not taken or self.fits(taken[-1], piece)):
+        taken, at, last = [], 0, None
+        choices = options[0]
+        while True:
+            for piece in reversed(choices):
+                if not failed[at + len(piece)] and (last is None or fits(last, piece)):
+                    taken.append(piece)
+                    at += len(piece)
+                    if at == len(text):
+                        return taken
+                    last, choices = piece, options[at]
                     break
-                choice -= 1
-            if choice >= 0:
-                taken.append(piece)
-                choices.append(choice)
-                at += len(piece)
-                choice = len(options[at]) - 1
             else:
+                # Nothing follows here: go back and take a shorter piece before.
                 failed[at] = 1
-                at -= len(taken.pop())
-                choice = choices.pop() - 1
-        return taken
+                piece = taken.pop()
+                at -= len(piece)
+                last = taken[-1] if taken else None
+                choices = options[at][: options[at].index(piece)]
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = []
-        for piece in self.split(stretch):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        packed = np.array(ids, np.int32).tobytes()
+        packed = b"".join([self.packed.get(piece) or self._in_bytes(piece) for piece in self.split(stretch)])
         if len(stretch) <= self.LONGEST:
             if len(self) >= self.REMEMBERED:
                 self.clear()
             self[stretch] = packed
         return packed
 
+    def _in_bytes(self, unknown: str) -> bytes:
+        return struct.pack(f"<{len(unknown.encode())}i", *(self.byte_ids[b] for b in unknown.encode()))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as packed 32-bit integers."""
         if not text:
