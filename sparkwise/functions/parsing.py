@@ -48,6 +48,11 @@ def to_long(col: Column) -> Column:
     return F.when(col.rlike(SIGNED_INTEGER_PATTERN), col.try_cast("bigint"))
 
 
+def to_int(col: Column) -> Column:
+    """The field as a 32-bit integer when it is an optionally signed integer that fits."""
+    return F.when(col.rlike(SIGNED_INTEGER_PATTERN), col.try_cast("int"))
+
+
 def to_label(col: Column) -> Column:
     """A cluster label: digits only, fitting a 32-bit integer, else null."""
     return F.when(col.rlike(DIGITS_PATTERN), col.try_cast("int"))

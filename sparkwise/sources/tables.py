@@ -40,6 +40,7 @@ TABLE_KEYS = {
     "pickup_lines": ["file_name", "line_no"],
     "vector_lines": ["file_name", "line_no"],
     "product_reviews": ["review_id"],
+    "review_files": ["file_id"],
 }
 
 
