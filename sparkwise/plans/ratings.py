@@ -218,7 +218,7 @@ def normalized_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 # DuckDB statements that state the same results, one per query, over views named
 # after the tables.  They are the independent check used by the test suite.
 
-_PARSED_FEED_SQL = r"""
+PARSED_FEED_SQL = r"""
 WITH split AS (
   SELECT file_name, line_no, line,
          list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(13))) AS fs
@@ -240,19 +240,19 @@ WITH split AS (
 )
 """
 
-PARSE_RATING_LINES_SQL = _PARSED_FEED_SQL + "SELECT * FROM reviews"
+PARSE_RATING_LINES_SQL = PARSED_FEED_SQL + "SELECT * FROM reviews"
 
 RATING_LINE_REJECTS_SQL = (
-    _PARSED_FEED_SQL + "SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL"
+    PARSED_FEED_SQL + "SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL"
 )
 
-RATING_REJECT_SUMMARY_SQL = _PARSED_FEED_SQL + """
+RATING_REJECT_SUMMARY_SQL = PARSED_FEED_SQL + """
 SELECT file_name, reason, count(*) AS n_rejected, any_value(n_lines) AS n_lines
 FROM classified JOIN (SELECT file_name, count(*) AS n_lines FROM rating_lines GROUP BY file_name) USING (file_name)
 WHERE reason IS NOT NULL GROUP BY file_name, reason
 """
 
-PRODUCT_SOURCE_COMPARISON_SQL = _PARSED_FEED_SQL + """
+PRODUCT_SOURCE_COMPARISON_SQL = PARSED_FEED_SQL + """
 , feed AS (SELECT product_id, count(*) AS n, avg(rating) AS mean FROM reviews GROUP BY product_id),
 wide AS (
   SELECT product_id, count(*) AS n, avg(score) AS mean
@@ -264,11 +264,11 @@ FROM feed FULL JOIN wide ON feed.product_id = wide.product_id
 """
 
 USER_MEAN_RATING_SQL = (
-    _PARSED_FEED_SQL
+    PARSED_FEED_SQL
     + "SELECT user_id, count(*) AS n_reviews, avg(rating) AS mean_rating FROM reviews GROUP BY user_id"
 )
 
-_NORMALIZED_SQL = _PARSED_FEED_SQL + """
+_NORMALIZED_SQL = PARSED_FEED_SQL + """
 , normalized AS (
   SELECT *, rating - avg(rating) OVER (PARTITION BY user_id) AS norm_rating FROM reviews
 )
@@ -296,13 +296,13 @@ SELECT user_id, product_id, count(*) AS n_reviews, list_sort(list(norm_rating))
 FROM normalized GROUP BY user_id, product_id
 """
 
-REPEATED_USER_PRODUCT_REVIEWS_SQL = _PARSED_FEED_SQL + """
+REPEATED_USER_PRODUCT_REVIEWS_SQL = PARSED_FEED_SQL + """
 SELECT user_id, product_id, count(*) AS n_reviews, min(rating) AS min_rating,
        max(rating) AS max_rating, count(DISTINCT rating) AS n_distinct_ratings
 FROM reviews GROUP BY user_id, product_id HAVING count(*) >= 2
 """
 
-HEAVY_REVIEWERS_SQL = _PARSED_FEED_SQL + """
+HEAVY_REVIEWERS_SQL = PARSED_FEED_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, user_id) AS INTEGER) AS rank,
        user_id, n_reviews, n_products, mean_rating
 FROM (SELECT user_id, count(*) AS n_reviews, count(DISTINCT product_id) AS n_products,
@@ -317,7 +317,7 @@ _MONTHLY_SQL = """
 )
 """
 
-MONTHLY_RATING_COUNTS_SQL = _PARSED_FEED_SQL + _MONTHLY_SQL.format(source="reviews") + """
+MONTHLY_RATING_COUNTS_SQL = PARSED_FEED_SQL + _MONTHLY_SQL.format(source="reviews") + """
 SELECT month, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users,
        count(DISTINCT product_id) AS n_products, avg(rating) AS mean_rating
 FROM monthly GROUP BY month
