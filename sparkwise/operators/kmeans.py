@@ -1,4 +1,4 @@
-"""k-means per point file: a deterministic Lloyd's algorithm and MLlib's k-means||.
+"""k-means per point file: Lloyd's algorithm from a deterministic or a randomised parallel start.
 
 A *model* is one clustering, identified by the model keys: the file name, plus
 ``k`` when several values of k are fitted together (the points are then repeated
@@ -15,15 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkwise.functions.random import hash_uniform
 from sparkwise.functions.vectors import nearest_distance, nearest_index
 from sparkwise.operators.joins import materialize
 
 FILE = "file_name"
+OVERSAMPLING_ROUNDS = 5
+RECLUSTER_ROUNDS = 10
 
 
 def first_distinct_centers(points: DataFrame, ks: int | Sequence[int]) -> DataFrame:
@@ -117,16 +122,71 @@ def clustering_cost(points: DataFrame, centers: DataFrame) -> DataFrame:
     return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"), F.sum("_d").alias("cost"))
 
 
-def fit_mllib(points: DataFrame, k: int, max_iter: int, seed: int, init_mode: str = "k-means||") -> DataFrame:
-    """MLlib k-means per file (randomised parallel k-means++ start by default)."""
-    from pyspark.ml.clustering import KMeans
-
-    files = [r[FILE] for r in points.select(FILE).distinct().orderBy(FILE).collect()]
-    vectors = points.select(FILE, array_to_vector(F.col("features")).alias("features"))
-    rows = []
-    for f in files:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol="features").fit(
-            vectors.where(F.col(FILE) == f)
+def _reclustered(keys: list[str], seed: int):
+    """Draw the starting centres of one model from its weighted candidates."""
+
+    def choose(candidates: pd.DataFrame) -> pd.DataFrame:
+        first = candidates.iloc[0]
+        rows = candidates.sort_values("cluster")
+        points, weights = np.array(rows["center"].tolist()), rows["n_points"].to_numpy(float)
+        draw = np.random.default_rng(seed)
+        centers = points[[draw.choice(len(points), p=weights / weights.sum())]]
+        far = ((points - centers[0]) ** 2).sum(axis=1)
+        while len(centers) < first["k"] and (weights * far).sum() > 0:
+            new = points[draw.choice(len(points), p=weights * far / (weights * far).sum())]
+            centers = np.vstack([centers, new])
+            far = np.minimum(far, ((points - new) ** 2).sum(axis=1))
+        for _ in range(RECLUSTER_ROUNDS):
+            near = ((points[:, None] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+            for j in set(near.tolist()):
+                centers[j] = np.average(points[near == j], axis=0, weights=weights[near == j])
+        return pd.DataFrame({**{key: [first[key]] for key in keys}, "centers": [centers.tolist()]})
+
+    return choose
+
+
+def parallel_start(points: DataFrame, ks: int | Sequence[int], seed: int) -> DataFrame:
+    """Randomised starts by oversampling (k-means||), for all files and every k in the same passes.
+
+    Each model begins with one random point.  In each of a few passes it gains ``2 k``
+    candidates, drawn with a chance that grows with a point's squared distance from the
+    candidates so far: the points where an exponential clock of that rate rings first.
+    The candidates, weighted by the points nearest to them, are then clustered on their
+    own; there are at most ``1 + 10 k`` of them, however many points there are.
+
+    Clocks run on hashes of the seed, file name and line number, so a start doesn't
+    depend on partitioning.  A file with fewer than k distinct points gets as many centres.
+    """
+    several = not isinstance(ks, int)
+    keys = [FILE, "k"] if several else [FILE]
+    points = with_k(points, ks) if several else points
+    k = F.col("k") if several else F.lit(ks)
+
+    def clock(turn: int) -> Column:
+        return -F.log(1 - hash_uniform(seed + turn, *map(F.col, keys), F.col("line_no")))
+
+    first = points.groupBy(*keys).agg(F.min_by("features", F.struct(clock(0), "line_no")).alias("_first"))
+    centers = materialize(first.select(*keys, F.array("_first").alias("centers")))
+    for turn in range(1, OVERSAMPLING_ROUNDS + 1):
+        far = with_centers(points, centers).withColumn("_d", nearest_distance(F.col("features"), F.col("centers")))
+        rings = far.where("_d > 0").select(*points.columns, (clock(turn) / F.col("_d")).alias("_rings"))
+        in_order = Window.partitionBy(*keys).orderBy("_rings", "line_no")
+        drawn = rings.withColumn("_r", F.row_number().over(in_order)).where(F.col("_r") <= 2 * (max(ks) if several else ks))
+        new = drawn.where(F.col("_r") <= 2 * k).groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct("_r", "features"))).alias("_new")
         )
-        rows.append((f, [c.tolist() for c in model.clusterCenters()]))
-    return points.sparkSession.createDataFrame(rows, f"{FILE} string, centers array<array<double>>")
+        more = F.concat("centers", F.coalesce("_new.features", F.array()))
+        centers = materialize(centers.join(new, keys, "left").select(*keys, F.array_distinct(more).alias("centers")))
+    candidates = centers_report(points, centers).withColumn("_k", k)
+    if not several:
+        candidates = candidates.withColumn("k", F.col("_k"))
+    types = dict(points.dtypes)
+    schema = ", ".join([*(f"`{key}` {types[key]}" for key in keys), "centers array<array<double>>"])
+    weighted = candidates.where("n_points > 0").drop("_k")
+    return materialize(weighted.groupBy(*keys).applyInPandas(_reclustered(keys, seed), schema))
+
+
+def fit_parallel(points: DataFrame, ks: int | Sequence[int], rounds: int, seed: int) -> DataFrame:
+    """k-means per file (and k, for a list) from the randomised parallel start."""
+    start = parallel_start(points, ks, seed)
+    return lloyd(points if isinstance(ks, int) else with_k(points, ks), start, rounds)

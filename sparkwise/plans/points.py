@@ -9,11 +9,15 @@ number, so any engine and any partitioning draw the same sample.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwise.operators import clusters as C
+from sparkwise.operators.hotspots import find_hotspots
+from sparkwise.operators.joins import materialize
 from sparkwise.plans.common import output_path, report
 from sparkwise.sources import points as S
 from sparkwise.sources.tables import read_table
@@ -23,6 +27,9 @@ VECTORS = "vector_lines"
 SAMPLE_T = 100
 SAMPLE_M = 500
 SEED = 42
+HOTSPOT_RADIUS = 0.00305
+HOTSPOT_MINIMUM = 10
+SWEEP_TS = (25, 50, 100, 200, 400)
 
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,37 +61,42 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cluster_sizes(_labeled(spark, data_dir))
 
 
+def _stored_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed points, parsed and written once for the several passes over them."""
+    return materialize(_labeled(spark, data_dir))
+
+
 def _sample(points: DataFrame, t: int, seed: int) -> DataFrame:
     return C.sample_per_cluster(points, t, seed).select(*S.LABELED_COLUMNS)
 
 
 def sample_per_cluster(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED) -> DataFrame:
     """Reproducible Poisson sample with inclusion probability ``min(t / n_j, 1)``."""
-    return _sample(_labeled(spark, data_dir), t, seed)
+    return _sample(_stored_labeled(spark, data_dir), t, seed)
 
 
 def sample_per_cluster_capped(
     spark: SparkSession, data_dir: str, m: int = SAMPLE_M, seed: int = SEED
 ) -> DataFrame:
     """Per-cluster sample of expected size ``m // k``, cut to at most ``m // k`` points."""
-    return C.sample_per_cluster_capped(_labeled(spark, data_dir), m, seed).select(*S.LABELED_COLUMNS)
+    return C.sample_per_cluster_capped(_stored_labeled(spark, data_dir), m, seed).select(*S.LABELED_COLUMNS)
 
 
 def cluster_distance_sums(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED) -> DataFrame:
     """Sum of squared distances from every point to every cluster's sampled points."""
-    points = _labeled(spark, data_dir)
+    points = _stored_labeled(spark, data_dir)
     return C.cluster_distance_sums(points, _sample(points, t, seed))
 
 
 def silhouette_points(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED) -> DataFrame:
     """Approximate a, b and s of every point (expected sample sizes as denominators)."""
-    points = _labeled(spark, data_dir)
+    points = _stored_labeled(spark, data_dir)
     return C.silhouette_points(points, _sample(points, t, seed), t, "expected")
 
 
 def silhouette_approx(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED) -> DataFrame:
     """Approximate mean silhouette of each labeled file."""
-    points = _labeled(spark, data_dir)
+    points = _stored_labeled(spark, data_dir)
     return C.mean_silhouette(C.silhouette_points(points, _sample(points, t, seed), t, "expected"))
 
 
@@ -92,18 +104,18 @@ def silhouette_approx_realized(
     spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED
 ) -> DataFrame:
     """Approximate mean silhouette with realized sample sizes as denominators."""
-    points = _labeled(spark, data_dir)
+    points = _stored_labeled(spark, data_dir)
     return C.mean_silhouette(C.silhouette_points(points, _sample(points, t, seed), None, "realized"))
 
 
 def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean silhouette of each labeled file over all its points."""
-    return C.silhouette_exact(_labeled(spark, data_dir))
+    return C.silhouette_exact(_stored_labeled(spark, data_dir))
 
 
 def silhouette_by_cluster(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, seed: int = SEED) -> DataFrame:
     """Mean approximate silhouette of each cluster."""
-    points = _labeled(spark, data_dir)
+    points = _stored_labeled(spark, data_dir)
     return C.silhouette_by_cluster(points, _sample(points, t, seed), t)
 
 
@@ -117,6 +129,13 @@ def duplicate_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.duplicate_point_counts(_labeled(spark, data_dir))
 
 
+def pickup_hotspots(
+    spark: SparkSession, data_dir: str, radius: float = HOTSPOT_RADIUS, minimum: int = HOTSPOT_MINIMUM
+) -> DataFrame:
+    """Places where the points of each labeled file crowd together; their given clusters play no part."""
+    return find_hotspots(_stored_labeled(spark, data_dir), radius, minimum)
+
+
 def point_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unlabeled file: lines, valid points, dimension and coordinate ranges."""
     lines = read_table(spark, data_dir, VECTORS)
@@ -146,36 +165,32 @@ def run_silhouette_report(
     writes the lines it sets aside, with their reasons, to ``rejects_path``
     when given, draws one per-cluster sample, and reports per file the
     approximate silhouette of all points beside the exact silhouette of the
-    sample as a point set of its own.  The points and the sample are persisted
-    for the two scores, and each score is timed.
+    sample as a point set of its own.  The text is parsed once; points and sample are
+    written for the two scores, and each score is timed.
     """
-    lines = spark.read.parquet(lines_path)
+    kept_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    classified = S.classify_labeled_points(spark.read.parquet(lines_path))
+    classified = materialize(classified.select(*S.LABELED_COLUMNS, kept_line, "reason"))
     if rejects_path is not None:
-        S.labeled_point_rejects(lines).write.mode("overwrite").parquet(rejects_path)
-    points = S.parse_labeled_points(lines).persist()
-    sample = _sample(points, t, seed).persist()
-    try:
-        started = time.perf_counter()
-        approx = C.mean_silhouette(C.silhouette_points(points, sample, t, "expected"))
-        approx = approx.select("file_name", "n_points", F.col("silhouette").alias("approx_full"))
-        approx_rows = approx.collect()
-        approx_seconds = time.perf_counter() - started
-        started = time.perf_counter()
-        exact = C.silhouette_exact(sample).select(
-            "file_name", F.col("n_points").alias("n_sample"), F.col("silhouette").alias("exact_sample")
-        )
-        exact_rows = exact.collect()
-        exact_seconds = time.perf_counter() - started
-    finally:
-        sample.unpersist()
-        points.unpersist()
+        rejects = classified.where("reason is not null").select(*S.REJECT_COLUMNS)
+        rejects.write.mode("overwrite").parquet(rejects_path)
+    points = classified.where("reason is null").select(*S.LABELED_COLUMNS)
+    sample = materialize(_sample(points, t, seed))
+    started = time.perf_counter()
+    approx = C.mean_silhouette(C.silhouette_points(points, sample, t, "expected"))
+    left = materialize(approx.select("file_name", "n_points", F.col("silhouette").alias("approx_full")))
+    approx_seconds = time.perf_counter() - started
+    started = time.perf_counter()
+    exact = C.silhouette_exact(sample).select(
+        "file_name", F.col("n_points").alias("n_sample"), F.col("silhouette").alias("exact_sample")
+    )
+    right = materialize(exact)
+    exact_seconds = time.perf_counter() - started
     figures = report(
         "silhouette_report",
         approx_seconds=round(approx_seconds, 3),
         exact_seconds=round(exact_seconds, 3),
     )
-    left = spark.createDataFrame(approx_rows, approx.schema)
-    right = spark.createDataFrame(exact_rows, exact.schema)
     result = left.join(right, "file_name", "left").select(
         "file_name",
         "n_points",
@@ -198,6 +213,46 @@ def silhouette_report(spark: SparkSession, data_dir: str, t: int = SAMPLE_T, see
     return result
 
 
+def run_silhouette_sweep(points: DataFrame, ts: Sequence[int], seed: int = SEED) -> tuple[DataFrame, dict]:
+    """Approximate silhouettes of every file for several sample sizes, beside the exact one.
+
+    Returns rows ``file_name, t, n_points, n_sample, approx_silhouette,
+    exact_silhouette`` and the seconds that each score took.
+    """
+    seconds = {}
+
+    def timed(name: str, rows: DataFrame) -> DataFrame:
+        started = time.perf_counter()
+        rows = materialize(rows)
+        seconds[name] = round(time.perf_counter() - started, 3)
+        return rows
+
+    exact = timed("exact", C.silhouette_exact(points)).select("file_name", F.col("silhouette").alias("exact_silhouette"))
+    approx = []
+    for t in ts:
+        sample = materialize(_sample(points, t, seed))
+        scores = timed(f"t={t}", C.mean_silhouette(C.silhouette_points(points, sample, t, "expected")))
+        sampled = sample.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_sample"))
+        approx.append(scores.join(sampled, "file_name", "left").withColumn("t", F.lit(t)))
+    result = reduce(DataFrame.unionByName, approx).join(exact, "file_name").select(
+        "file_name",
+        "t",
+        "n_points",
+        F.coalesce("n_sample", F.lit(0)).cast("bigint").alias("n_sample"),
+        F.col("silhouette").alias("approx_silhouette"),
+        "exact_silhouette",
+    )
+    return result, report("silhouette_sweep_report", seconds=seconds)
+
+
+def silhouette_sweep_report(
+    spark: SparkSession, data_dir: str, ts: Sequence[int] = SWEEP_TS, seed: int = SEED
+) -> DataFrame:
+    """How near the approximate silhouette comes to the exact one at each sample size."""
+    result, _ = run_silhouette_sweep(_stored_labeled(spark, data_dir), ts, seed)
+    return result
+
+
 # DuckDB statements that state the same results over views named after the
 # tables.  Silhouettes are stated pairwise (every point against every sampled
 # point), independently of the moments identity the Spark jobs use.
@@ -332,6 +387,38 @@ SELECT a.file_name, a.n_points, coalesce(ex.n_points, 0) AS n_sample, a.approx_f
 FROM approx a LEFT JOIN ex USING (file_name)
 """
 )
+PICKUP_HOTSPOTS_SQL = _LABELED_SQL + """
+, places AS (SELECT file_name, features, count(*) AS n, min(line_no) AS first_line FROM points GROUP BY ALL),
+near AS (
+  SELECT p.file_name, p.features, p.first_line, q.features AS f2, q.first_line AS other_line, q.n
+  FROM places p JOIN places q ON p.file_name = q.file_name
+    AND abs(p.features[1] - q.features[1]) <= 0.00305 AND abs(p.features[2] - q.features[2]) <= 0.00305
+    AND (p.features[1] - q.features[1]) ** 2 + (p.features[2] - q.features[2]) ** 2 <= 0.00305 ** 2
+), counted AS (SELECT file_name, first_line, sum(n) AS n_neighbors FROM near GROUP BY ALL),
+core AS (SELECT file_name, first_line FROM counted WHERE n_neighbors >= 10),
+links AS (
+  SELECT n.file_name, n.first_line, n.other_line FROM near n
+  JOIN core a ON a.file_name = n.file_name AND a.first_line = n.first_line
+  JOIN core b ON b.file_name = n.file_name AND b.first_line = n.other_line
+), reach AS (
+  WITH RECURSIVE r(file_name, first_line, low) USING KEY (file_name, first_line) AS (
+    SELECT file_name, first_line, first_line FROM core
+    UNION
+    SELECT l.file_name, l.first_line, min(r.low) FROM r JOIN links l ON l.file_name = r.file_name AND l.other_line = r.first_line
+    JOIN recurring.r old ON old.file_name = l.file_name AND old.first_line = l.first_line
+    WHERE r.low < old.low GROUP BY ALL
+  ) SELECT * FROM r
+), labelled AS (
+  SELECT n.file_name, n.features, min(r.low) AS border, any_value(c.n_neighbors) AS n_neighbors,
+         min(r.low) FILTER (r.first_line = n.first_line) AS own
+  FROM near n JOIN counted c ON c.file_name = n.file_name AND c.first_line = n.first_line
+  LEFT JOIN reach r ON r.file_name = n.file_name AND r.first_line = n.other_line
+  GROUP BY n.file_name, n.features
+)
+SELECT p.file_name, p.line_no, CAST(n_neighbors AS BIGINT) AS n_neighbors, n_neighbors >= 10 AS is_core,
+       coalesce(own, border) AS hotspot
+FROM points p JOIN labelled l ON l.file_name = p.file_name AND l.features = p.features
+"""
 CLUSTER_CENTROIDS_SQL = _LABELED_SQL + """
 , coords AS (
   SELECT file_name, cluster, line_no, generate_subscripts(features, 1) AS i, unnest(features) AS x

@@ -90,7 +90,7 @@ def test_sweep_and_selection(spark, small_dir):
         assert s == max(r.silhouette for r in rows if r.file_name == f)
 
 
-def test_mllib_fit_gives_k_centres(spark, small_dir):
+def test_parallel_fit_covers_all_points(spark, small_dir):
     out = P.kmeans_fit_parallel(spark, small_dir).collect()
     files = {r.file_name for r in out}
     assert len(out) == 5 * len(files)
@@ -98,6 +98,29 @@ def test_mllib_fit_gives_k_centres(spark, small_dir):
     assert total == P._points(spark, small_dir).count()
 
 
+def test_parallel_start_finds_the_groups_of_many_files(spark):
+    """1,000 files with four far groups each, fitted in the same passes, whatever the partitions."""
+    points = spark.range(40_000).selectExpr(
+        "concat('f', id % 1000) as file_name",
+        "id as line_no",
+        "array(double(100 * (id div 1000 % 4) + id div 4000 / 10), double(id % 1000)) as features",
+    )
+    centers = _by_model(K.fit_parallel(points, 4, 2, seed=7))
+    assert len(centers) == 1000
+    want = [0.45, 100.45, 200.45, 300.45]
+    for (name,), found in centers.items():
+        assert sorted(c[0] for c in found) == pytest.approx(want) and {c[1] for c in found} == {float(name[1:])}
+    some = points.where("file_name in ('f1', 'f2')")
+    again = _by_model(K.parallel_start(some.repartition(3), [2, 4], seed=7))
+    assert again == _by_model(K.parallel_start(some.coalesce(1), [2, 4], seed=7))
+    assert {key: len(c) for key, c in again.items()} == {(f, k): k for f in ("f1", "f2") for k in (2, 4)}
+
+
+def test_parallel_start_with_few_distinct_points(spark):
+    centers = _by_model(K.parallel_start(_points(spark, [(1, 1)] * 5 + [(2, 2)]), 4, seed=1))
+    assert sorted(centers[("f",)]) == [[1.0, 1.0], [2.0, 2.0]]
+
+
 def test_batched_sweep_matches_one_fit_per_k(spark, small_dir):
     points = P._points(spark, small_dir)
     together = _by_model(K.fit_lloyd_many(points, [3, 4], 4))
@@ -150,6 +173,14 @@ def test_sweep_matches_brute_force(spark, small_dir):
             assert sweep[(f, k)] == pytest.approx(want, rel=1e-9)
 
 
+def test_cost_sweep_agrees_with_single_jobs(spark, small_dir):
+    rows = {(r.file_name, r.k): r for r in P.kmeans_cost_sweep(spark, small_dir, k_start=4, h=2).collect()}
+    for r in P.kmeans_cost(spark, small_dir).collect():
+        assert rows[r.file_name, 5].cost == pytest.approx(r.cost)
+    for r in P.kmeans_sweep(spark, small_dir, k_start=5, h=1).collect():
+        assert rows[r.file_name, 5].silhouette == pytest.approx(r.silhouette)
+
+
 def test_sweep_per_k_timing_gives_same_scores(spark, small_dir):
     batched, timings = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60, per_k=False)
     single, per_k = P.run_kmeans_sweep(spark, P._points(spark, small_dir), 3, 2, 4, 60)

@@ -139,3 +139,17 @@ def test_vector_line_parsing(spark):
     assert [rows[i].reason for i in range(1, 9)] == [
         None, None, "malformed", "malformed", "malformed", "dimension", "malformed", None
     ]
+
+
+def test_silhouette_sweep_agrees_with_single_scores(spark, small_dir):
+    rows = {(r.file_name, r.t): r for r in P.silhouette_sweep_report(spark, small_dir, ts=(50, 100, 10_000)).collect()}
+    for t in (50, 100):
+        for r in P.silhouette_approx(spark, small_dir, t=t).collect():
+            assert rows[r.file_name, t].approx_silhouette == pytest.approx(r.silhouette)
+            assert rows[r.file_name, t].n_points == r.n_points
+    for r in P.silhouette_exact(spark, small_dir).collect():
+        for t in (50, 100, 10_000):
+            assert rows[r.file_name, t].exact_silhouette == pytest.approx(r.silhouette)
+        # With every point in the sample both scores are the same.
+        assert rows[r.file_name, 10_000].approx_silhouette == pytest.approx(r.silhouette)
+        assert rows[r.file_name, 10_000].n_sample == rows[r.file_name, 50].n_points
