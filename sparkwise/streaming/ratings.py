@@ -7,12 +7,12 @@ line``), each file whole; the file source picks them up in arrival order,
 *Incremental ingest* classifies each micro-batch once and writes its valid
 reviews and its rejects into batch-id folders (see ``streaming.common``).
 
-*Running top products* keeps two small partial aggregates per micro-batch -
-per user ``(n, sum of ratings)`` and per (user, product) ``(n, max rating)`` -
-and after each batch recomputes the ranking from the partials:
-``max_norm(p) = max over users u of (max_rating(u, p) - mean(u))``.  A late
-review changes its user's mean, and with it earlier normalised ratings, which
-is why the ranking is recomputed from the partials rather than patched.
+*Running top products* keeps one row per user and product in Spark's own streaming
+state: the number, sum and maximum of their ratings.  The state lives in the checkpoint,
+one version per micro-batch, and a batch updates only the rows it touches.  A late review
+changes its user's mean, and with it earlier normalised ratings, so the ranking is taken
+from the whole state after every batch: ``max over users u of (max_rating(u, p) -
+mean(u))``.  Each ranking goes to a folder of its own, so readers always find a whole one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.operators.joins import skew_split_join
 from sparkwise.operators.ratings import rank_top
 from sparkwise.sources import ratings as S
 from sparkwise.sources.tables import LINE_TABLE_SCHEMA
@@ -30,8 +29,7 @@ REVIEW_SCHEMA_DDL = (
     "file_name string, line_no long, product_id string, user_id string, rating double, ts long"
 )
 REJECT_SCHEMA_DDL = "file_name string, line_no long, line string, reason string"
-USER_PARTIAL_DDL = "user_id string, n long, rating_sum double"
-PAIR_PARTIAL_DDL = "user_id string, product_id string, n long, max_rating double"
+RANKING_DDL = "rank int, product_id string, max_norm_rating double"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -83,16 +81,13 @@ def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_batches(spark, table_dir, REVIEW_SCHEMA_DDL)
 
 
-def top_from_partials(users: DataFrame, pairs: DataFrame, t: int) -> DataFrame:
-    """The top-``t`` ranking from per-user and per-(user, product) partial aggregates."""
-    user_means = users.groupBy("user_id").agg(
-        F.sum("n").alias("_n"), (F.sum("rating_sum") / F.sum("n")).alias("_mean")
-    )
-    pair_max = pairs.groupBy("user_id", "product_id").agg(F.max("max_rating").alias("_max"))
+def top_of_pairs(pairs: DataFrame, t: int) -> DataFrame:
+    """The top-``t`` ranking from per-(user, product) ``n, rating_sum, max_rating``."""
+    means = pairs.groupBy("user_id").agg((F.sum("rating_sum") / F.sum("n")).alias("_mean"))
     per_product = (
-        skew_split_join(pair_max, user_means, "user_id", "_n")
+        pairs.join(means, "user_id")
         .groupBy("product_id")
-        .agg(F.max(F.col("_max") - F.col("_mean")).alias("max_norm_rating"))
+        .agg(F.max(F.col("max_rating") - F.col("_mean")).alias("max_norm_rating"))
     )
     ranked = rank_top(per_product, t, [F.desc("max_norm_rating"), F.asc("product_id")])
     return ranked.select("rank", "product_id", "max_norm_rating")
@@ -101,7 +96,6 @@ def top_from_partials(users: DataFrame, pairs: DataFrame, t: int) -> DataFrame:
 def top_products_stream(
     spark: SparkSession,
     landing_dir: str,
-    state_dir: str,
     result_dir: str,
     checkpoint_dir: str,
     t: int = 10,
@@ -109,33 +103,26 @@ def top_products_stream(
     available_now: bool = True,
 ):
     """Keep the top-``t`` normalised products current as export files arrive."""
-    users_dir = f"{state_dir.rstrip('/')}/users"
-    pairs_dir = f"{state_dir.rstrip('/')}/pairs"
+    reviews = S.parse_rating_lines(line_stream(spark, landing_dir, max_files_per_trigger))
+    pairs = reviews.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max("rating").alias("max_rating")
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reviews = S.parse_rating_lines(batch)
-        write_batch(
-            reviews.groupBy("user_id").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
-            ),
-            users_dir,
-            batch_id,
-        )
-        write_batch(
-            reviews.groupBy("user_id", "product_id").agg(
-                F.count(F.lit(1)).alias("n"), F.max("rating").alias("max_rating")
-            ),
-            pairs_dir,
-            batch_id,
-        )
-        top = top_from_partials(
-            read_batches(spark, users_dir, USER_PARTIAL_DDL),
-            read_batches(spark, pairs_dir, PAIR_PARTIAL_DDL),
-            t,
-        )
-        top.write.mode("overwrite").parquet(result_dir)
-
-    query = start(line_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, available_now)
+    def handle(state: DataFrame, batch_id: int) -> None:
+        state.persist()
+        try:
+            write_batch(top_of_pairs(state, t).coalesce(1), result_dir, batch_id)
+        finally:
+            state.unpersist()
+
+    query = start(pairs, handle, checkpoint_dir, available_now, output_mode="complete")
     if available_now:
         run_until_done(query)
     return query
+
+
+def current_top_products(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The ranking after the last finished batch of ``top_products_stream``."""
+    rankings = spark.read.schema(f"{RANKING_DDL}, batch_id long").parquet(result_dir)
+    last = rankings.agg(F.max("batch_id")).scalar()
+    return rankings.where(F.col("batch_id") == last).drop("batch_id")

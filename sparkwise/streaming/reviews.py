@@ -14,7 +14,8 @@ a counted row; it only lets Spark forget days that can no longer change.
 Redeliveries repeat a row exactly and are removed with
 ``dropDuplicatesWithinWatermark`` on ``review_id``.  Counts are emitted in
 update mode with their new totals into batch-id folders; a day's count is the
-largest total written for it.
+largest total written for it.  A second query writes each day once, when the
+watermark has passed it and its count can no longer change.
 """
 
 from __future__ import annotations
@@ -58,8 +59,12 @@ def daily_review_counts_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    finished_dir: str | None = None,
 ):
-    """Run the counting query and the late-rows query over the same landing folder."""
+    """Run the counting query and the late-rows query over the same landing folder.
+
+    With ``finished_dir``, finished days are written there too, each once.
+    """
     staged = with_review_day(review_stream(spark, landing_dir, max_files_per_trigger))
     on_time = (
         staged.where(~F.col("is_late"))
@@ -79,10 +84,22 @@ def daily_review_counts_stream(
     cp = checkpoint_dir.rstrip("/")
     count_query = start(counts, handle_counts, f"{cp}/counts", available_now, output_mode="update")
     late_query = start(staged.where(F.col("is_late")), handle_late, f"{cp}/late", available_now)
+    queries = [count_query, late_query]
+    if finished_dir is not None:
+
+        def handle_finished(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch.select("product_id", "review_date", "n_reviews"), finished_dir, batch_id)
+
+        queries.append(start(counts, handle_finished, f"{cp}/finished", available_now))
     if available_now:
-        run_until_done(count_query)
-        run_until_done(late_query)
-    return count_query, late_query
+        for query in queries:
+            run_until_done(query)
+    return tuple(queries)
+
+
+def finished_daily_counts(spark: SparkSession, finished_dir: str) -> DataFrame:
+    """The counts of all days that can no longer change."""
+    return read_batches(spark, finished_dir, COUNT_DDL)
 
 
 def current_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 import os
+from functools import reduce
 
+import pytest
+from pyspark.sql import DataFrame
 
 from sparkwise.operators import ratings as R
 from sparkwise.operators import text as X
@@ -53,10 +56,30 @@ def test_running_top_products_equal_batch_result(spark, tmp_path):
         frame = _export(spark, *export)
         everything = frame if everything is None else everything.unionByName(frame)
         _land(spark, frame, landing, i)
-        SR.top_products_stream(spark, landing, f"{base}/state", f"{base}/result", f"{base}/cp", t=3)
-    got = [tuple(r) for r in spark.read.parquet(f"{base}/result").orderBy("rank").collect()]
-    want = [tuple(r) for r in R.top_products(S.parse_rating_lines(everything), 3).collect()]
-    assert got == want
+        SR.top_products_stream(spark, landing, f"{base}/result", f"{base}/cp", t=3)
+        got = [tuple(r) for r in SR.current_top_products(spark, f"{base}/result").orderBy("rank").collect()]
+        assert got == [tuple(r) for r in R.top_products(S.parse_rating_lines(everything), 3).collect()]
+
+
+def test_running_top_products_resume_a_broken_batch(spark, tmp_path, monkeypatch):
+    landing, base = str(tmp_path / "landing"), str(tmp_path)
+    for i, export in enumerate(EXPORTS):
+        _land(spark, _export(spark, *export), landing, i)
+    args, write = (spark, landing, f"{base}/result", f"{base}/cp", 3), SR.write_batch
+
+    def broken(rows, folder, batch_id):
+        write(rows, folder, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped during a batch")
+
+    monkeypatch.setattr(SR, "write_batch", broken)
+    with pytest.raises(Exception, match="stopped during a batch"):
+        SR.top_products_stream(*args)
+    monkeypatch.setattr(SR, "write_batch", write)
+    SR.top_products_stream(*args)
+    everything = reduce(DataFrame.unionByName, [_export(spark, *export) for export in EXPORTS])
+    got = [tuple(r) for r in SR.current_top_products(spark, f"{base}/result").orderBy("rank").collect()]
+    assert got == [tuple(r) for r in R.top_products(S.parse_rating_lines(everything), 3).collect()]
 
 
 def test_word_count_stream_survives_restart(spark, tmp_path):
@@ -94,7 +117,11 @@ def test_daily_counts_drop_late_rows_and_redeliveries(spark, tmp_path):
     ]
     for i, rows in enumerate(batches):
         _land(spark, spark.createDataFrame(rows, REVIEW_SCHEMA), landing, i)
-        SV.daily_review_counts_stream(spark, landing, f"{base}/counts", f"{base}/late", f"{base}/cp")
+        SV.daily_review_counts_stream(
+            spark, landing, f"{base}/counts", f"{base}/late", f"{base}/cp", finished_dir=f"{base}/finished"
+        )
     got = {(r.product_id, str(r.review_date)): r.n_reviews for r in SV.current_daily_counts(spark, f"{base}/counts").collect()}
     assert got == {("P1", "2020-01-01"): 3, ("P2", "2020-01-10"): 1}
     assert SV.late_row_count(spark, f"{base}/late") == 2
+    finished = SV.finished_daily_counts(spark, f"{base}/finished").collect()
+    assert [(r.product_id, str(r.review_date), r.n_reviews) for r in finished] == [("P1", "2020-01-01", 3)]
