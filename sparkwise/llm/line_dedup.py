@@ -26,7 +26,7 @@ Defined results: lines without a word (blank lines) always stay, as do all lines
 of rows whose doc_id is null.  A null text has no lines.  Of repeated lines, the
 first stays.  Rows that share a doc_id count as one document.  Only
 ``without_repeated_lines`` goes by rows instead of ids: it takes every row as a
-document of its own, rows without a doc_id last.
+document of its own, in the order in which the rows are stored.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.operators.components import connected_components
 from sparkwise.llm.ordering import numbered_documents
 from sparkwise.llm.storage import stored
 from sparkwise.llm.words import HAS_WORD, evaluated_here
+from sparkwise.operators.components import connected_components
 from sparkwise.sources.tables import read_table
 
 MIN_SIMILARITY = 0.8

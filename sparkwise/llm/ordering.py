@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwise.llm.storage import stored
 
+# A file has fewer rows than this power of two.
+FILE_ROW_BITS = 40
+
 
 def numbered_documents(docs: DataFrame) -> DataFrame:
-    """Each row as ``doc`` with a ``row_no`` of its own, which rises with doc_id (nulls last).
+    """Each row as ``doc`` with a ``row_no`` of its own, which rises in the order of the files and their rows.
 
-    Ids may be missing or repeated; these numbers are not.  They are stored together
-    with the rows, so they never change sides.
+    Ids may be missing or repeated; these numbers are not.  They are read off the place
+    of each row in its file, so rows that come straight from files are neither moved nor
+    written again, and keep their numbers whenever they are read.  Other rows are stored first.
     """
-    order = [F.col("doc.doc_id").asc_nulls_last(), F.xxhash64("doc.text").asc()]
-    rows = docs.select(F.struct("*").alias("doc")).repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(rows.select(F.monotonically_increasing_id().alias("row_no"), "doc"), "numbered")
+    columns = docs.columns
+    try:
+        files = docs.select("_metadata.file_path")
+    except AnalysisException:
+        docs = stored(docs, "documents")
+        files = docs.select("_metadata.file_path")
+    # One row for each file.
+    numbers = files.distinct().select("file_path", F.row_number().over(Window.orderBy("file_path")).alias("file_no"))
+    rows = docs.select(F.struct(*columns).alias("doc"), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    row_no = F.shiftleft(F.col("file_no").cast("long"), FILE_ROW_BITS) + F.col("row_index")
+    return rows.join(F.broadcast(stored(numbers, "files")), "file_path").select(row_no.alias("row_no"), "doc")
 
 
 def with_running_totals(rows: DataFrame, order: list[Column], totals: dict[str, Column]) -> DataFrame:

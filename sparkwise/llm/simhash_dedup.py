@@ -31,9 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.operators.components import connected_components
 from sparkwise.llm.ordering import numbered_documents
 from sparkwise.llm.storage import stored
+from sparkwise.operators.components import connected_components
 from sparkwise.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -215,9 +215,9 @@ def similar_documents(
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each similar group: the one with the lowest doc_id.
+    """``docs`` with one document of each similar group: the one that is stored first.
 
-    Of rows that share that doc_id one stays; a row without a doc_id stays only if no other has one.
+    Every row is a document of its own, whether it has a doc_id or shares one with others.
     """
     rows = numbered_documents(docs)
     groups = similar_documents(rows.select(F.col("row_no").alias("doc_id"), "doc.text"), shingle_words, max_bits)

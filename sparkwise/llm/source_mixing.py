@@ -96,7 +96,7 @@ def output_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_slots") - 1) / SLOT_RUN))))
     )
     # A source may fill most of the mix: its runs are dealt out before they become slots.
-    dealt = runs.repartition("source_no", "run")
+    dealt = runs.repartition(max(1, round(total / block_words / SLOT_RUN)), "source_no", "run")
     start = F.col("run") * SLOT_RUN
     slot = F.explode(F.sequence(start, F.least(start + SLOT_RUN, F.col("n_slots")) - 1))
     key = F.xxhash64(F.lit(seed), "source_no")
@@ -146,7 +146,9 @@ def mix_plan(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED)
     pieces = pieces.select(
         "source_no", "block", "row_no", "doc_id", first.alias("first_word"), (last - first).alias("n_words")
     )
-    spans = output_slots(sources, block_words, seed).join(pieces, ["source_no", "block"])
+    # Written first, so that their real size decides how they are joined.
+    slots = stored(output_slots(sources, block_words, seed), "slots")
+    spans = slots.join(pieces, ["source_no", "block"])
     return known, spans
 
 
@@ -189,9 +191,19 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of every document, beside its source's size and target."""
+    """How many words the mix takes of every document and where they go, beside its source's size and target.
+
+    ``shards`` lists the output shards whose slots drew blocks of the document.
+    """
     known, spans = mix_plan(read_table(spark, data_dir, "documents"))
-    taken = spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+    taken = spans.groupBy("row_no").agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")
+    )
     return known.join(taken, "row_no", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"),
     )

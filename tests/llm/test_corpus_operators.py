@@ -7,6 +7,9 @@ import struct
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from sparkwise.llm import source_mixing
 from sparkwise.llm.html_text import Field, feature_slots, fit, leaf_blocks, main_text
 from sparkwise.llm.length_packing import best_boundaries, packed, sequence_lengths, sequence_texts
 from sparkwise.llm.simhash_dedup import linked_groups, one_of_each, similar_documents
@@ -173,3 +176,18 @@ def test_formulas_stay_in_their_sentence():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
     page = f"<p>If {formula}<annotation>x=\\frac12</annotation></semantics></math>, stop.</p>"
     assert [b.text for b in leaf_blocks(page)] == ["If x = 1 2, stop."]
+
+
+def test_each_shard_draws_from_all_sources_by_weight(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "SHARD_BLOCKS", 200)
+    docs = spark.range(900).selectExpr("id as doc_id", "repeat('word ', 100) as text", "concat('s', id % 3) as source")
+    _, spans = mix_plan(docs, block_words=50)
+    drawn = {(r.shard, r.source_no): r.words for r in spans.groupBy("shard", "source_no").agg(F.sum("n_words").alias("words")).collect()}
+    shards = {shard for shard, _ in drawn}
+    assert len(shards) == 9 and len(drawn) == 27
+    for shard in shards:
+        total = sum(drawn[shard, source] for source in range(3))
+        # A multinomial draw of about 200 slots: shares of 1/6, 2/6 and 3/6, give or take five deviations.
+        for source in range(3):
+            share = (source + 1) / 6
+            assert abs(drawn[shard, source] / total - share) < 5 * (share * (1 - share) / 150) ** 0.5
