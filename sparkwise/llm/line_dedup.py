@@ -14,8 +14,8 @@ Jaccard similarity of ``MIN_SIMILARITY`` or more.  Steps:
 4. Word sets of the candidates are compared in full.
 
 Lines of a large near-copy group all resemble the group's first line, so a line
-that seems to match the first line of its word's group is compared with that
-one alone.  Lines for which this fails are compared with all others afterwards,
+that clearly seems to match an earlier line of its word's group is compared with
+the first such line alone.  Lines for which this fails are compared with all others afterwards,
 so no match is lost and no group is expanded into all its pairs.
 
 ``set_links`` counts all links between distinct word sets.  It compares the sets in
@@ -327,7 +327,13 @@ class _Rows:
             later = np.repeat(rest[low:high], n)
             offset = np.arange(len(later)) - np.repeat(np.cumsum(n) - n, n)
             earlier = start[later] + offset
-            fits, _ = self.may_match(later, earlier)
+            fits, clearly = self.may_match(later, earlier)
+            if not only_musts:
+                # Copies of one text need no pairs among themselves: each follows the first of its kind.
+                alike = np.flatnonzero(clearly)
+                alike = alike[np.unique(later[alike], return_index=True)[1]]
+                yield self.pairs(later[alike], earlier[alike], True)
+                fits &= ~np.isin(later, later[alike])
             yield self.pairs(later[fits], earlier[fits], False)
             low = high
 
