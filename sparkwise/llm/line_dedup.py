@@ -67,6 +67,8 @@ PAIR_KEY = ["later_doc", "later_line", "doc_id", "line_no"]
 CHUNK_BYTES = 1 << 17
 PAIRS_A_BATCH = 2_000_000
 SETS_A_BATCH = 200_000
+# Rows of one word that meet in one task; more are cut into blocks.
+GROUP_ROWS = 2000
 # Hash slots that tell which lines are in a candidate pair: a fixed number, so they always fit a broadcast.
 LINE_SLOTS = 1 << 21
 
@@ -442,16 +444,51 @@ def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float
     return stored(matches.unionByName(_verified(rest, lines, similarity)), "line_matches")
 
 
-class _Sets:
-    """Whole word sets of some groups, in the order of their groups' words."""
+class _Group:
+    """Distinct sets that share a prefix word, of one or several word groups in a row."""
 
     def __init__(self, table: pa.Table, similarity: float):
         self.similarity = similarity
-        self.word, self.key, self.doc_id, bits_a, bits_b = (table.column(k).to_numpy() for k in range(5))
-        self.bits_a, self.bits_b = bits_a.view(np.uint64), bits_b.view(np.uint64)
-        sets = table.column(5).combine_chunks()
+        self.group, self.word, self.block, self.n = (table[c].to_numpy() for c in ("group", "word", "block", "n"))
+        self.across = table["across"].to_numpy()
+        self.key, self.doc_id, self.line_no = (table[c].to_numpy() for c in ("set_key", "doc_id", "line_no"))
+        self.bits_a, self.bits_b = (table[c].to_numpy().view(np.uint64) for c in ("bits_a", "bits_b"))
+
+    def likely_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a group that set sizes and parity bits let pass."""
+        earlier = np.arange(len(self.n)) - np.searchsorted(self.group, self.group)
+        ends = np.cumsum(earlier)
+        low = 0
+        while low < len(ends):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + SETS_A_BATCH)))
+            n = earlier[low:high]
+            a = np.repeat(np.arange(low, high), n)
+            b = a - 1 - (np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n))
+            total = self.n[a] + self.n[b]
+            needed = _needed(total, self.similarity)
+            half = self.bits_b[a] ^ self.bits_b[b]
+            differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64) + np.bitwise_count(half)
+            fits = (np.minimum(self.n[a], self.n[b]) >= needed) & (differ <= total - 2 * needed)
+            fits &= (self.word[a] == self.word[b]) & (~self.across[a] | (self.block[a] != self.block[b]))
+            yield a[fits], b[fits]
+            low = high
+
+    def with_partners(self) -> pa.RecordBatch:
+        """The sets that are in a likely pair."""
+        found = np.zeros(len(self.n), bool)
+        for a, b in self.likely_pairs():
+            found[a] = found[b] = True
+        columns = [self.word[found], self.doc_id[found], self.line_no[found]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "doc_id", "line_no"])
+
+
+class _Sets(_Group):
+    """The same with the whole sets."""
+
+    def __init__(self, table: pa.Table, similarity: float):
+        super().__init__(table, similarity)
+        sets = table["words"].combine_chunks()
         codes = sets.flatten().to_numpy().view(np.uint64)
-        self.n = sets.value_lengths().to_numpy().astype(np.int64)
         self.at = np.cumsum(self.n) - self.n
         row = np.repeat(np.arange(len(self.n)), self.n)
         self.codes = np.unique(codes, return_inverse=True)[1]
@@ -469,62 +506,74 @@ class _Sets:
         found = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
         return np.bincount(pair[self.places[found] == wanted], minlength=len(a))
 
-    def linked(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Which pairs are similar and have no common word before their group's."""
-        total = self.n[a] + self.n[b]
-        needed = _needed(total, self.similarity)
-        half = self.bits_b[a] ^ self.bits_b[b]
-        differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64) + np.bitwise_count(half)
-        at = np.flatnonzero((np.minimum(self.n[a], self.n[b]) >= needed) & (differ <= total - 2 * needed))
-        at = at[self.common(a[at], b[at], self.before[a[at]]) == 0]
-        return at[self.common(a[at], b[at], self.n[a[at]]) >= needed[at]]
-
     def links(self) -> pa.RecordBatch:
-        """Per set with links: their number, and the document of one set that all linked ones lead to."""
+        """Per set with links: their number, and the document of one set that all linked ones lead to.
+
+        A pair counts if it is similar and has no common word before its group's.
+        """
         count, lead = np.zeros(len(self.n), np.int64), np.arange(len(self.n))
-        earlier = np.arange(len(self.n)) - np.searchsorted(self.word, self.word)
-        ends = np.cumsum(earlier)
-        low = 0
-        while low < len(ends):
-            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + SETS_A_BATCH)))
-            n = earlier[low:high]
-            a = np.repeat(np.arange(low, high), n)
-            b = a - 1 - (np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n))
-            linked = self.linked(a, b)
+        for a, b in self.likely_pairs():
+            new = self.common(a, b, self.before[a]) == 0
+            a, b = a[new], b[new]
+            linked = self.common(a, b, self.n[a]) >= _needed(self.n[a] + self.n[b], self.similarity)
             a, b = a[linked], b[linked]
             count += np.bincount(a, minlength=len(count)) + np.bincount(b, minlength=len(count))
             while (lead[a] != lead[b]).any():
                 np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
                 while (lead[lead] != lead).any():
                     lead = lead[lead]
-            low = high
         at = np.flatnonzero(count)
         columns = [self.key[at], count[at], self.doc_id[at], self.doc_id[lead[at]]]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_key", "links", "node", "other"])
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold every ``group`` they touch as a whole; the batches are in its order."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        groups = batch["group"].to_numpy()
+        if len(groups) == 0:
+            continue
+        # The last group may go on in the next batch.
+        cut = int(np.searchsorted(groups, groups[-1]))
+        if cut or (waiting and waiting[-1]["group"][-1].as_py() != groups[-1]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _dealt_by_word(rows: DataFrame) -> DataFrame:
+    """``rows`` (word, set_key, ...) in groups that hold all pairs of a word between them.
+
+    The rows of a frequent word are cut into blocks, and each two blocks meet in a group
+    of their own (``across``), so no task gets all pairs of a word.
+    """
+    blocks = F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("blocks")
+    large = stored(rows.groupBy("word").agg(blocks).where("blocks > 1"), "large_words")
+    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int").alias("block")
+    placed = rows.join(large, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select("*", own)
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    group = F.xxhash64("word", F.least("block", "other"), F.greatest("block", "other")).alias("group")
+    dealt = met.select("*", group, (F.col("block") != F.col("other")).alias("across")).drop("other", "blocks")
+    return dealt.repartition("group").sortWithinPartitions("group")
+
+
 def set_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarity: float) -> DataFrame:
     """Links of distinct word sets, added up per set and word: set_key, links, and documents they connect.
 
-    ``matches`` has every line with a similar earlier one, so all links lie in the groups of their words.
+    ``matches`` has every line with a similar earlier one, so all links lie in the groups of
+    their words.  Whole sets travel only for lines that seem to have a partner in their group.
     """
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            words = batch.column(0).to_numpy()
-            if len(words) == 0:
-                continue
-            # The last word's group may go on in the next batch.
-            cut = int(np.searchsorted(words, words[-1]))
-            if waiting and (cut or waiting[-1].column(0)[-1].as_py() != words[-1]):
-                yield _Sets(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), similarity).links()
-                waiting = []
-            elif cut:
-                yield _Sets(pa.Table.from_batches([batch.slice(0, cut)]), similarity).links()
-            waiting.append(batch.slice(cut))
-        if waiting:
-            yield _Sets(pa.Table.from_batches(waiting), similarity).links()
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            yield _Group(table, similarity).with_partners()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            yield _Sets(table, similarity).links()
 
     place = ["doc_id", "line_no"]
     short = prefixes(lines, similarity).withColumn("word", F.explode(F.array_distinct("prefix")))
@@ -532,13 +581,13 @@ def set_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarit
     words = stored(short.join(later, place, "left_semi").select("word").distinct(), "linked_words")
     met = stored(
         short.join(words, "word", "left_semi").join(firsts.select("set_key", *place), ["set_key", *place], "left_semi")
-        .select("word", "set_key", *place, "bits_a", "bits_b"),
+        .select("word", "set_key", *place, "n", "bits_a", "bits_b"),
         "linked_rows",
     )
-    sets = _words_of(lines, met.select(*place))
-    rows = met.join(sets, place).select("word", "set_key", "doc_id", "bits_a", "bits_b", "words")
-    by_word = rows.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(meet, "set_key long, links long, node long, other long")
+    likely = _dealt_by_word(met).mapInArrow(find, "word int, doc_id long, line_no int").distinct()
+    likely = stored(met.join(stored(likely, "likely_rows"), ["word", *place], "left_semi"), "likely_rows")
+    rows = _dealt_by_word(likely.join(_words_of(lines, likely.select(*place)), place))
+    return rows.mapInArrow(compare, "set_key long, links long, node long, other long")
 
 
 def _compared(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:

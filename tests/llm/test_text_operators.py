@@ -3,6 +3,9 @@
 import re
 from collections import Counter
 
+import pytest
+
+from sparkwise.llm import line_dedup
 from sparkwise.llm.line_dedup import lines_by_document, repeated_lines, without_repeated_lines
 from sparkwise.llm.quality_rules import judged, keep_good
 from sparkwise.llm.secret_scan import confirmed_spans, pattern_spans, scanned
@@ -66,7 +69,9 @@ def test_many_near_copies_of_one_line(spark):
     assert {(r.doc_id, r.line_no) for r in found} == similar_lines(rows)
 
 
-def test_all_links_of_near_copies_count(spark):
+@pytest.mark.parametrize("group_rows", [line_dedup.GROUP_ROWS, 7])
+def test_all_links_of_near_copies_count(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(line_dedup, "GROUP_ROWS", group_rows)
     # Made up: chains of near copies, most of which do not resemble the first line.
     lines = [" ".join(f"x{i // 40}.{k}" for k in range(i % 40, i % 40 + 30)) for i in range(200)]
     sets = [set(line.split()) for line in lines]
