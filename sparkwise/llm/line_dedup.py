@@ -578,9 +578,11 @@ def set_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarit
     place = ["doc_id", "line_no"]
     short = prefixes(lines, similarity).withColumn("word", F.explode(F.array_distinct("prefix")))
     later = matches.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")).distinct()
-    words = stored(short.join(later, place, "left_semi").select("word").distinct(), "linked_words")
+    # Words go by hash slots of a fixed number, which always fit a broadcast; a few more words do no harm.
+    slot = F.pmod(F.xxhash64("word"), F.lit(LINE_SLOTS)).alias("slot")
+    slots = stored(short.join(later, place, "left_semi").select(slot).distinct(), "linked_words")
     met = stored(
-        short.join(words, "word", "left_semi").join(firsts.select("set_key", *place), ["set_key", *place], "left_semi")
+        short.select("*", slot).join(F.broadcast(slots), "slot", "left_semi").join(firsts.select("set_key", *place), ["set_key", *place], "left_semi")
         .select("word", "set_key", *place, "n", "bits_a", "bits_b"),
         "linked_rows",
     )

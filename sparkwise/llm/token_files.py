@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -44,10 +45,16 @@ SKIPPABLE_INDEX, SKIPPABLE_SEEK, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NULL_ID = -(1 << 63)
 TOKENIZER = "byte_bpe_50k.json"
 
-# The tokenizer never joins a word to what follows its white space, so a text can be encoded piece
-# by piece: a word with the space before it, or a run of white space.
+# The tokenizer never joins a word to what follows its white space, nor Latin letters to punctuation
+# other than an apostrophe.  So a text can be encoded piece by piece: letters or marks with the space
+# before them, other runs of characters, or white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_MARKS = re.escape(string.punctuation.replace("'", ""))
+PIECES = re.compile(
+    rf" ?[{_LETTERS}]+(?![^{_SPACE}{_MARKS}])| ?[{_MARKS}]+(?![^{_SPACE}{_LETTERS}])"
+    rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 
 
 class _Pieces(dict):
@@ -60,13 +67,23 @@ class _Pieces(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in added]
+
+    def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            # Such a string is one token wherever it stands.
+            return self._packed(text)
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+
+    def _packed(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[piece] = packed = self._packed(piece)
         return packed
 
 
@@ -77,8 +94,7 @@ def _pieces(path: str) -> _Pieces:
 
 def encoder(path: str) -> Callable[[str], bytes]:
     """A function from text to its ids as little-endian 32-bit integers."""
-    pieces = _pieces(path)
-    return lambda text: b"".join(map(pieces.__getitem__, PIECES.findall(text)))
+    return _pieces(path).encode
 
 
 def _skippable(magic: int, content: bytes) -> bytes:

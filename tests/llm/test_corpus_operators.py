@@ -3,9 +3,11 @@
 import io
 import os
 import struct
+from zlib import crc32
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from sparkwise.llm.html_text import Field, feature_slots, fit, leaf_blocks, main
 from sparkwise.llm.length_packing import best_boundaries, packed, sequence_lengths, sequence_texts
 from sparkwise.llm.simhash_dedup import linked_groups, one_of_each, similar_documents
 from sparkwise.llm.source_mixing import mix_plan, mixed_documents
-from sparkwise.llm.token_files import TokenFile, TokenFileWriter, encoder
+from sparkwise.llm.token_files import TokenFile, TokenFileWriter, encoder, read_token_files, write_token_files
 from sparkwise.llm.url_filter import judged
 
 
@@ -191,3 +193,20 @@ def test_each_shard_draws_from_all_sources_by_weight(spark, monkeypatch):
         for source in range(3):
             share = (source + 1) / 6
             assert abs(drawn[shard, source] / total - share) < 5 * (share * (1 - share) / 150) ** 0.5
+
+
+def test_token_files_hold_what_the_tokenizer_gives(spark, odd_docs, no_docs, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # A string that is one special token, contractions, marks beside letters and digits.
+    more = [(20, "<|endoftext|> a"), (21, "don't,'s (it's) a_b $5.00x,y  é!Ü"), (22, None)]
+    docs = odd_docs.select("doc_id", "text").unionByName(spark.createDataFrame(more, "doc_id long, text string"))
+    found = read_token_files(write_token_files(docs, str(tmp_path / "tokens"), path)).collect()
+    tokenizer, start = Tokenizer.from_file(path), 0
+    rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id))
+    want = []
+    for row in rows:
+        ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
+        want.append((row.doc_id, start, len(ids), crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, found), key=lambda r: r[1]) == want
+    assert read_token_files(write_token_files(no_docs, str(tmp_path / "none"), path)).count() == 0
