@@ -66,7 +66,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(df, keys) if keys else df
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """One row per line of plain or gzipped text files: ``file_name, line_no, line``.
 
     ``line_no`` numbers the lines of each file from 1 in file order; only a line
@@ -77,7 +77,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     number is the count of lines in earlier splits of its file plus its
     position in its own split.  The per-split counts are a small table (one row
     per split), summed per file with a window over that table only; no task
-    ever holds a whole file.
+    ever holds a whole file.  With ``partitions``, the lines are dealt out evenly
+    over so many partitions.
     """
     from pyspark.sql import Window
 
@@ -105,11 +106,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
     numbered = raw.join(offsets, ["file_name", "_block"], "inner")
-    return numbered.select(
+    lines = numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
         "line",
     )
+    return lines.repartition(partitions, "file_name", "line_no") if partitions else lines
 
 
 def read_review_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:

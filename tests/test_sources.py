@@ -16,6 +16,8 @@ def test_text_lines_plain_and_gzipped_agree(spark, tmp_path):
     a = [(r.line_no, r.line) for r in read_text_lines(spark, str(plain.parent)).orderBy("line_no").collect()]
     b = [(r.line_no, r.line) for r in read_text_lines(spark, str(zipped.parent)).orderBy("line_no").collect()]
     assert a == b == list(enumerate(lines, start=1))
+    dealt = read_text_lines(spark, str(plain.parent), partitions=3)
+    assert dealt.rdd.getNumPartitions() == 3 and dealt.count() == len(lines)
 
 
 def test_inferred_csv_with_escaped_quotes_and_numeric_filter(spark, tmp_path):
