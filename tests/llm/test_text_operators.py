@@ -137,6 +137,30 @@ def test_wrapped_and_escaped_keys_are_found():
         assert confirmed_spans("\n".join(lines[1:])) == []
 
 
+def test_encrypted_keys_are_found():
+    from base64 import b64encode
+    from textwrap import wrap
+
+    # Made-up keys: the octets are no real secret.  The object ids are encryption by password, and a hash.
+    by_password, other = bytes.fromhex("2a864886f70d01050d"), bytes.fromhex("608648016503040201")
+    for object_id, found in ((by_password, True), (other, False)):
+        data = der(0x30, der(0x30, der(6, object_id) + der(0x30, b"\x05\x00")) + der(4, b"\x07" * 200))
+        for key in ("\n".join(wrap(b64encode(data).decode(), 64)), data.hex()):
+            assert confirmed_spans(f"a {key} b") == ([(2, 2 + len(key), "key")] if found else [])
+
+
+def test_hostile_texts_take_time_in_proportion():
+    from base64 import b64encode
+    from time import process_time
+
+    # Made-up lines that all look like the start of a long key, and a run of token starts.
+    head = b64encode(b"\x30\x82\xff\x00\x02\x01\x00\x30\x82\xf0\x00\x06").decode()
+    for part in (head + "\n", "eyJ", "eyJa.", "-----BEGIN PRIVATE KEY-----\n", "token ", "-----BEGIN A PRIVATE KEY-----\nMIIB\n"):
+        began = process_time()
+        assert confirmed_spans(part * (600_000 // len(part))) == []
+        assert process_time() - began < 5
+
+
 def test_patterns_count_code_points(odd_docs):
     text = 'é password = "abcdefghijkl" AKIAABCDEFGHIJKLMN token: short 0123456789abcdef'
     assert [(text[a:b].split()[0], k) for a, b, k in pattern_spans(text)] == [
