@@ -42,6 +42,9 @@ HASH_SEED = 42
 # Fingerprints a shard should hold, and fingerprints sampled for each shard to shape the tree.
 SHARD_ROWS = 50_000
 SAMPLE_PER_SHARD = 200
+# The whole sample has about this many at most; beyond it, shards rest on fewer each, and then grow.
+MAX_SAMPLE = 200_000
+LEAST_PER_SHARD = 8
 # Sets of this size are compared directly.
 DIRECT_ROWS = 256
 
@@ -172,9 +175,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``prints`` has one row for each distinct ``fingerprint`` and its ``first_id``.
     """
     total = prints.count()
-    shards = -(-total // SHARD_ROWS)
-    share = min(1.0, SAMPLE_PER_SHARD * max(shards, 1) / max(total, 1))
-    chosen = F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000) + 1)
+    shards = min(max(-(-total // SHARD_ROWS), 1), MAX_SAMPLE // LEAST_PER_SHARD)
+    share = min(SAMPLE_PER_SHARD * shards, MAX_SAMPLE, total) / max(total, 1)
+    chosen = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 40)) <= F.lit(int(share * (1 << 40)))
     sample = prints.where(chosen).select("fingerprint").toPandas()["fingerprint"]
     tree = ShardTree(sample.to_numpy(np.int64).view(np.uint64), shards, max_bits)
 

@@ -10,8 +10,9 @@ third the listed hosts that pass the second; and so on until no mistake is left.
 host is listed if the first filter that turns it away has an even level.  For every
 host of the corpus the answer is exact, and looking it up takes no join.
 
-The filters take about two bytes for each listed host and are sent to all workers,
-so a list may have at most ``MAX_LISTED`` hosts.
+The filters take about two bytes for each listed host and are sent to all workers.
+So a cascade holds at most ``MAX_LISTED`` hosts; the hosts of a longer list are dealt
+out by hash over several cascades, and each page is judged by the one of its host.
 
 Defined results: a null url, or one without "://", has an empty host and path, fits
 no rule, and is allowed.  Repeated rows are judged alike.
@@ -35,6 +36,10 @@ from sparkwise.sources.tables import read_table
 MAX_LISTED = 20_000_000
 BITS_PER_KEY = 10
 PROBES = 6
+# Filters are put together from blocks of so many bits.
+BLOCK_BITS = 1 << 19
+# The first filter lets fewer than one in so many other hosts pass.
+FALSE_SHARE = 50
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -110,25 +115,28 @@ def _hashes(key: Column) -> list[Column]:
 
 
 def _bloom_bits(keys: DataFrame, level: int, count: int) -> np.ndarray:
-    """The filter of a level over ``keys`` (h1, h2), put together from the workers' parts."""
+    """The filter of a level over ``keys`` (h1, h2), put together from the workers' blocks."""
     size = -(-max(count * BITS_PER_KEY, 64) // 8)
 
-    def bytes_set(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def bits_set(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            at = _positions(frame["h1"].to_numpy(), frame["h2"].to_numpy(), level, 8 * size).ravel()
-            mask = np.uint64(1) << (at & np.uint64(7))
-            yield pd.DataFrame({"byte": (at >> np.uint64(3)).astype(np.int64), "mask": mask.astype(np.int32)})
+            at = _positions(frame["h1"].to_numpy(), frame["h2"].to_numpy(), level, 8 * size).ravel().astype(np.int64)
+            yield pd.DataFrame({"block": (at // BLOCK_BITS).astype(np.int32), "bit": (at % BLOCK_BITS).astype(np.int32)})
 
-    parts = keys.mapInPandas(bytes_set, "byte long, mask int")
-    found = parts.groupBy("byte").agg(F.bit_or("mask").alias("mask")).toPandas()
-    bits = np.zeros(size, np.uint8)
-    bits[found["byte"]] = found["mask"]
-    return bits
+    def packed(frame: pd.DataFrame) -> pd.DataFrame:
+        flags = np.zeros(BLOCK_BITS, bool)
+        flags[frame["bit"]] = True
+        return pd.DataFrame({"block": frame["block"][:1], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
 
+    blocks = keys.mapInPandas(bits_set, "block int, bit int").groupBy("block").applyInPandas(packed, "block int, bits binary")
+    bits = np.zeros((-(-8 * size // BLOCK_BITS), BLOCK_BITS // 8), np.uint8)
+    for block, found in blocks.collect():
+        bits[block] = np.frombuffer(found, np.uint8)
+    return bits.reshape(-1)[:size]
 
-def build_cascade(keys: DataFrame) -> Cascade:
-    """Compile ``keys`` (key, listed), all keys there are, into a cascade."""
-    hashed = stored(keys.where("key is not null").select(*_hashes(F.col("key")), "listed").distinct(), "keys")
+
+def build_cascade(hashed: DataFrame) -> Cascade:
+    """Compile ``hashed`` (h1, h2, listed), a stored table of all keys there are, into a cascade."""
     levels: tuple[np.ndarray, ...] = ()
     inside, left = True, hashed
     while True:
@@ -136,8 +144,6 @@ def build_cascade(keys: DataFrame) -> Cascade:
         count = members.count()
         if count == 0:
             return Cascade(levels)
-        if count > MAX_LISTED:
-            raise ValueError(f"{count} keys are more than the {MAX_LISTED} that can be sent to every worker")
         levels += (_bloom_bits(members.select("h1", "h2"), len(levels) + 1, count),)
         # What the new filter lets through by mistake goes into the next one.
         passes = _refusals(Cascade(levels), F.col("h1"), F.col("h2")) > len(levels)
@@ -146,8 +152,6 @@ def build_cascade(keys: DataFrame) -> Cascade:
 
 
 def _refusals(cascade: Cascade, first: Column, second: Column) -> Column:
-    from pyspark.sql import SparkSession
-
     shared = SparkSession.active().sparkContext.broadcast(cascade.levels)
 
     @pandas_udf("int")
@@ -157,19 +161,31 @@ def _refusals(cascade: Cascade, first: Column, second: Column) -> Column:
     return refusal(first, second)
 
 
-def judged(pages: DataFrame, listed: Column, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judged(
+    pages: DataFrame, listed: Column, rules: tuple[Rule, ...] = RULES, max_listed: int = MAX_LISTED
+) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
-    ``listed`` says of a ``host`` column whether the block list has it.
+    ``listed`` says of a ``host`` column whether the block list has it.  One cascade
+    holds about ``max_listed`` hosts at most.
     """
     host, path = host_and_path(F.col("url"))
     known = pages.select("page_id", host.alias("host"), path.alias("path"))
-    hosts = known.select(F.col("host").alias("key")).distinct().withColumn("host", F.col("key"))
-    cascade = build_cascade(hosts.select("key", listed.alias("listed")))
+    hosts = known.select("host").distinct().select(*_hashes(F.col("host")), F.coalesce(listed, F.lit(False)).alias("listed"))
+    hashed = stored(hosts, "keys")
+    sizes = hashed.agg(F.count_if("listed").alias("listed"), F.count("*").alias("all")).first()
+    parts = max(1, -(-max(sizes["listed"], sizes["all"] // FALSE_SHARE) // max_listed))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    level = _refusals(cascade, *_hashes(F.col("host")))
-    blocked = F.when(level % 2 == 0, "block").otherwise("allow")
-    return known.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, blocked).alias("verdict"))
+    found = []
+    for part in range(parts):
+        keys, rows = hashed, known
+        if parts > 1:
+            keys = hashed.where(F.pmod("h1", F.lit(parts)) == part)
+            rows = known.where(F.pmod(F.xxhash64("host"), F.lit(parts)) == part)
+        level = _refusals(build_cascade(keys), *_hashes(F.col("host")))
+        blocked = F.when(level % 2 == 0, "block").otherwise("allow")
+        found.append(rows.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, blocked).alias("verdict")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def names_blocked_word(host: Column) -> Column:

@@ -11,8 +11,9 @@ All of it is column expressions: words become rows, and a grouped ``min_by`` per
 position picks the samples.
 
 Defined results: null, empty and blank texts have a fingerprint of zeros, alike to
-each other and to nothing else.  Equal texts have equal fingerprints.  Of rows that
-share a doc_id, one counts.
+each other and to nothing else.  Equal texts have equal fingerprints.  Every row is a
+document of its own, whether it has a doc_id or shares one with others; rows without
+one come last, and those that share one follow each other in stored order.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.llm.ordering import with_running_totals
+from sparkwise.llm.ordering import numbered_documents, with_running_totals
 from sparkwise.llm.storage import stored
 from sparkwise.llm.words import word_array
 from sparkwise.sources.tables import read_table
@@ -28,8 +29,6 @@ from sparkwise.sources.tables import read_table
 SAMPLES = 32
 # Positions that one grouped row fills; more would make the generated code too large to be compiled.
 POSITIONS_A_ROW = 4
-# Stands for a null doc_id, so that plain joins keep the rows and their partitioning.
-NO_ID = -(1 << 63)
 # Hexadecimal digits of one position.
 DIGITS = 4
 
@@ -97,40 +96,39 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def in_a_ring(docs: DataFrame) -> DataFrame:
-    """doc_id, n_chars, and next_id: the next lower doc_id, or the highest for the lowest."""
-    sizes = docs.groupBy("doc_id").agg(F.max(F.length(F.coalesce("text", F.lit("")))).cast("long").alias("n_chars"))
-    order = [F.col("doc_id").asc_nulls_first()]
-    ring = stored(with_running_totals(sizes, order, {"row_no": F.lit(1)}), "ring")
+    """row_no, doc_id, n_chars, and next_no: the row of the next lower doc_id, or of the highest for the lowest."""
+    sizes = docs.select("row_no", "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"))
+    order = [F.col("doc_id").asc_nulls_first(), F.col("row_no").desc()]
+    ring = stored(with_running_totals(sizes, order, {"place": F.lit(1)}), "ring")
     total = ring.count()
-    lower = ring.select(F.col("doc_id").alias("next_id"), ((F.col("row_no") + 1) % F.lit(max(total, 1))).alias("row_no"))
-    return ring.join(lower, "row_no").select("doc_id", "n_chars", "next_id")
+    lower = ring.select(F.col("row_no").alias("next_no"), ((F.col("place") + 1) % F.lit(max(total, 1))).alias("place"))
+    return ring.join(lower, "place").select("row_no", "doc_id", "n_chars", "next_no")
 
 
 def with_edited_text(docs: DataFrame, ring: DataFrame) -> DataFrame:
     """Replace the last third of each text by the start of the next document's."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("row_no", F.coalesce("text", F.lit("")).alias("text"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
-    asked = ring.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), cut.alias("n_new"))
+    asked = ring.select(F.col("next_no").alias("row_no"), F.col("row_no").alias("to_no"), cut.alias("n_new"))
     starts = (
         texts.alias("t")
-        .join(asked.alias("a"), "doc_id")
-        .select("to_id", "n_new", F.substring("text", F.lit(1), F.col("n_new")).alias("start"))
-        .dropDuplicates(["to_id"])
+        .join(asked.alias("a"), "row_no")
+        .select("to_no", "n_new", F.substring("text", F.lit(1), F.col("n_new")).alias("start"))
     )
     kept = F.substring("text", F.lit(1), (F.length("text") - F.col("n_new")))
-    return texts.join(starts, F.col("doc_id") == F.col("to_id")).select(
-        "doc_id", "text", F.concat(kept, "start").alias("edited")
+    return texts.join(starts, F.col("row_no") == F.col("to_no")).select(
+        "row_no", "text", F.concat(kept, "start").alias("edited")
     )
 
 
 def edit_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text and its edited text, and how alike they and the next text's are."""
-    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    docs = numbered_documents(docs.select("doc_id", "text")).select("row_no", "doc.doc_id", "doc.text")
     ring = stored(in_a_ring(docs), "ring")
-    # From here on, rows stay where the joins by doc_id put them: words are never dealt out again.
+    # From here on, rows stay where the joins by row_no put them: words are never dealt out again.
     texts = with_edited_text(docs, ring)
     words = texts.select(
-        "doc_id",
+        "row_no",
         F.explode(
             F.concat(
                 F.transform(word_array(F.col("text")), lambda w: F.struct(F.xxhash64(w).alias("word"), F.lit(1).alias("a"), F.lit(0).alias("b"))),
@@ -138,30 +136,30 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
             )
         ).alias("w"),
     )
-    weighted = words.groupBy("doc_id", F.col("w.word").alias("word")).agg(
+    weighted = words.groupBy("row_no", F.col("w.word").alias("word")).agg(
         F.sum("w.a").alias("a"), F.sum("w.b").alias("b")
     )
-    prints = weighted_fingerprints(weighted, "doc_id", {"fingerprint": "a", "edited_fingerprint": "b"})
-    sums = texts.select("doc_id", F.sha2("edited", 256).alias("edited_sha256"))
+    prints = weighted_fingerprints(weighted, "row_no", {"fingerprint": "a", "edited_fingerprint": "b"})
+    sums = texts.select("row_no", F.sha2("edited", 256).alias("edited_sha256"))
     blank = F.lit("0" * DIGITS * SAMPLES)
     known = stored(
         sums.alias("s")
-        .join(prints.alias("p"), "doc_id", "left")
+        .join(prints.alias("p"), "row_no", "left")
         .select(
-            "doc_id",
+            "row_no",
             "edited_sha256",
             F.coalesce("fingerprint", blank).alias("fingerprint"),
             F.coalesce("edited_fingerprint", blank).alias("edited_fingerprint"),
         ),
         "weighted_fingerprints",
     )
-    others = known.select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("next_fingerprint"))
+    others = known.select(F.col("row_no").alias("other_no"), F.col("fingerprint").alias("next_fingerprint"))
     return (
         known.alias("k")
-        .join(ring.alias("r"), "doc_id")
-        .join(others, F.col("next_id") == F.col("other_id"))
+        .join(ring.alias("r"), "row_no")
+        .join(others, F.col("next_no") == F.col("other_no"))
         .select(
-            F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
+            "doc_id",
             "n_chars",
             "edited_sha256",
             "fingerprint",

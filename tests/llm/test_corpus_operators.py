@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
-from sparkwise.llm import source_mixing
+from sparkwise.llm import simhash_dedup, source_mixing
 from sparkwise.llm.html_text import Field, feature_slots, fit, leaf_blocks, main_text
 from sparkwise.llm.length_packing import best_boundaries, packed, sequence_lengths, sequence_texts
 from sparkwise.llm.simhash_dedup import linked_groups, one_of_each, similar_documents
@@ -34,6 +34,21 @@ def test_linked_groups_match_brute_force():
     assert len(pairs) == len(set(groups.tolist())) == len(set(label.tolist()))
 
 
+def test_links_do_not_depend_on_the_sample(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    points = np.unique(draw.integers(0, 1 << 63, 3000))
+    points = np.unique(np.concatenate([points, points[:1500] ^ (1 << draw.integers(0, 62, 1500))]))
+    prints = spark.createDataFrame([(int(x), k) for k, x in enumerate(points)], "fingerprint long, first_id long")
+    monkeypatch.setattr(simhash_dedup, "SHARD_ROWS", 100)
+    group = linked_groups(points.view(np.uint64))
+    linked = {k for k, one in enumerate(group) if k != one} | {one for k, one in enumerate(group) if k != one}
+    for most in (200_000, 300):
+        monkeypatch.setattr(simhash_dedup, "MAX_SAMPLE", most)
+        links = simhash_dedup.fingerprint_links(prints).collect()
+        assert {x for link in links for x in link} == linked
+        assert all(group[link.node] == group[link.other] for link in links)
+
+
 def test_similar_documents_with_odd_rows(odd_docs, no_docs):
     found = {r.doc_id: r for r in similar_documents(odd_docs).collect()}
     assert found[8].component_id == found[7].component_id == 7
@@ -129,7 +144,8 @@ def test_encoding_by_pieces_equals_encoding_whole():
         assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)
 
 
-def test_urls_follow_the_longest_rule_or_the_list(spark):
+@pytest.mark.parametrize("max_listed", [1000, 30])
+def test_urls_follow_the_longest_rule_or_the_list(spark, max_listed):
     urls = {
         "http://A.Example.org/es/1?q": ("example.org/es/", "block"),
         "http://a.example.org/en/2": ("org/", "allow"),
@@ -142,10 +158,10 @@ def test_urls_follow_the_longest_rule_or_the_list(spark):
     urls |= {f"http://h{i}.net/": (None, "block" if i % 7 == 0 else "allow") for i in range(500)}
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     listed = "host = 'bad.net' or host rlike '^h[0-9]+.net$' and int(regexp_extract(host, '[0-9]+', 0)) % 7 = 0"
-    from pyspark.sql import functions as F
-
-    found = judged(pages, F.coalesce(F.expr(f"case when {listed} then true end"), F.lit(False))).collect()
+    found = judged(pages, F.expr(f"case when {listed} then true end"), max_listed=max_listed).collect()
     assert {r.page_id: (r.rule, r.verdict) for r in found} == dict(enumerate(urls.values()))
+    assert len(found) == len(urls)
+    assert judged(pages.where("page_id < 0"), F.lit(True)).count() == 0
 
 
 def test_field_learns_main_blocks():

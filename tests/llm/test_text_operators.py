@@ -182,3 +182,11 @@ def test_fingerprints_estimate_weighted_jaccard(spark, odd_docs, small_dir):
     assert abs(sum(errors) / len(errors)) < 0.03
     assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.6 / SAMPLES**0.5
     assert edit_likeness(odd_docs.select("doc_id", "text")).count() == odd_docs.count()
+
+
+def test_rows_that_share_an_id_have_their_own_fingerprints(spark, no_docs):
+    rows = [(1, "a b c d"), (2, "e f g h"), (2, "i j k l"), (None, "m n o p"), (None, "m n o p"), (None, None)]
+    found = edit_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "2", "2", "None", "None", "None"]
+    assert len({r.fingerprint for r in found}) == 5
+    assert edit_likeness(no_docs).count() == scanned(no_docs).count() == 0
