@@ -1,79 +1,27 @@
-"""Bounded-memory summaries: heavy hitters with mergeable Misra-Gries counters.
-
-Each task keeps at most ``capacity`` counters.  It folds in one Arrow batch of
-words at a time (exact counts of the batch added to its counters), and when
-more than ``capacity`` counters remain it subtracts the ``capacity + 1``-th
-largest count from all of them and drops those that reach zero.  Summaries
-built this way are mergeable: summing the per-task counters word by word gives
-an estimate that never exceeds the true count and falls short of it by at most
-``N / (capacity + 1)`` for a stream of ``N`` words (Agarwal et al., "Mergeable
-summaries", 2012).  The merge is an ordinary grouped sum, so Spark shuffles at
-most ``capacity`` rows per task.
-"""
+"""Heavy hitters in bounded memory, from Spark's own frequent-items summary."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkwise.operators.joins import materialize
-
-SUMMARY_SCHEMA = "word string, n long, is_total boolean"
-
-
-def _summarize_partition(capacity: int):
-    """The per-task summariser; self-contained so workers need not import this package."""
-
-    def run(batches):
-        import pandas as pd
-
-        def prune(counts):
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"].dropna()
-            total += int(len(words))
-            if words.empty:
-                continue
-            counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
-            counters = prune(counters)
-        out = pd.DataFrame(
-            {
-                "word": counters.index.astype(object),
-                "n": counters.values.astype("int64"),
-                "is_total": False,
-            }
-        )
-        totals = pd.DataFrame({"word": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return run
+# A summary that tracks n words may miss a count by this many n-ths of all occurrences.
+ERROR_FACTOR = 4
 
 
 def heavy_hitters(words: DataFrame, min_share: float, max_error_share: float) -> DataFrame:
     """Words holding at least ``min_share`` of all occurrences, with estimated counts.
 
-    ``words`` has one row per occurrence in column ``word``.  The counter
-    capacity is chosen so that each estimate is below the true count by at most
-    ``max_error_share`` of the total; a word is reported when its estimate is at
-    least ``(min_share - max_error_share)`` of the total, which keeps every
-    word at or above ``min_share`` and nothing below ``min_share - 2 *
-    max_error_share``.  Returns ``word, n_estimate``.
+    ``words`` has one row per occurrence in column ``word``.  Estimates differ from the
+    true counts by at most ``max_error_share`` of the total.  Every word at or above
+    ``min_share`` is reported, and none below ``min_share - 2 * max_error_share``.
+    Returns ``word, n_estimate``.
     """
-    capacity = int(1.0 / max_error_share)
-    summaries = words.select("word").mapInPandas(_summarize_partition(capacity), SUMMARY_SCHEMA)
-    summaries = materialize(summaries)
-    total = summaries.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
-    merged = (
-        summaries.where(~F.col("is_total"))
-        .groupBy("word")
-        .agg(F.sum("n").cast("bigint").alias("n_estimate"))
-    )
-    threshold = (min_share - max_error_share) * total
-    return merged.where((F.col("n_estimate") >= F.lit(threshold)) & (F.lit(total) > 0))
+    least_share = min_share - max_error_share
+    most = ceil(1 / (least_share - max_error_share))
+    tracked = max(most, ceil(ERROR_FACTOR / max_error_share))
+    summary = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("word").alias("total"))
+    found = summary.select("total", F.inline("top").alias("word", "n_estimate"))
+    return found.where(F.col("n_estimate") >= least_share * F.col("total")).select("word", "n_estimate")
