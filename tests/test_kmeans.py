@@ -189,3 +189,16 @@ def test_sweep_per_k_timing_gives_same_scores(spark, small_dir):
     b = {(r.file_name, r.k): r.silhouette for r in single.collect()}
     assert a.keys() == b.keys()
     assert all(a[key] == pytest.approx(b[key], rel=1e-12) for key in a)
+
+
+def test_passes_read_points_in_blocks(spark):
+    # Two made-up files of different dimension; the second has a tie and a centre without points.
+    rows = [("a", i, [float(i % 7), 1.0]) for i in range(3000)] + [("b", i, [float(i)]) for i in range(3)]
+    points = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>").coalesce(1)
+    blocks = K.point_blocks(points, ["file_name"])
+    assert blocks.count() == 2
+    centers = spark.createDataFrame([("a", [[0.0, 1.0], [6.0, 1.0]]), ("b", [[0.0], [2.0], [9.0]])], "file_name string, centers array<array<double>>")
+    cost = {r.file_name: (r.n_points, r.cost) for r in K.clustering_cost(points, centers).collect()}
+    assert cost == {"a": (3000, sum(min(i % 7, 6 - i % 7) ** 2 for i in range(3000))), "b": (3, 1.0)}
+    moved = {r.file_name: r.centers for r in K.lloyd(points, centers, 1).collect()}
+    assert moved["b"] == [[0.5], [2.0], [9.0]]
