@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from oracle import assert_matches_sql
@@ -52,3 +53,18 @@ def test_no_points(spark):
 
 def test_pickups_match_sql(spark, small_dir):
     assert_matches_sql(P.pickup_hotspots(spark, small_dir), P.PICKUP_HOTSPOTS_SQL, small_dir)
+
+
+def test_work_grows_far_less_than_the_pairs():
+    x = np.random.default_rng(1).random((32_000, 2))
+
+    def compared(x):
+        counts, n = np.zeros(len(x), int), 0
+        for a, b, near in hotspots.near_blocks(x, x, 0.25):
+            counts[a] += np.broadcast_to(near, (len(a), len(b))).sum(axis=1)
+            n += near.size
+        assert counts[:50].tolist() == (((x[:50, None] - x) ** 2).sum(axis=2) <= 0.0625).sum(axis=1).tolist()
+        return n
+
+    # Four times the places have sixteen times the pairs.
+    assert compared(x) < 10 * compared(x[:8000])
