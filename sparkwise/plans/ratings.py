@@ -137,6 +137,18 @@ def top_products(spark: SparkSession, data_dir: str, t: int = 10) -> DataFrame:
     return R.top_products(_reviews(spark, data_dir), t)
 
 
+def spread_ratings(lines: DataFrame, partitions: int) -> DataFrame:
+    """Every feed line, parsed and dealt out over ``partitions`` partitions: ``product_id, user_id, rating, reject``.
+
+    Only a malformed line takes its text and place along, in ``reject``, which is null for
+    valid lines.  So a partition holds little more than the ids and ratings that are ranked.
+    """
+    is_valid = F.col("reason").isNull()
+    rating = [F.when(is_valid, F.col(name)).alias(name) for name in ("product_id", "user_id", "rating")]
+    reject = F.when(~is_valid, F.struct(*S.REJECT_COLUMNS)).alias("reject")
+    return S.classify_rating_lines(lines).select(*rating, reject).repartition(partitions)
+
+
 def run_top_normalized_products(
     spark: SparkSession,
     lines_path: str,
@@ -146,30 +158,27 @@ def run_top_normalized_products(
 ) -> tuple[DataFrame, dict]:
     """The rating job end to end.
 
-    Reads the feed lines at ``lines_path`` (a Parquet line table), spreads them
-    over ``partitions`` partitions before parsing, quarantines malformed lines
+    Reads the feed lines at ``lines_path`` (a Parquet line table), parses and spreads
+    them over ``partitions`` partitions, quarantines malformed lines
     in ``<output_dir>/rejects``, ranks products by maximum normalised rating and
     writes the top ``t`` to ``<output_dir>/top_products``.  Returns the written
     rows and a report with the number of valid lines and partitions.
     """
     started = time.perf_counter()
-    lines = spark.read.parquet(lines_path).repartition(partitions)
-    classified = S.classify_rating_lines(lines).persist()
+    lines = spread_ratings(spark.read.parquet(lines_path), partitions).persist()
     try:
-        reviews = classified.where(F.col("reason").isNull()).select(*S.REVIEW_COLUMNS)
-        write_table(
-            classified.where(F.col("reason").isNotNull()).select(*S.REJECT_COLUMNS),
-            f"{output_dir}/rejects",
-        )
+        reviews = lines.where(F.col("reject").isNull()).drop("reject")
+        write_table(lines.where(F.col("reject").isNotNull()).select("reject.*"), f"{output_dir}/rejects")
         n_valid = reviews.count()
+        n_partitions = lines.rdd.getNumPartitions()
         top = R.top_products(reviews, t)
         write_table(top, f"{output_dir}/top_products")
     finally:
-        classified.unpersist()
+        lines.unpersist()
     figures = report(
         "top_normalized_products",
         valid_lines=n_valid,
-        partitions=lines.rdd.getNumPartitions(),
+        partitions=n_partitions,
         seconds=round(time.perf_counter() - started, 3),
     )
     return spark.read.parquet(f"{output_dir}/top_products"), figures

@@ -83,6 +83,15 @@ def test_parsed_and_rejected_cover_every_line_once(spark, small_dir):
     assert union.count() == lines.count() == union.distinct().count()
 
 
+def test_spread_lines_carry_their_text_only_if_malformed(spark):
+    texts = ["P1,U1,4.0,100", "P2,U1,3.5,x", "P3,U2,1,200,more"]
+    spread = P.spread_ratings(_lines(spark, texts), 5)
+    rows = sorted(spread.collect(), key=lambda r: r.product_id or "")
+    assert spread.rdd.getNumPartitions() == 5
+    assert [tuple(r)[:3] for r in rows] == [(None, None, None), ("P1", "U1", 4.0), ("P3", "U2", 1.0)]
+    assert [r.reject and (r.reject.line_no, r.reject.line, r.reject.reason) for r in rows] == [(2, texts[1], "bad_ts"), None, None]
+
+
 def _reviews(spark):
     # made-up (product, user, rating) rows: a repeated review, a tie and a one-review user
     rows = [("P1", "U1", 1.0), ("P1", "U1", 5.0), ("P2", "U1", 3.0), ("P1", "U2", 4.0), ("P3", "U2", 2.0), ("P4", "U3", 5.0)]
