@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sparkwise.operators import clusters as C
 from sparkwise.operators import kmeans as K
 from sparkwise.plans import kmeans as P
 
@@ -202,3 +204,21 @@ def test_passes_read_points_in_blocks(spark):
     assert cost == {"a": (3000, sum(min(i % 7, 6 - i % 7) ** 2 for i in range(3000))), "b": (3, 1.0)}
     moved = {r.file_name: r.centers for r in K.lloyd(points, centers, 1).collect()}
     assert moved["b"] == [[0.5], [2.0], [9.0]]
+
+
+def test_clusterings_are_scored_in_blocks_as_point_by_point(spark):
+    draw = np.random.default_rng(3)
+    rows = [(f"f{i % 2}", i, (draw.normal(size=2) + 6 * (i % 3)).tolist()) for i in range(400)]
+    points = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>")
+    group, ks, m, seed = ["file_name", "k"], [2, 5], 60, 42
+    centers = K.first_distinct_centers(points, ks)
+    blocks = K.point_blocks(points, ["file_name"], seed)
+    scores = P._score_many(blocks, centers, K.nearest_sums(blocks, centers), ks, m, seed)
+
+    assigned = K.assign(K.with_k(points, ks), centers)
+    t = F.floor(F.lit(m) / F.col("k")).cast("int")
+    sample = C.sample_per_cluster_capped(assigned, m, seed, t=t, group=group)
+    want = C.mean_silhouette(C.silhouette_points(assigned, sample, t, "expected", group=group), group)
+    found = {(r.file_name, r.k): r.silhouette for r in scores.collect()}
+    assert found == pytest.approx({(r.file_name, r.k): r.silhouette for r in want.collect()}, abs=1e-12)
+    assert len(found) == 4
