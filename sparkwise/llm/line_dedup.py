@@ -11,16 +11,12 @@ Jaccard similarity of ``MIN_SIMILARITY`` or more.  Steps:
 3. Similar sets must share a word of their prefixes, the first
    ``n - ceil(s * n) + 1`` words.  Candidates meet on such a word and pass the
    length filter, the positional filter and a bound from 128 parity bits.
-4. Word sets of the candidates are compared in full.
+4. Candidates connect the sets into components: those that are clearly alike by their
+   bits as they are, the others if their whole word sets are similar.
+5. Within a component each two sets are compared in full, once, and their links added up.
 
-Lines of a large near-copy group all resemble the group's first line, so a line
-that clearly seems to match an earlier line of its word's group is compared with
-the first such line alone.  Lines for which this fails are compared with all others afterwards,
-so no match is lost and no group is expanded into all its pairs.
-
-``set_links`` counts all links between distinct word sets.  It compares the sets in
-full where they meet, and adds the links up per set there.  A pair counts at the
-first word that both sets have, so it counts once.
+Near copies of one text are connected over one of them, so no group is expanded into
+a table of all its pairs, and no link is lost.
 
 Defined results: lines without a word (blank lines) always stay, as do all lines
 of rows whose doc_id is null.  A null text has no lines.  Of repeated lines, the
@@ -31,7 +27,7 @@ document of its own, in the order in which the rows are stored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,26 +47,28 @@ COUNT_SLOTS = 1 << SLOT_BITS
 BLOCK_SLOTS = 1 << 12
 # Parity bits tell unlike sets apart while a match may differ in no more words than this.
 MAX_TELLING_DIFFERENCE = 48
-# A line follows its group's first if the bits show at most this share of the words that may differ.
+# Sets are grouped without a look at their words if the bits show at most this share of the words that may differ.
 CLEARLY_ALIKE = 0.8
 
 LINES = (
     "doc_id long, line_no int, again boolean, set_key long, n int, bits_a long, bits_b long, "
     "unique_words int, words array<long>"
 )
-# Prefix rows go to every other machine, so two small numbers share a column: word and position,
-# set size and line number.
-ROW = ["word_pos", "doc_id", "n_line", "bits_a", "bits_b"]
-PAIRS = "later_doc long, later_line int, doc_id long, line_no int, led boolean"
-PAIR_KEY = ["later_doc", "later_line", "doc_id", "line_no"]
+# Prefix rows go to every other machine, so two small numbers share a column: word and set size.
+ROW = ["word_size", "pos", "set_key", "bits_a", "bits_b"]
+# Per set: its number of links, its first line, the document of one set that all linked ones
+# lead to, and the earliest similar line before its own.
+LINKS = "set_key long, links long, doc_id long, line_no int, lead_doc long, match_doc long, match_line int"
 # Bytes of text and pairs that one step of the Python workers handles at once.
 CHUNK_BYTES = 1 << 17
 PAIRS_A_BATCH = 2_000_000
 SETS_A_BATCH = 200_000
-# Rows of one word that meet in one task; more are cut into blocks.
+# Sets of one component that meet in one task; more are cut into blocks.
 GROUP_ROWS = 2000
-# Hash slots that tell which lines are in a candidate pair: a fixed number, so they always fit a broadcast.
+# Hash slots that tell which sets are in a candidate pair: a fixed number, so they always fit a broadcast.
 LINE_SLOTS = 1 << 21
+# A dictionary with room for all words of a file halves the space that word sets take.
+SMALL_FILES = {"parquet.dictionary.page.size": str(8 << 20), "compression": "zstd"}
 
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
@@ -270,97 +268,87 @@ def _needed(total: np.ndarray, similarity: float) -> np.ndarray:
     return np.ceil(total * similarity / (1 + similarity) - 1e-9).astype(np.int64)
 
 
-class _Rows:
-    """Prefix rows of whole word groups, put in the order of word, doc_id and line_no.
+class _Leads:
+    """Which of many rows lead to the same one, over the pairs joined so far."""
 
-    Rows with a negative set size are musts: those that ``only_musts`` asks for.
-    """
+    def __init__(self, n: int):
+        self.of = np.arange(n)
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> None:
+        of = self.of
+        while (of[a] != of[b]).any():
+            np.minimum.at(of, np.maximum(of[a], of[b]), np.minimum(of[a], of[b]))
+            while (of[of] != of).any():
+                of[:] = of[of]
+
+
+def _differing_bits(bits_a: np.ndarray, bits_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``bits_a`` has the parity of all words, ``bits_b`` that of half of them: together 128 bits."""
+    half = bits_b[a] ^ bits_b[b]
+    return np.bitwise_count(bits_a[a] ^ bits_a[b] ^ half).astype(np.int64) + np.bitwise_count(half)
+
+
+class _Rows:
+    """Prefix rows of whole word groups, in the order of word and set size."""
 
     def __init__(self, table: pa.Table, similarity: float):
         self.similarity = similarity
-        word_pos, doc_id, n_line, bits_a, bits_b = (table[name].to_numpy() for name in ROW)
-        word, line_no = word_pos >> 32, n_line & 0xFFFFFFFF
-        order = np.lexsort((line_no, doc_id, word))
-        self.word, self.doc_id, self.line_no = word[order], doc_id[order], line_no[order].astype(np.int32)
-        self.pos, n = word_pos[order] & 0xFFFFFFFF, n_line[order] >> 32
-        self.must, self.n = n < 0, np.abs(n)
-        self.bits_a, self.bits_b = bits_a[order], bits_b[order]
+        self.word_size, self.pos, self.key = (table[name].to_numpy() for name in ROW[:3])
+        self.n = self.word_size & 0xFFFFFFFF
         # Bits are counted right in unsigned numbers only.
-        self.bits_a, self.bits_b = self.bits_a.view(np.uint64), self.bits_b.view(np.uint64)
+        self.bits_a, self.bits_b = (table[name].to_numpy().view(np.uint64) for name in ROW[3:])
 
-    def may_match(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Length, positional and parity-bit filters; also who is clearly alike."""
+    def may_match(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs that pass the positional and parity-bit filters, and which are clearly alike."""
         n, m, i, j = self.n[a], self.n[b], self.pos[a], self.pos[b]
         needed = _needed(n + m, self.similarity)
         # Words before the shared one may be common too; those after it are at most the shorter rest.
-        fits = np.minimum(i, j) + np.minimum(n - i, m - j) >= needed
-        fits &= np.minimum(n, m) >= self.similarity * np.maximum(n, m) - 1e-9
-        # Few pairs are left for the bits.
-        at = np.flatnonzero(fits)
+        at = np.flatnonzero(np.minimum(i, j) + np.minimum(n - i, m - j) >= needed)
         a, b, may_differ = a[at], b[at], (n + m - 2 * needed)[at]
-        # ``bits_a`` has the parity of all words, ``bits_b`` that of half of them: together 128 bits.
-        half = self.bits_b[a] ^ self.bits_b[b]
-        differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64)
-        differ += np.bitwise_count(half)
-        fits[at] = differ <= may_differ
-        clearly = np.zeros(len(fits), bool)
-        clearly[at] = (may_differ <= MAX_TELLING_DIFFERENCE) & (differ <= CLEARLY_ALIKE * may_differ)
-        return fits, clearly
-
-    def pairs(self, a: np.ndarray, b: np.ndarray, led: bool) -> pa.RecordBatch:
-        arrays = [self.doc_id[a], self.line_no[a], self.doc_id[b], self.line_no[b], np.full(len(a), led)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], [*PAIR_KEY, "led"])
-
-    def candidates(self, only_musts: bool) -> Iterator[pa.RecordBatch]:
-        """Pairs (later, earlier) to compare in full."""
-        start = np.searchsorted(self.word, self.word)
-        at = np.arange(len(start))
-        rest = np.nonzero((at > start) & (self.must | (not only_musts)))[0]
-        if not only_musts:
-            _, follows = self.may_match(rest, start[rest])
-            yield self.pairs(rest[follows], start[rest[follows]], True)
-            rest = rest[~follows]
-        before = rest - start[rest]
+        differ = _differing_bits(self.bits_a, self.bits_b, a, b)
+        fits = np.flatnonzero((differ <= may_differ) & (self.key[a] != self.key[b]))
+        may_differ, differ = may_differ[fits], differ[fits]
+        clearly = (may_differ <= MAX_TELLING_DIFFERENCE) & (differ <= CLEARLY_ALIKE * may_differ)
+        return a[fits], b[fits], clearly
+
+    def pairs(self, a: np.ndarray, b: np.ndarray, alike: bool) -> pa.RecordBatch:
+        a, b = self.key[a], self.key[b]
+        arrays = [np.maximum(a, b), np.minimum(a, b), np.full(len(a), alike)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["node", "other", "alike"])
+
+    def candidates(self) -> Iterator[pa.RecordBatch]:
+        """Pairs that connect every two sets which may be similar, directly or over others."""
+        leads = _Leads(len(self.n))
+        # A set meets those of its word that are not longer, from the shortest that can be similar.
+        shortest = np.ceil(self.similarity * self.n - 1e-9).astype(np.int64)
+        start = np.searchsorted(self.word_size, self.word_size - self.n + shortest)
+        before = np.arange(len(start)) - start
         ends = np.cumsum(before)
         low = 0
-        while low < len(rest):
-            high = max(low + 1, np.searchsorted(ends, (ends[low - 1] if low else 0) + PAIRS_A_BATCH))
+        while low < len(ends):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + PAIRS_A_BATCH)))
             n = before[low:high]
-            later = np.repeat(rest[low:high], n)
-            offset = np.arange(len(later)) - np.repeat(np.cumsum(n) - n, n)
-            earlier = start[later] + offset
-            fits, clearly = self.may_match(later, earlier)
-            if not only_musts:
-                # Copies of one text need no pairs among themselves: each follows the first of its kind.
-                alike = np.flatnonzero(clearly)
-                alike = alike[np.unique(later[alike], return_index=True)[1]]
-                yield self.pairs(later[alike], earlier[alike], True)
-                fits &= ~np.isin(later, later[alike])
-            yield self.pairs(later[fits], earlier[fits], False)
+            a = np.repeat(np.arange(low, high), n)
+            b = np.repeat(start[low:high] - np.cumsum(n) + n, n) + np.arange(len(a))
+            a, b, clearly = self.may_match(a, b)
+            leads.join(a[clearly], b[clearly])
+            apart = leads.of[a] != leads.of[b]
+            yield self.pairs(a[apart], b[apart], False)
             low = high
+        led = np.flatnonzero(leads.of != np.arange(len(leads.of)))
+        yield self.pairs(led, leads.of[led], True)
 
 
-def candidate_pairs(rows: DataFrame, similarity: float, only_musts: bool = False) -> DataFrame:
-    """Lines that share a prefix word and pass the filters; ``led`` ones stand for their group."""
+def candidate_pairs(rows: DataFrame, similarity: float) -> DataFrame:
+    """Sets (node, other) that share a prefix word and pass the filters; ``alike`` ones need no proof to be grouped."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            words = batch.column(0).to_numpy() >> 32
-            if len(words) == 0:
-                continue
-            # The last word's group may go on in the next batch.
-            cut = int(np.searchsorted(words, words[-1]))
-            if waiting and waiting[-1].column(0)[-1].as_py() >> 32 != words[-1] or cut:
-                whole = pa.Table.from_batches([*waiting, batch.slice(0, cut)])
-                yield from _Rows(whole, similarity).candidates(only_musts)
-                waiting = []
-            waiting.append(batch.slice(cut))
-        if waiting:
-            yield from _Rows(pa.Table.from_batches(waiting), similarity).candidates(only_musts)
-
-    by_word = rows.select(*ROW).repartition(F.shiftright("word_pos", 32)).sortWithinPartitions("word_pos")
-    return by_word.mapInArrow(meet, PAIRS).groupBy(*PAIR_KEY).agg(F.max("led").alias("led"))
+        for table in _whole_groups(batches, lambda batch: batch["word_size"].to_numpy() >> 32):
+            yield from _Rows(table, similarity).candidates()
+
+    by_word = rows.select(*ROW).repartition(F.shiftright("word_size", 32)).sortWithinPartitions("word_size")
+    found = by_word.mapInArrow(meet, "node long, other long, alike boolean")
+    return found.groupBy("node", "other").agg(F.max("alike").alias("alike"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -389,73 +377,51 @@ def prefixes(lines: DataFrame, similarity: float) -> DataFrame:
 def prefix_rows(prefixes: DataFrame) -> DataFrame:
     """One row per line and word of its prefix."""
     return prefixes.select("*", F.posexplode("prefix").alias("k", "word")).select(
-        _two_in_one(F.col("word"), F.col("k") + F.col("unique_words")).alias("word_pos"),
-        "doc_id",
-        _two_in_one(F.col("n"), F.col("line_no")).alias("n_line"),
+        _two_in_one(F.col("word"), F.col("n")).alias("word_size"),
+        (F.col("k") + F.col("unique_words")).alias("pos"),
+        "set_key",
         "bits_a",
         "bits_b",
     )
 
 
-def _words_of(lines: DataFrame, asked: DataFrame) -> DataFrame:
-    """doc_id, line_no and words of the ``asked`` lines, and of a few others that share their slots.
-
-    This keeps most word lists out of the shuffle of the join that follows.
-    """
-    slot = F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(LINE_SLOTS)).alias("slot")
+def _sets_in(pairs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every word set of ``pairs`` once, with its words and where it comes first."""
+    asked = pairs.select(F.explode(F.array("node", "other")).alias("set_key")).distinct()
+    # Slots pick a few sets too many, but keep most word lists out of the shuffle of the joins.
+    slot = F.pmod(F.xxhash64("set_key"), F.lit(LINE_SLOTS)).alias("slot")
     slots = F.broadcast(asked.select(slot).distinct())
-    return lines.where("not again").select("doc_id", "line_no", "words", slot).join(slots, "slot", "left_semi").drop("slot")
+    near = lines.where("not again").select("*", slot).join(slots, "slot", "left_semi").drop("slot", "again", "unique_words")
+    first = firsts.join(asked, "set_key", "left_semi").select("set_key", "doc_id", "line_no")
+    return near.join(first, ["set_key", "doc_id", "line_no"], "left_semi").dropDuplicates(["set_key"])
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs, a stored table, whose whole word sets are similar enough."""
-    later = _words_of(lines, pairs.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")))
-    later = later.select(F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line"), F.col("words").alias("a"))
-    earlier = _words_of(lines, pairs.select("doc_id", "line_no")).withColumnRenamed("words", "b")
-    both = pairs.join(later, ["later_doc", "later_line"]).join(earlier, ["doc_id", "line_no"])
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose whole word sets are similar enough."""
+    left = sets.select(F.col("set_key").alias("node"), F.col("words").alias("a"))
+    right = sets.select(F.col("set_key").alias("other"), F.col("words").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     similar = common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9
-    return both.where(similar).select(*PAIR_KEY)
+    return pairs.join(left, "node").join(right, "other").where(similar).select("node", "other")
 
 
-def similar_earlier_lines(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (later, earlier) of first lines: at least one for each that has a similar earlier one."""
-    all_prefixes = prefixes(lines, similarity)
-    rows = prefix_rows(all_prefixes.join(firsts, ["set_key", "doc_id", "line_no"]))
-    pairs = stored(candidate_pairs(rows, similarity), "line_pairs")
-    matches = stored(_verified(pairs, lines, similarity), "line_matches")
-    line = ["later_doc", "later_line"]
-    # Lines that only seemed to match the first of a group meet all others of their words.
-    unsettled = stored(pairs.where("led").select(*line).distinct().join(matches, line, "left_anti"), "line_rest")
-    if unsettled.isEmpty():
-        return matches
-    at = [F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")]
-    unsettled = unsettled.select(*at, F.lit(True).alias("must"))
-    word = F.shiftright("word_pos", 32).alias("word")
-    words = prefix_rows(all_prefixes.join(unsettled, ["doc_id", "line_no"], "left_semi")).select(word)
-    words = stored(words.distinct(), "line_rest")
-    # Few rows hold such a word, so they are picked before the join that leaves first lines only.
-    others = prefix_rows(all_prefixes).select("*", word).join(words, "word", "left_semi")
-    others = others.withColumn("line_no", F.col("n_line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
-    others = others.join(firsts, ["doc_id", "line_no"], "left_semi").join(unsettled, ["doc_id", "line_no"], "left")
-    marked = F.when(F.col("must"), _two_in_one(-F.shiftright("n_line", 32), F.col("line_no")))
-    others = others.withColumn("n_line", F.coalesce(marked, "n_line"))
-    rest = stored(candidate_pairs(others, similarity, only_musts=True), "line_pairs")
-    return stored(matches.unionByName(_verified(rest, lines, similarity)), "line_matches")
-
-
-class _Group:
-    """Distinct sets that share a prefix word, of one or several word groups in a row."""
+class _Sets:
+    """Distinct word sets of whole groups, in the order of their first lines."""
 
     def __init__(self, table: pa.Table, similarity: float):
         self.similarity = similarity
-        self.group, self.word, self.block, self.n = (table[c].to_numpy() for c in ("group", "word", "block", "n"))
-        self.across = table["across"].to_numpy()
+        table = table.sort_by([(c, "ascending") for c in ("group", "doc_id", "line_no")])
+        self.group, self.block, self.n, self.across = (table[c].to_numpy() for c in ("group", "block", "n", "across"))
+        self.component = table["component"].to_numpy()
         self.key, self.doc_id, self.line_no = (table[c].to_numpy() for c in ("set_key", "doc_id", "line_no"))
         self.bits_a, self.bits_b = (table[c].to_numpy().view(np.uint64) for c in ("bits_a", "bits_b"))
+        codes = table["words"].combine_chunks().flatten().to_numpy()
+        self.at = np.cumsum(self.n) - self.n
+        self.codes = np.unique(codes, return_inverse=True)[1]
+        self.places = np.sort(np.repeat(np.arange(len(self.n)), self.n) << 32 | self.codes)
 
     def likely_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a group that set sizes and parity bits let pass."""
+        """Pairs (later, earlier) of a group that set sizes and parity bits let pass."""
         earlier = np.arange(len(self.n)) - np.searchsorted(self.group, self.group)
         ends = np.cumsum(earlier)
         low = 0
@@ -466,40 +432,15 @@ class _Group:
             b = a - 1 - (np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n))
             total = self.n[a] + self.n[b]
             needed = _needed(total, self.similarity)
-            half = self.bits_b[a] ^ self.bits_b[b]
-            differ = np.bitwise_count(self.bits_a[a] ^ self.bits_a[b] ^ half).astype(np.int64) + np.bitwise_count(half)
-            fits = (np.minimum(self.n[a], self.n[b]) >= needed) & (differ <= total - 2 * needed)
-            fits &= (self.word[a] == self.word[b]) & (~self.across[a] | (self.block[a] != self.block[b]))
+            fits = np.minimum(self.n[a], self.n[b]) >= needed
+            fits &= _differing_bits(self.bits_a, self.bits_b, a, b) <= total - 2 * needed
+            fits &= (self.component[a] == self.component[b]) & (~self.across[a] | (self.block[a] != self.block[b]))
             yield a[fits], b[fits]
             low = high
 
-    def with_partners(self) -> pa.RecordBatch:
-        """The sets that are in a likely pair."""
-        found = np.zeros(len(self.n), bool)
-        for a, b in self.likely_pairs():
-            found[a] = found[b] = True
-        columns = [self.word[found], self.doc_id[found], self.line_no[found]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "doc_id", "line_no"])
-
-
-class _Sets(_Group):
-    """The same with the whole sets."""
-
-    def __init__(self, table: pa.Table, similarity: float):
-        super().__init__(table, similarity)
-        sets = table["words"].combine_chunks()
-        codes = sets.flatten().to_numpy().view(np.uint64)
-        self.at = np.cumsum(self.n) - self.n
-        row = np.repeat(np.arange(len(self.n)), self.n)
-        self.codes = np.unique(codes, return_inverse=True)[1]
-        self.places = row << 32 | self.codes
-        # How many words of each set come before the one that its group shares.
-        own = (codes >> np.uint64(32)).astype(np.uint32).view(np.int32) == self.word[row]
-        self.before = np.unique(row[own], return_index=True)[1]
-        self.before = np.flatnonzero(own)[self.before] - self.at
-
-    def common(self, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How many of the first ``n`` words of each set ``a`` are in ``b``."""
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many words of each set ``a`` are in ``b``."""
+        n = self.n[a]
         pair = np.repeat(np.arange(len(a)), n)
         code = self.codes[np.arange(len(pair)) + np.repeat(self.at[a] - np.cumsum(n) + n, n)]
         wanted = b[pair] << 32 | code
@@ -507,97 +448,88 @@ class _Sets(_Group):
         return np.bincount(pair[self.places[found] == wanted], minlength=len(a))
 
     def links(self) -> pa.RecordBatch:
-        """Per set with links: their number, and the document of one set that all linked ones lead to.
-
-        A pair counts if it is similar and has no common word before its group's.
-        """
-        count, lead = np.zeros(len(self.n), np.int64), np.arange(len(self.n))
+        """The columns ``LINKS`` of the sets that have links."""
+        count, leads = np.zeros(len(self.n), np.int64), _Leads(len(self.n))
+        first = np.arange(len(self.n))
         for a, b in self.likely_pairs():
-            new = self.common(a, b, self.before[a]) == 0
-            a, b = a[new], b[new]
-            linked = self.common(a, b, self.n[a]) >= _needed(self.n[a] + self.n[b], self.similarity)
+            linked = self.common(a, b) >= _needed(self.n[a] + self.n[b], self.similarity)
             a, b = a[linked], b[linked]
             count += np.bincount(a, minlength=len(count)) + np.bincount(b, minlength=len(count))
-            while (lead[a] != lead[b]).any():
-                np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
-                while (lead[lead] != lead).any():
-                    lead = lead[lead]
+            np.minimum.at(first, a, b)
+            leads.join(a, b)
         at = np.flatnonzero(count)
-        columns = [self.key[at], count[at], self.doc_id[at], self.doc_id[lead[at]]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_key", "links", "node", "other"])
+        match, none = first[at], first[at] == at
+        columns = [self.key[at], count[at], self.doc_id[at], self.line_no[at], self.doc_id[leads.of[at]]]
+        columns = [pa.array(c) for c in columns] + [pa.array(c[match], mask=none) for c in (self.doc_id, self.line_no)]
+        return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in LINKS.split(", ")])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables that hold every ``group`` they touch as a whole; the batches are in its order."""
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], group_of: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.Table]:
+    """Tables that hold every group they touch as a whole; the batches are in the order of ``group_of``."""
     waiting: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
-        groups = batch["group"].to_numpy()
+        groups = group_of(batch)
         if len(groups) == 0:
             continue
         # The last group may go on in the next batch.
         cut = int(np.searchsorted(groups, groups[-1]))
-        if cut or (waiting and waiting[-1]["group"][-1].as_py() != groups[-1]):
+        if waiting and (cut or last != groups[-1]):
             yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
             waiting = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
         waiting.append(batch.slice(cut))
+        last = groups[-1]
     if waiting:
         yield pa.Table.from_batches(waiting)
 
 
-def _dealt_by_word(rows: DataFrame) -> DataFrame:
-    """``rows`` (word, set_key, ...) in groups that hold all pairs of a word between them.
+def _dealt(sets: DataFrame) -> DataFrame:
+    """``sets`` (component, set_key, ...) in groups that hold all pairs of a component between them.
 
-    The rows of a frequent word are cut into blocks, and each two blocks meet in a group
-    of their own (``across``), so no task gets all pairs of a word.
+    A large component is cut into blocks, and each two blocks meet in a group of their
+    own (``across``), so no task gets all its pairs.
     """
     blocks = F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("blocks")
-    large = stored(rows.groupBy("word").agg(blocks).where("blocks > 1"), "large_words")
+    large = sets.groupBy("component").agg(blocks).where("blocks > 1")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int").alias("block")
-    placed = rows.join(large, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select("*", own)
+    placed = sets.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select("*", own)
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = F.xxhash64("word", F.least("block", "other"), F.greatest("block", "other")).alias("group")
+    group = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group")
     dealt = met.select("*", group, (F.col("block") != F.col("other")).alias("across")).drop("other", "blocks")
     return dealt.repartition("group").sortWithinPartitions("group")
 
 
-def set_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarity: float) -> DataFrame:
-    """Links of distinct word sets, added up per set and word: set_key, links, and documents they connect.
+def set_links(lines: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
+    """Links of distinct word sets, added up per set and group: the columns ``LINKS``.
 
-    ``matches`` has every line with a similar earlier one, so all links lie in the groups of
-    their words.  Whole sets travel only for lines that seem to have a partner in their group.
+    Candidates first connect the sets into components.  Within these, each two sets are
+    compared once, so a whole set travels once and not with each of its words.
     """
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            yield _Group(table, similarity).with_partners()
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in _whole_groups(batches, lambda batch: batch["group"].to_numpy()):
             yield _Sets(table, similarity).links()
 
-    place = ["doc_id", "line_no"]
-    short = prefixes(lines, similarity).withColumn("word", F.explode(F.array_distinct("prefix")))
-    later = matches.select(F.col("later_doc").alias("doc_id"), F.col("later_line").alias("line_no")).distinct()
-    # Words go by hash slots of a fixed number, which always fit a broadcast; a few more words do no harm.
-    slot = F.pmod(F.xxhash64("word"), F.lit(LINE_SLOTS)).alias("slot")
-    slots = stored(short.join(later, place, "left_semi").select(slot).distinct(), "linked_words")
-    met = stored(
-        short.select("*", slot).join(F.broadcast(slots), "slot", "left_semi").join(firsts.select("set_key", *place), ["set_key", *place], "left_semi")
-        .select("word", "set_key", *place, "n", "bits_a", "bits_b"),
-        "linked_rows",
-    )
-    likely = _dealt_by_word(met).mapInArrow(find, "word int, doc_id long, line_no int").distinct()
-    likely = stored(met.join(stored(likely, "likely_rows"), ["word", *place], "left_semi"), "likely_rows")
-    rows = _dealt_by_word(likely.join(_words_of(lines, likely.select(*place)), place))
-    return rows.mapInArrow(compare, "set_key long, links long, node long, other long")
+    rows = prefix_rows(prefixes(lines, similarity).join(firsts, ["set_key", "doc_id", "line_no"], "left_semi"))
+    pairs = stored(candidate_pairs(rows, similarity), "line_pairs")
+    sets = stored(_sets_in(pairs, lines, firsts), "paired_sets")
+    edges = pairs.where("alike").select("node", "other").unionByName(_similar(pairs.where("not alike"), sets, similarity))
+    found = connected_components(edges)
+    lowest = found.select(F.col("component").alias("node"), "component").distinct()
+    components = found.unionByName(lowest).withColumnRenamed("node", "set_key")
+    return _dealt(stored(sets.join(components, "set_key"), "set_components")).mapInArrow(compare, LINKS)
 
 
 def _compared(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All lines as word sets, the first line of each set, and the similar pairs of ``similar_earlier_lines``."""
+    """All lines as word sets, the first line of each set, and the links of ``set_links``."""
     docs = docs.select("doc_id", "text")
-    lines = stored(word_sets(docs, word_slot_counts(docs)), "line_sets")
+    lines = stored(word_sets(docs, word_slot_counts(docs)), "line_sets", **SMALL_FILES)
     firsts = stored(first_lines(lines), "first_lines")
-    return lines, firsts, similar_earlier_lines(lines, firsts, similarity)
+    return lines, firsts, stored(set_links(lines, firsts, similarity), "set_links")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -605,28 +537,26 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     return _repeated(*_compared(docs, similarity))
 
 
-def document_links(lines: DataFrame, firsts: DataFrame, matches: DataFrame, similarity: float) -> DataFrame:
+def document_links(lines: DataFrame, firsts: DataFrame, found: DataFrame) -> DataFrame:
     """Per document with a repeated or similar line: doc_id, n_links and class_id.
 
     ``n_links`` adds up, over the document's distinct word sets, how many other sets of the
     corpus resemble each.  ``class_id`` is the lowest doc_id that equal and similar lines lead to.
     """
-    found = stored(set_links(lines, firsts, matches, similarity), "set_links")
     sums = found.groupBy("set_key").agg(F.sum("links").alias("links"))
     own = lines.where("not again").select("doc_id", "set_key")
     counts = own.join(sums, "set_key").groupBy("doc_id").agg(F.sum("links").alias("n_links"))
     copies = own.join(firsts.where("copied").select("set_key", F.col("doc_id").alias("other")), "set_key")
-    edges = found.select("node", "other").unionByName(copies.select(F.col("doc_id").alias("node"), "other"))
+    edges = found.select(F.col("doc_id").alias("node"), F.col("lead_doc").alias("other")).unionByName(copies.select(F.col("doc_id").alias("node"), "other"))
     classes = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
     return counts.join(classes, "doc_id", "full")
 
 
-def _repeated(lines: DataFrame, firsts: DataFrame, matches: DataFrame) -> DataFrame:
-    similar = matches.groupBy("later_doc", "later_line").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("match")
-    )
+def _repeated(lines: DataFrame, firsts: DataFrame, found: DataFrame) -> DataFrame:
+    match = F.struct(F.col("match_doc").alias("doc_id"), F.col("match_line").alias("line_no"))
+    similar = found.where("match_doc is not null").groupBy("set_key").agg(F.min(match).alias("match"))
     at = [F.col("doc_id").alias("later_doc"), F.col("line_no").alias("later_line")]
-    sets = firsts.select("set_key", "copied", *at).join(similar, ["later_doc", "later_line"], "left")
+    sets = firsts.select("set_key", "copied", *at).join(similar, "set_key", "left")
     # Most lines are unique and go nowhere.
     sets = sets.where("copied or match is not null")
     is_first = (F.col("doc_id") == F.col("later_doc")) & (F.col("line_no") == F.col("later_line"))
@@ -681,7 +611,7 @@ def repeated_lines_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_by_document(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``repeated_lines`` and ``document_links`` of every document; one without links is its own class."""
     compared = _compared(docs, similarity)
-    links = document_links(*compared, similarity)
+    links = document_links(*compared)
     gone = (
         _repeated(*compared)
         .groupBy("doc_id")

@@ -82,6 +82,18 @@ def test_all_links_of_near_copies_count(spark, monkeypatch, group_rows):
     }
 
 
+def test_near_copies_give_few_candidates(spark):
+    # Made up: two hundred near copies of one line, which share most of their words.
+    lines = [" ".join(f"w{k}" for k in range(40) if k != i % 40) + f" y{i // 40}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = line_dedup.word_sets(docs, line_dedup.word_slot_counts(docs))
+    rows = line_dedup.prefix_rows(line_dedup.prefixes(sets, 0.8))
+    # Links between them go into the thousands; to connect them takes about one pair for each word and line.
+    assert line_dedup.candidate_pairs(rows, 0.8).count() < 10 * len(lines)
+    links = line_dedup.set_links(sets, line_dedup.first_lines(sets), 0.8)
+    assert links.count() == len(lines) and links.where("links < 100").count() == 0
+
+
 def test_different_words_are_never_copies(spark):
     # Made up: so many one-word lines that about ten pairs agree in 32 bits of their hashes.
     lines = spark.range(300).selectExpr("id doc_id", "array_join(transform(sequence(0, 999), k -> concat('w', id * 1000 + k)), '\n') text")
