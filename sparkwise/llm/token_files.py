@@ -62,17 +62,18 @@ class _Pieces(dict):
 
     LIMIT = 500_000
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_ids: bool):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special_ids
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [token.content for token in added]
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
-            # Such a string is one token wherever it stands.
+            # Such a string can be one token wherever it stands.
             return self._packed(text)
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
@@ -88,13 +89,17 @@ class _Pieces(dict):
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> _Pieces:
-    return _Pieces(path)
+def _pieces(path: str, special_ids: bool) -> _Pieces:
+    return _Pieces(path, special_ids)
 
 
-def encoder(path: str) -> Callable[[str], bytes]:
-    """A function from text to its ids as little-endian 32-bit integers."""
-    return _pieces(path).encode
+def encoder(path: str, special_ids: bool = False) -> Callable[[str], bytes]:
+    """A function from text to its ids as little-endian 32-bit integers.
+
+    With ``special_ids``, the name of a special token in a text becomes that token's id;
+    else it is plain text.
+    """
+    return _pieces(path, special_ids).encode
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
@@ -193,7 +198,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), struct.pack("<I", end_id)
+        encode, end = encoder(tokenizer, special_ids=True), struct.pack("<I", end_id)
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
         draft = f"{base}/_{uuid.uuid4().hex}"
