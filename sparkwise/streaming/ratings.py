@@ -7,12 +7,13 @@ line``), each file whole; the file source picks them up in arrival order,
 *Incremental ingest* classifies each micro-batch once and writes its valid
 reviews and its rejects into batch-id folders (see ``streaming.common``).
 
-*Running top products* keeps one row per user and product in Spark's own streaming
-state: the number, sum and maximum of their ratings.  The state lives in the checkpoint,
-one version per micro-batch, and a batch updates only the rows it touches.  A late review
-changes its user's mean, and with it earlier normalised ratings, so the ranking is taken
-from the whole state after every batch: ``max over users u of (max_rating(u, p) -
-mean(u))``.  Each ranking goes to a folder of its own, so readers always find a whole one.
+*Running top products* keeps two tables beside the stream's offsets: the best rating of each
+user and product in each micro-batch, and one row per user with the number, sum and maximum
+of all ratings so far, a version per micro-batch.  A late review changes its user's mean,
+and with it earlier normalised ratings, so every ranking is taken over all users anew:
+``max over users u of (max_rating(u, p) - mean(u))``.  The user table tells how high a
+product must reach to be ranked, and only the pairs of users who reach that are read again.
+Each ranking goes to a folder of its own, so readers always find a whole one.
 """
 
 from __future__ import annotations
@@ -20,25 +21,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwise.operators.joins import materialize
 from sparkwise.operators.ratings import rank_top
 from sparkwise.sources import ratings as S
 from sparkwise.sources.tables import LINE_TABLE_SCHEMA
-from sparkwise.streaming.common import read_batches, run_until_done, start, write_batch
+from sparkwise.streaming.common import batch_path, read_batches, run_until_done, start, write_batch
 
 REVIEW_SCHEMA_DDL = (
     "file_name string, line_no long, product_id string, user_id string, rating double, ts long"
 )
 REJECT_SCHEMA_DDL = "file_name string, line_no long, line string, reason string"
+PAIR_DDL = "user_id string, product_id string, n long, rating_sum double, max_rating double"
+USER_DDL = "user_id string, n long, rating_sum double, sample long, max_rating double"
 RANKING_DDL = "rank int, product_id string, max_norm_rating double"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Export files arriving in ``landing_dir`` as a stream of feed lines."""
-    return (
+    """Export files arriving in ``landing_dir`` as a stream of feed lines.
+
+    A file scans as one task or a few, so its lines are dealt out over all cores before they are parsed.
+    """
+    lines = (
         spark.readStream.schema(LINE_TABLE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
+    return lines.repartition(spark.sparkContext.defaultParallelism, "file_name", "line_no")
 
 
 def ingest_feed_stream(
@@ -81,11 +89,37 @@ def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_batches(spark, table_dir, REVIEW_SCHEMA_DDL)
 
 
-def top_of_pairs(pairs: DataFrame, t: int) -> DataFrame:
-    """The top-``t`` ranking from per-(user, product) ``n, rating_sum, max_rating``."""
-    means = pairs.groupBy("user_id").agg((F.sum("rating_sum") / F.sum("n")).alias("_mean"))
+def users_so_far(pairs: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The user table after a micro-batch with these ``pairs``, from the table before it.
+
+    ``sample`` is the hash of one product that the user gave ``max_rating``.
+    """
+    rows = pairs.withColumn("sample", F.xxhash64("product_id")).drop("product_id")
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    return rows.groupBy("user_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.max_by("sample", "max_rating").alias("sample"),
+        F.max("max_rating").alias("max_rating"),
+    )
+
+
+def top_of_pairs(pairs: DataFrame, users: DataFrame, t: int) -> DataFrame:
+    """The top-``t`` ranking from ``max_rating`` per user and product (repeats allowed) and the user table.
+
+    Every user's highest normalised rating belongs to the product in ``sample``.  The
+    ``t``-th best of these products is a bound that each ranked product reaches, so users
+    whose highest normalised rating lies below it can't change the ranking.
+    """
+    mean = F.col("rating_sum") / F.col("n")
+    users = users.select("user_id", "sample", mean.alias("_mean"), (F.col("max_rating") - mean).alias("_highest"))
+    best = users.groupBy("sample").agg(F.max("_highest").alias("_highest")).orderBy(F.desc("_highest")).limit(t)
+    bound = best.agg(F.count(F.lit(1)).alias("products"), F.min("_highest").alias("least")).first()
+    if bound.products == t:
+        users = users.where(F.col("_highest") >= bound.least)
     per_product = (
-        pairs.join(means, "user_id")
+        pairs.join(materialize(users.select("user_id", "_mean")), "user_id")
         .groupBy("product_id")
         .agg(F.max(F.col("max_rating") - F.col("_mean")).alias("max_norm_rating"))
     )
@@ -104,18 +138,23 @@ def top_products_stream(
 ):
     """Keep the top-``t`` normalised products current as export files arrive."""
     reviews = S.parse_rating_lines(line_stream(spark, landing_dir, max_files_per_trigger))
-    pairs = reviews.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max("rating").alias("max_rating")
-    )
+    pairs_dir, users_dir = f"{checkpoint_dir.rstrip('/')}/pairs", f"{checkpoint_dir.rstrip('/')}/users"
 
-    def handle(state: DataFrame, batch_id: int) -> None:
-        state.persist()
-        try:
-            write_batch(top_of_pairs(state, t).coalesce(1), result_dir, batch_id)
-        finally:
-            state.unpersist()
-
-    query = start(pairs, handle, checkpoint_dir, available_now, output_mode="complete")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The session that started the stream has adaptive execution; a stream's own has not.
+        read = spark.read
+        pairs = batch.groupBy("user_id", "product_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max("rating").alias("max_rating")
+        )
+        write_batch(pairs, pairs_dir, batch_id)
+        new = read.schema(PAIR_DDL).parquet(batch_path(pairs_dir, batch_id))
+        earlier = read.schema(USER_DDL).parquet(batch_path(users_dir, batch_id - 1)) if batch_id else None
+        write_batch(users_so_far(new, earlier), users_dir, batch_id)
+        users = read.schema(USER_DDL).parquet(batch_path(users_dir, batch_id))
+        so_far = read.schema(PAIR_DDL).parquet(*[batch_path(pairs_dir, i) for i in range(batch_id + 1)])
+        write_batch(top_of_pairs(so_far, users, t).coalesce(1), result_dir, batch_id)
+
+    query = start(reviews, handle, checkpoint_dir, available_now)
     if available_now:
         run_until_done(query)
     return query

@@ -1,8 +1,10 @@
 import os
+import random
 from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkwise.operators import ratings as R
 from sparkwise.operators import text as X
@@ -10,6 +12,7 @@ from sparkwise.sources import ratings as S
 from sparkwise.streaming import ratings as SR
 from sparkwise.streaming import reviews as SV
 from sparkwise.streaming import text as ST
+from sparkwise.streaming.common import run_until_done, start
 from sparkwise.sources.tables import REVIEW_SCHEMA
 
 
@@ -82,6 +85,30 @@ def test_running_top_products_resume_a_broken_batch(spark, tmp_path, monkeypatch
     assert got == [tuple(r) for r in R.top_products(S.parse_rating_lines(everything), 3).collect()]
 
 
+def test_running_top_products_follow_changing_means(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path)
+    draw, lines = random.Random(7), []
+    for i in range(3):
+        # made-up reviews: few users, so their means move with every file and many products tie
+        new = [f"P{draw.randrange(40):02d},U{draw.randrange(25)},{draw.randint(1, 5)},{j}" for j in range(120)]
+        _land(spark, _export(spark, f"f{i}", new), landing, i)
+        lines += new
+        SR.top_products_stream(spark, landing, f"{base}/result", f"{base}/cp", t=6)
+        got = [tuple(r) for r in SR.current_top_products(spark, f"{base}/result").orderBy("rank").collect()]
+        assert got == [tuple(r) for r in R.top_products(S.parse_rating_lines(_export(spark, "all", lines)), 6).collect()]
+
+
+def test_lines_of_one_file_are_parsed_in_many_tasks(spark, tmp_path):
+    _land(spark, _export(spark, "f", [f"P{i},U{i},5,1" for i in range(400)]), str(tmp_path / "landing"), 0)
+    tasks = []
+
+    def handle(batch, _):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    run_until_done(start(SR.line_stream(spark, str(tmp_path / "landing")), handle, str(tmp_path / "cp")))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_word_count_stream_survives_restart(spark, tmp_path):
     landing, base = str(tmp_path / "landing"), str(tmp_path)
     chunks = [["a b", "b  c"], ["", "a"], ["c c c", " d"]]
