@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwise.functions.random import hash_uniform
 from sparkwise.operators import clusters as C
 from sparkwise.operators import kmeans as K
 from sparkwise.plans import kmeans as P
@@ -222,3 +223,16 @@ def test_clusterings_are_scored_in_blocks_as_point_by_point(spark):
     found = {(r.file_name, r.k): r.silhouette for r in scores.collect()}
     assert found == pytest.approx({(r.file_name, r.k): r.silhouette for r in want.collect()}, abs=1e-12)
     assert len(found) == 4
+
+
+def test_blocks_hand_on_only_points_that_may_be_drawn(spark):
+    points = _points(spark, [(i, i % 7) for i in range(500)]).coalesce(1)
+    blocks = K.point_blocks(points, ["file_name"])
+    centers = blocks.select("file_name", F.expr("array(array(0D, 0D))").alias("centers"))
+    drawn = K._drawn_points(blocks, centers, 3, 7, 2)
+    assert drawn.count() == 6
+    # The clocks, stated point by point.
+    far = F.expr("aggregate(features, 0D, (s, x) -> s + x * x)")
+    rings = -F.log(1 - hash_uniform(7, F.col("file_name"), F.col("line_no"))) / far
+    expected = points.where(far > 0).orderBy(rings).limit(6)
+    assert [r.features for r in drawn.orderBy("_r").collect()] == [r.features for r in expected.collect()]
