@@ -19,6 +19,8 @@ from sparkwise.functions.tokens import is_blank, tokenize, whitespace_tokens
 from sparkwise.operators.joins import skew_split_join
 from sparkwise.operators.ratings import rank_top
 
+DOCUMENTS_PER_TASK = 20_000
+
 
 def tokenize_documents(
     docs: DataFrame, keys: Sequence[str], text_col: str = "text", mode: str = "whitespace",
@@ -166,14 +168,17 @@ def document_keywords(docs: DataFrame, keys: Sequence[str], n: int = 5, text_col
     """Per document, its ``n`` words of largest tf-idf weight, ties by word.
 
     The weight is ``f * ln((N + 1) / (d + 1))`` for a word that occurs ``f``
-    times in the document and in ``d`` of all ``N`` documents.
+    times in the document and in ``d`` of all ``N`` documents.  The number of tasks grows
+    with the documents, so that none has more words to sort in a larger corpus.
     """
-    per_doc = doc_word_counts(docs, keys, text_col, "whitespace", True)
+    total = docs.count()
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, total // DOCUMENTS_PER_TASK + 1)
+    per_doc = doc_word_counts(docs.repartition(parts, *keys), keys, text_col, "whitespace", True)
     spread = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("_docs"))
-    total = docs.select(F.count(F.lit(1))).scalar()
-    weight = F.col("n") * F.ln((total + 1) / (F.col("_docs") + 1))
-    weighted = skew_split_join(per_doc, spread, "word", "_docs").withColumn("weight", weight)
+    weight = F.col("n") * F.ln((F.lit(total) + 1) / (F.col("_docs") + 1))
+    weighted = skew_split_join(per_doc, spread, "word", "_docs", partitions=parts).withColumn("weight", weight)
     order = Window.partitionBy(*keys).orderBy(F.desc("weight"), "word")
+    weighted = weighted.select(*keys, "word", "weight").repartition(parts, *keys)
     ranked = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return ranked.select(*keys, "rank", "word", "weight")
 

@@ -127,3 +127,13 @@ def test_blank_lines_are_white_space_only(spark):
     docs = _docs(spark, ["", " \t 　", "\u001c", " x "])
     counts = X.line_profile(docs).first()
     assert counts.n_blank == 2 and counts.n_tokens == 1
+
+
+def test_document_keywords_take_more_tasks_for_more_documents(spark, monkeypatch):
+    docs = spark.range(400).selectExpr("concat('f', id % 2) file_name", "id line_no", "concat('Every line ', id, ' line ', id % 7) text")
+    keys = ["file_name", "line_no"]
+    few = X.document_keywords(docs, keys, 2)
+    monkeypatch.setattr(X, "DOCUMENTS_PER_TASK", 10)
+    many = X.document_keywords(docs, keys, 2)
+    assert many.select(F.spark_partition_id()).distinct().count() > 20
+    assert sorted(many.collect()) == sorted(few.collect())
