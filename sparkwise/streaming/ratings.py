@@ -141,7 +141,6 @@ def top_products_stream(
     pairs_dir, users_dir = f"{checkpoint_dir.rstrip('/')}/pairs", f"{checkpoint_dir.rstrip('/')}/users"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The session that started the stream has adaptive execution; a stream's own has not.
         read = spark.read
         pairs = batch.groupBy("user_id", "product_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max("rating").alias("max_rating")
